@@ -225,3 +225,71 @@ def schema_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ns = dataset_namespace(data_dir)
     specs = read_table(spark, data_dir, "key_specs")
     return catalog.schema_catalog(spark, ns, specs)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DUPLICATE_LOG_IDS_SQL = """
+SELECT log_id, CAST(count(*) AS BIGINT) AS copies
+FROM app_logs
+WHERE log_id IS NOT NULL
+GROUP BY log_id
+HAVING count(*) > 1
+"""
+
+ORPHAN_LOG_MEMBERS_SQL = """
+SELECT l.member_id, CAST(count(*) AS BIGINT) AS rows
+FROM app_logs l
+WHERE l.member_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM members m WHERE m.member_id = l.member_id)
+GROUP BY l.member_id
+"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in DECLARED_PRIMARY_KEYS
+)
+
+PRIMARY_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, ['{k[0]}'] AS key_columns,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {k[0]} IS NULL) AS BIGINT) AS null_key_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT {k[0]} FROM {t} WHERE {k[0]} IS NOT NULL
+        GROUP BY {k[0]} HAVING count(*) > 1)) AS duplicate_keys,
+       count(*) FILTER (WHERE {k[0]} IS NULL) = 0
+         AND (SELECT count(*) FROM (SELECT {k[0]} FROM {t} WHERE {k[0]} IS NOT NULL
+              GROUP BY {k[0]} HAVING count(*) > 1)) = 0 AS is_valid
+FROM {t}"""
+    for t, k in DECLARED_PRIMARY_KEYS.items()
+)
+
+MEMBER_FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS from_column, 'public.members' AS to_table,
+       'member_id' AS to_column,
+       CAST(count(*) AS BIGINT) AS child_rows,
+       CAST(count(*) FILTER (WHERE c.{c} IS NULL) AS BIGINT) AS null_key_rows,
+       CAST(count(*) FILTER (WHERE c.{c} IS NOT NULL AND m.member_id IS NULL) AS BIGINT) AS orphan_rows,
+       count(*) FILTER (WHERE c.{c} IS NOT NULL AND m.member_id IS NULL) = 0 AS is_valid
+FROM {t} c LEFT JOIN (SELECT DISTINCT member_id FROM members) m ON c.{c} = m.member_id"""
+    for t, c in MEMBER_FOREIGN_KEYS
+)
+
+RESOLVE_KEY_SPEC_NAMES_SQL = """
+WITH parts AS (
+  SELECT spec_id,
+         CASE WHEN strpos(table_name, '.') > 0 THEN split_part(table_name, '.', 1) ELSE 'public' END
+           AS schema_name,
+         CASE WHEN strpos(table_name, '.') > 0 THEN substr(table_name, strpos(table_name, '.') + 1)
+              ELSE table_name END AS relation_name
+  FROM key_specs
+), checked AS (
+  SELECT *, regexp_full_match(schema_name, '[\\pL\\pN_]*')
+            AND regexp_full_match(relation_name, '[\\pL\\pN_]*') AS is_valid
+  FROM parts
+)
+SELECT spec_id, schema_name, relation_name, is_valid,
+       is_valid AND schema_name = 'public'
+         AND relation_name IN ('members', 'service_accounts', 'member_profiles', 'app_logs',
+                               'query_log', 'webhook_payloads', 'key_specs') AS "exists"
+FROM checked
+"""

@@ -98,3 +98,74 @@ def safe_select_redacted_join(spark: SparkSession, data_dir: str) -> DataFrame:
     if result.rows is None:
         raise ValueError(f"statement refused: {result.reason}")
     return result.rows
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Python-style whitespace: White_Space plus the ASCII information separators.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f\x85\pZ]+"
+
+NORMALIZED_STATEMENTS_SQL = f"""
+SELECT stmt_id,
+       trim(regexp_replace(
+              regexp_replace(regexp_replace(sql_text, '/\\*.*?\\*/', ' ', 'gs'), '--[^\\n]*', ' ', 'g'),
+              '{_WS}', ' ', 'g')) AS normalized
+FROM query_log
+"""
+
+SCREENED_STATEMENTS_SQL = f"""
+WITH norm AS ({NORMALIZED_STATEMENTS_SQL}),
+pieces AS (
+  SELECT n.stmt_id, q.sql_text IS NULL AS is_null,
+         list_filter(list_transform(string_split(coalesce(n.normalized, ''), ';'), lambda p: trim(p)),
+                     lambda p: p <> '') AS pieces
+  FROM norm n JOIN query_log q USING (stmt_id)
+),
+single AS (
+  SELECT *, CASE WHEN len(pieces) = 1 THEN pieces[1] END AS piece FROM pieces
+),
+judged AS (
+  SELECT *,
+         upper(split_part(piece, ' ', 1)) AS lead,
+         list_sort(list_distinct(list_filter(
+           string_split_regex(upper(piece), '[^\\pL\\pN_]+'),
+           lambda t: list_contains(['INSERT', 'UPDATE', 'DELETE', 'MERGE', 'REPLACE', 'TRUNCATE', 'COPY',
+                               'CREATE', 'ALTER', 'DROP', 'RENAME', 'COMMENT', 'GRANT', 'REVOKE',
+                               'ANALYZE', 'VACUUM', 'REINDEX', 'CLUSTER', 'REFRESH', 'DO', 'CALL',
+                               'PREPARE', 'EXECUTE', 'DEALLOCATE', 'SET', 'RESET', 'DISCARD', 'LOCK',
+                               'LISTEN', 'UNLISTEN', 'NOTIFY', 'BEGIN', 'START', 'COMMIT', 'ROLLBACK',
+                               'SAVEPOINT', 'RELEASE'], t)))) AS hits
+  FROM single
+),
+verdict AS (
+  SELECT stmt_id,
+         CASE WHEN is_null OR len(pieces) = 0 THEN 'empty'
+              WHEN len(pieces) > 1 THEN 'multiple_statements'
+              WHEN lead NOT IN ('SELECT', 'WITH', 'EXPLAIN', 'SHOW', 'TABLE', 'VALUES') THEN 'bad_lead'
+              WHEN len(hits) > 0 THEN 'forbidden_keyword'
+              ELSE 'ok' END AS reason,
+         CASE WHEN piece IS NOT NULL THEN lead END AS lead_keyword,
+         CASE WHEN piece IS NOT NULL THEN hits END AS forbidden_keywords
+  FROM judged
+)
+SELECT stmt_id, reason = 'ok' AS allowed, reason, lead_keyword, forbidden_keywords FROM verdict
+"""
+
+STATEMENTS_BY_USER_AND_REASON_SQL = f"""
+WITH v AS ({SCREENED_STATEMENTS_SQL})
+SELECT q.user_name, v.reason, CAST(count(*) AS BIGINT) AS statements
+FROM v JOIN query_log q USING (stmt_id)
+GROUP BY q.user_name, v.reason
+"""
+
+FORBIDDEN_WORD_USAGE_SQL = f"""
+WITH v AS ({SCREENED_STATEMENTS_SQL}),
+hits AS (
+  SELECT q.user_name, unnest(v.forbidden_keywords) AS keyword
+  FROM v JOIN query_log q USING (stmt_id)
+  WHERE v.forbidden_keywords IS NOT NULL
+)
+SELECT keyword, CAST(count(*) AS BIGINT) AS statements, CAST(count(DISTINCT user_name) AS BIGINT) AS users
+FROM hits
+GROUP BY keyword
+"""
