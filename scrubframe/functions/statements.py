@@ -68,15 +68,8 @@ def forbidden_hits(piece: Column) -> Column:
     return F.array_sort(F.array_intersect(words, forbidden))
 
 
-def screen_sql(sql: Column) -> Column:
-    """A verdict struct: ``allowed, reason, lead_keyword, forbidden_keywords``.
-
-    The reason is the first failing check: ``empty`` (NULL, or nothing but
-    comments, blanks and semicolons), ``multiple_statements``, ``bad_lead``,
-    ``forbidden_keyword``; otherwise ``ok``. The lead word and the hits are
-    given when exactly one statement is present, and NULL otherwise.
-    """
-    pieces = statement_pieces(normalize_sql(sql))
+def verdict_from_pieces(sql: Column, pieces: Column) -> Column:
+    """The verdict struct from the original text and its non-blank pieces."""
     n = F.coalesce(F.size(pieces), F.lit(0))
     single = F.when(n == 1, F.element_at(pieces, 1))
     lead = lead_word(single)
@@ -95,3 +88,18 @@ def screen_sql(sql: Column) -> Column:
         lead.alias("lead_keyword"),
         hits.alias("forbidden_keywords"),
     )
+
+
+def screen_sql(sql: Column) -> Column:
+    """A verdict struct: ``allowed, reason, lead_keyword, forbidden_keywords``.
+
+    The reason is the first failing check: ``empty`` (NULL, or nothing but
+    comments, blanks and semicolons), ``multiple_statements``, ``bad_lead``,
+    ``forbidden_keyword``; otherwise ``ok``. The lead word and the hits are
+    given when exactly one statement is present, and NULL otherwise.
+
+    As a single expression this repeats the normalization for each part of
+    the verdict; over a table, prefer the staged ``screen_statements``
+    operator, which normalizes each statement once.
+    """
+    return verdict_from_pieces(sql, statement_pieces(normalize_sql(sql)))

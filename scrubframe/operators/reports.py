@@ -52,8 +52,9 @@ def column_label_hits(df: DataFrame, columns: Iterable[str] | None = None) -> Da
             for f in fields
         ]
     )
+    # Rows without placeholders drop out in the explode below; a filter on the
+    # labels would be pushed under the projection and run the rule chain twice.
     cells = df.select(F.explode(per_column).alias("cell")).select("cell.column", "cell.labels")
-    cells = cells.where(F.size("labels") > 0)
     return cells.select(
         "column",
         F.explode(F.array_distinct("labels")).alias("label"),
@@ -172,7 +173,6 @@ def leak_trend_daily(redacted_logs: DataFrame) -> DataFrame:
     """
     hits = (
         record_labels(redacted_logs)
-        .where(F.size("labels") > 0)
         .select(
             "log_id",
             F.to_date("ts").alias("day"),
@@ -202,9 +202,9 @@ def member_exposure_counts(redacted_logs: DataFrame) -> DataFrame:
     member owning a large share of all records never gathers a list in one task.
     """
     hits = (
-        record_labels(redacted_logs)
-        .where(F.col("member_id").isNotNull() & (F.size("labels") > 0))
-        .select("member_id", "log_id", label_mask(F.col("labels")).alias("mask"))
+        record_labels(redacted_logs.where(F.col("member_id").isNotNull()))
+        .select("member_id", "log_id", F.explode(F.array_distinct("labels")).alias("label"))
+        .select("member_id", "log_id", label_mask(F.array("label")).alias("mask"))
     )
     per_record = hits.groupBy("member_id", "log_id").agg(F.bit_or("mask").alias("mask"))
     per_member = per_record.groupBy("member_id").agg(
@@ -222,7 +222,6 @@ def label_counts(redacted: DataFrame, text: str) -> DataFrame:
     """Per label: rows whose ``text`` holds it at least once, and total occurrences."""
     hits = (
         redacted.select(placeholder_labels(F.col(text)).alias("labels"))
-        .where(F.size("labels") > 0)
         .select(F.explode(F.array_distinct("labels")).alias("label"), "labels")
         .select("label", F.size(F.filter("labels", lambda x: x == F.col("label"))).alias("occ"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubframe.functions.statements import normalize_sql, screen_sql
+from scrubframe.functions.statements import normalize_sql, statement_pieces, verdict_from_pieces
 
 
 def normalize_statements(df: DataFrame, sql: str = "sql_text", out: str = "normalized") -> DataFrame:
@@ -14,14 +14,20 @@ def normalize_statements(df: DataFrame, sql: str = "sql_text", out: str = "norma
 
 
 def screen_statements(df: DataFrame, sql: str = "sql_text") -> DataFrame:
-    """Add ``allowed, reason, lead_keyword, forbidden_keywords`` for each statement."""
-    return df.withColumn("_verdict", screen_sql(F.col(sql))).select(
+    """Add ``allowed, reason, lead_keyword, forbidden_keywords`` for each statement.
+
+    The statement is normalized and split once, in its own projection; the
+    verdict is then read off the pieces.
+    """
+    staged = df.withColumn("_pieces", statement_pieces(normalize_sql(F.col(sql))))
+    staged = staged.withColumn("_verdict", verdict_from_pieces(F.col(sql), F.col("_pieces")))
+    return staged.select(
         "*",
         F.col("_verdict.allowed").alias("allowed"),
         F.col("_verdict.reason").alias("reason"),
         F.col("_verdict.lead_keyword").alias("lead_keyword"),
         F.col("_verdict.forbidden_keywords").alias("forbidden_keywords"),
-    ).drop("_verdict")
+    ).drop("_verdict", "_pieces")
 
 
 def blocked_statement_summary(verdicts: DataFrame, who: str = "user_name") -> DataFrame:
@@ -36,9 +42,7 @@ def forbidden_keyword_counts(verdicts: DataFrame, who: str = "user_name") -> Dat
     first (word, sender) pairs, then words, so a prolific sender adds one row
     per word, not one per statement.
     """
-    hits = verdicts.where(F.size("forbidden_keywords") > 0).select(
-        F.explode("forbidden_keywords").alias("keyword"), F.col(who).alias("who")
-    )
+    hits = verdicts.select(F.explode("forbidden_keywords").alias("keyword"), F.col(who).alias("who"))
     per_sender = hits.groupBy("keyword", "who").agg(F.count(F.lit(1)).alias("n"))
     return per_sender.groupBy("keyword").agg(
         F.sum("n").cast("bigint").alias("statements"),

@@ -186,13 +186,11 @@ def run_label_totals(spark: SparkSession, data_dir: str, target: str | None = No
 def secret_alert_stream(logs: DataFrame) -> DataFrame:
     """One alert per log record whose redacted message holds a credential placeholder."""
     secret = F.array(*[F.lit(x) for x in SECRET_LABELS])
+    labels = F.array_sort(F.array_intersect(placeholder_labels(redact_text("message")), secret))
+    # A one-element explode evaluates the rule chain once: a filter on a plain
+    # projection would be pushed below it and run the chain a second time.
     found = logs.select(
-        "log_id",
-        "ts",
-        "service",
-        "host",
-        "member_id",
-        F.array_sort(F.array_intersect(placeholder_labels(redact_text("message")), secret)).alias("labels"),
+        "log_id", "ts", "service", "host", "member_id", F.explode(F.array(labels)).alias("labels")
     )
     return found.where(F.size("labels") > 0).dropDuplicates(["log_id"])
 
