@@ -38,6 +38,24 @@ def apply_rule(text: ColumnOrName, rule: Rule | str) -> Column:
     return F.regexp_replace(_col(text), rule.pattern, rule.replacement)
 
 
+def guarded_rule(text: ColumnOrName, rule: Rule | str) -> Column:
+    """One rule, skipped without running the regex when the text lacks the rule's literals.
+
+    Rows that cannot match (most rows, for the vendor-key rules) then cost one
+    byte search instead of a conversion to a JVM string and a regex scan.
+    ``text`` is referenced three times, so pass a plain column, not a chain.
+    """
+    rule = RULES_BY_NAME[rule] if isinstance(rule, str) else rule
+    c = _col(text)
+    replaced = F.regexp_replace(c, rule.pattern, rule.replacement)
+    if not rule.needs:
+        return replaced
+    present = c.contains(rule.needs[0])
+    for literal in rule.needs[1:]:
+        present = present | c.contains(literal)
+    return F.when(present, replaced).otherwise(c)
+
+
 def redact_text(text: ColumnOrName, labels: list[str] | tuple[str, ...] | None = None) -> Column:
     """Apply the text rules in order, each to the output of the one before.
 

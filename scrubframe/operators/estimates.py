@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubframe.functions.rules import LABELS
-from scrubframe.functions.text import email_addresses, placeholder_labels, redact_text
+from scrubframe.functions.text import email_addresses, placeholder_labels
+from scrubframe.operators.redact import scrub_text_columns
 
 # Rows drawn for a prevalence estimate: enough for the stated error at the
 # hardest share (about 0.1) with a union bound over all labels.
@@ -69,7 +70,7 @@ def label_prevalence(
     share 0 when the sample holds none.
     """
     sampled = df.select(text) if fraction >= 1.0 else df.select(text).sample(False, fraction, seed)
-    found = sampled.select(placeholder_labels(redact_text(F.col(text))).alias("labels"))
+    found = scrub_text_columns(sampled, [text]).select(placeholder_labels(F.col(text)).alias("labels"))
     counts = found.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count(F.when(F.array_contains("labels", lab), 1)).alias(f"h{i}") for i, lab in enumerate(labels)],

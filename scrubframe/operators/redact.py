@@ -30,7 +30,8 @@ from pyspark.sql.types import (
 from scrubframe.functions.names import is_secret_name, is_switch_on
 from scrubframe.functions.rules import sentinel
 from scrubframe.functions.text import is_secret_name as key_is_secret
-from scrubframe.functions.text import redact_text
+from scrubframe.functions.rules import select_rules
+from scrubframe.functions.text import guarded_rule, redact_text
 
 SECRET_SENTINEL = sentinel("secret")
 
@@ -133,10 +134,16 @@ def redact_columns(
     positional = [f"_c{i}" for i in range(len(names))]
     renamed = df.toDF(*positional)
     out = []
+    staged = []
     for pos, (name, f) in enumerate(zip(names, renamed.schema.fields, strict=True)):
         secret = policy.mask_names and name not in excluded and is_secret_name(name)
+        if isinstance(f.dataType, StringType) and not secret and policy.text_rules:
+            staged.append(positional[pos])
+            out.append(F.col(positional[pos]))
+            continue
         out.append(walk(F.col(positional[pos]), f.dataType, policy, secret).alias(positional[pos]))
-    return renamed.select(*out).toDF(*names)
+    walked = renamed.select(*out)
+    return scrub_text_columns(walked, staged, policy.labels).toDF(*names)
 
 
 def redact_table(
@@ -166,6 +173,31 @@ def redact_nested(df: DataFrame, labels: tuple[str, ...] | None = None) -> DataF
     return redact_columns(df, Policy(mask_names=True, text_rules=True, labels=labels))
 
 
+def scrub_text_columns(
+    df: DataFrame,
+    columns: Iterable[str],
+    labels: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Apply the text rules to the given top-level string columns, one projection per rule.
+
+    Each rule runs only on values holding its literals (see ``guarded_rule``).
+    The projections are not merged by the optimizer, because each refers to
+    its input more than once, and they still run inside one generated stage.
+    """
+    targets = set(columns)
+    if not targets:
+        return df
+    names = df.columns
+    positional = [f"_c{i}" for i in range(len(names))]
+    out = df.toDF(*positional)
+    todo = [positional[i] for i, n in enumerate(names) if n in targets]
+    for rule in select_rules(labels):
+        out = out.select(
+            *[(guarded_rule(F.col(c), rule) if c in todo else F.col(c)).alias(c) for c in positional]
+        )
+    return out.toDF(*names)
+
+
 def redact_text_columns(
     df: DataFrame,
     columns: Iterable[str] | None = None,
@@ -173,10 +205,9 @@ def redact_text_columns(
 ) -> DataFrame:
     """Text rules on the given string columns (all string columns for ``None``), no masking."""
     wanted = None if columns is None else set(columns)
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, StringType) and (wanted is None or f.name in wanted):
-            c = redact_text(c, labels)
-        out.append(c.alias(f.name))
-    return df.select(*out)
+    chosen = [
+        f.name
+        for f in df.schema.fields
+        if isinstance(f.dataType, StringType) and (wanted is None or f.name in wanted)
+    ]
+    return scrub_text_columns(df, chosen, labels)

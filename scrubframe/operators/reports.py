@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from scrubframe.functions.rules import LABELS
 from scrubframe.functions.text import placeholder_labels
+from scrubframe.operators.redact import scrub_text_columns
 
 
 def _as_text(c: Column, dtype) -> Column:
@@ -75,19 +76,21 @@ def redaction_report(redacted: DataFrame, columns: Iterable[str] | None = None)
     )
 
 
-def redaction_change_summary(df: DataFrame, columns: Iterable[str], redact) -> DataFrame:
-    """Per column: NULL rows, rows changed and rows unchanged by ``redact``.
+def redaction_change_summary(
+    df: DataFrame, columns: Iterable[str], labels: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Per column: NULL rows, rows changed and rows unchanged by the text rules.
 
-    ``redact`` is a ``Column -> Column`` function such as the text rule chain;
-    each value is compared with its redacted form inside one projection, and a
-    single global aggregation (partial per task, then final) does the counting.
+    Each value is compared with its redacted form in the same row, and a single
+    global aggregation (partial per task, then final) does the counting.
     """
     columns = list(columns)
     pairs = []
     for i, c in enumerate(columns):
         pairs.append(F.col(f"`{c}`").alias(f"o_{i}"))
-        pairs.append(redact(F.col(f"`{c}`")).alias(f"r_{i}"))
-    return _change_counts(df.select(*pairs), columns)
+        pairs.append(F.col(f"`{c}`").alias(f"r_{i}"))
+    scrubbed = scrub_text_columns(df.select(*pairs), [f"r_{i}" for i in range(len(columns))], labels)
+    return _change_counts(scrubbed, columns)
 
 
 def _change_counts(both: DataFrame, columns: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.functions.rules import LABELS
-from scrubframe.functions.text import apply_rule, redact_text
+from scrubframe.functions.text import guarded_rule, redact_text
 from scrubframe.operators import estimates, reports
 from scrubframe.operators.json_docs import redact_json
 from scrubframe.operators.redact import (
@@ -20,6 +20,7 @@ from scrubframe.operators.redact import (
     redact_nested,
     redact_table,
     redact_text_columns,
+    scrub_text_columns,
 )
 from scrubframe.sources.namespace import read_for_scrub, read_table
 from scrubframe.sources.storage import output_dir
@@ -42,26 +43,26 @@ MEMBER_TEXT_COLUMNS = (
 
 def redact_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log messages after the full ordered rule list: ``log_id, message``."""
-    logs = read_for_scrub(spark, data_dir, "app_logs")
-    return logs.select("log_id", redact_text("message").alias("message"))
+    logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "message")
+    return scrub_text_columns(logs, ["message"])
 
 
 def redact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared documents with personal data and secrets removed from ``text``."""
-    docs = read_for_scrub(spark, data_dir, "documents")
-    return docs.select("doc_id", "lang", "source", redact_text("text").alias("text"))
+    docs = read_for_scrub(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    return scrub_text_columns(docs, ["text"])
 
 
 def redact_pages_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw HTML and URLs of web pages after the rules, with entities left encoded."""
-    pages = read_for_scrub(spark, data_dir, "pages")
-    return pages.select("page_id", redact_text("url").alias("url"), redact_text("html").alias("html"))
+    pages = read_for_scrub(spark, data_dir, "pages").select("page_id", "url", "html")
+    return scrub_text_columns(pages, ["url", "html"])
 
 
 def redact_log_labels(spark: SparkSession, data_dir: str, labels=("email", "phone")) -> DataFrame:
     """Log messages after only the rules with the chosen labels, in list order."""
-    logs = read_for_scrub(spark, data_dir, "app_logs")
-    return logs.select("log_id", redact_text("message", tuple(labels)).alias("message"))
+    logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "message")
+    return scrub_text_columns(logs, ["message"], tuple(labels))
 
 
 def redact_logs_until_stable(spark: SparkSession, data_dir: str, max_passes: int = 10) -> DataFrame:
@@ -87,7 +88,7 @@ def redact_logs_until_stable(spark: SparkSession, data_dir: str, max_passes: int
 
 def _logs_with_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
     logs = read_for_scrub(spark, data_dir, "app_logs")
-    return logs.select("log_id", apply_rule("message", rule).alias("message"))
+    return logs.select("log_id", guarded_rule("message", rule).alias("message"))
 
 
 def redact_private_key_in_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,13 +222,10 @@ def redact_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def redact_webhook_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Webhook bodies scrubbed at any depth of their JSON; other text columns scrubbed."""
     hooks = read_for_scrub(spark, data_dir, "webhook_payloads")
-    return hooks.select(
-        "payload_id",
-        "received_at",
-        redact_text("source").alias("source"),
-        redact_text("content_type").alias("content_type"),
-        redact_json(F.col("body")).alias("body"),
+    scrubbed = hooks.select(
+        "payload_id", "received_at", "source", "content_type", redact_json(F.col("body")).alias("body")
     )
+    return scrub_text_columns(scrubbed, ["source", "content_type"])
 
 
 def redacted_dataset_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -253,7 +251,7 @@ def members_redaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def members_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of members: NULL, changed and unchanged rows."""
     members = read_for_scrub(spark, data_dir, "members")
-    return reports.redaction_change_summary(members, MEMBER_TEXT_COLUMNS, redact_text)
+    return reports.redaction_change_summary(members, MEMBER_TEXT_COLUMNS)
 
 
 def sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +260,8 @@ def sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _redacted_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = read_for_scrub(spark, data_dir, "app_logs")
-    return logs.select("log_id", "ts", "service", "member_id", redact_text("message").alias("message"))
+    logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "ts", "service", "member_id", "message")
+    return scrub_text_columns(logs, ["message"])
 
 
 def log_leak_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubframe.functions.text import redact_text
+from scrubframe.operators.redact import scrub_text_columns
 from scrubframe.operators import screening
 from scrubframe.operators.query import SelectResult, register_redacted_views, safe_select
 from scrubframe.sources.namespace import read_for_scrub, read_table
@@ -37,8 +37,9 @@ def screen_and_quarantine(spark: SparkSession, data_dir: str, target: str | None
     verdicts.select(*VERDICT_COLUMNS, "ts", "user_name").write.mode("overwrite").parquet(f"{base}/verdicts")
     written = spark.read.parquet(f"{base}/verdicts")
     refused = written.where(F.col("reason") != "ok").select("stmt_id", "reason")
-    quarantine = refused.join(log.select("stmt_id", "sql_text"), "stmt_id").select(
-        "stmt_id", "reason", redact_text("sql_text").alias("sql_text")
+    quarantine = scrub_text_columns(
+        refused.join(log.select("stmt_id", "sql_text"), "stmt_id").select("stmt_id", "reason", "sql_text"),
+        ["sql_text"],
     )
     quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
     return written

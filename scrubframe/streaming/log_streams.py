@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubframe.functions.rules import SECRET_LABELS
-from scrubframe.functions.text import placeholder_labels, redact_text
-from scrubframe.operators.redact import redact_text_columns
+from scrubframe.functions.text import placeholder_labels
+from scrubframe.operators.redact import redact_text_columns, scrub_text_columns
 from scrubframe.operators.reports import label_counts
 from scrubframe.operators.screening import screen_statements
 from scrubframe.sources.namespace import DECLARED_SCHEMAS, table_path
@@ -144,7 +144,7 @@ def run_statement_screening(spark: SparkSession, data_dir: str, target: str | No
 
 def label_totals_stream(logs: DataFrame) -> DataFrame:
     """Running per-label totals over a log stream: ``label, rows, occurrences``."""
-    redacted = logs.select(redact_text("message").alias("message"))
+    redacted = scrub_text_columns(logs.select("message"), ["message"])
     return label_counts(redacted, "message")
 
 
@@ -186,10 +186,11 @@ def run_label_totals(spark: SparkSession, data_dir: str, target: str | None = No
 def secret_alert_stream(logs: DataFrame) -> DataFrame:
     """One alert per log record whose redacted message holds a credential placeholder."""
     secret = F.array(*[F.lit(x) for x in SECRET_LABELS])
-    labels = F.array_sort(F.array_intersect(placeholder_labels(redact_text("message")), secret))
+    scrubbed = scrub_text_columns(logs.select("log_id", "ts", "service", "host", "member_id", "message"), ["message"])
+    labels = F.array_sort(F.array_intersect(placeholder_labels(F.col("message")), secret))
     # A one-element explode evaluates the rule chain once: a filter on a plain
     # projection would be pushed below it and run the chain a second time.
-    found = logs.select(
+    found = scrubbed.select(
         "log_id", "ts", "service", "host", "member_id", F.explode(F.array(labels)).alias("labels")
     )
     return found.where(F.size("labels") > 0).dropDuplicates(["log_id"])

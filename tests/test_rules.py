@@ -187,3 +187,21 @@ def test_hostile_long_runs_finish(spark):
     out = df.select(F.length(redact_text("t")).alias("n")).collect()
     assert len(out) == len(hostile)
     assert time.time() - start < 120
+
+
+def test_staged_jobs_agree_with_python_model(spark, sf001, odd):
+    from scrubframe.plans import redaction_jobs as rj
+
+    for folder in (sf001, odd):
+        raw = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+        for row in rj.redact_documents(spark, folder).collect():
+            assert row.text == oracle_redact(raw[row.doc_id])
+        pages = {r.page_id: r for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+        for row in rj.redact_pages_html(spark, folder).collect():
+            assert (row.url, row.html) == (oracle_redact(pages[row.page_id].url), oracle_redact(pages[row.page_id].html))
+        logs = spark.read.parquet(f"{folder}/app_logs.parquet").select("log_id", "message").collect()
+        want = sorted((r.log_id, oracle_redact(r.message) or "") for r in logs)
+        got = sorted((r.log_id, r.message or "") for r in rj.redact_log_messages(spark, folder).collect())
+        assert got == want
+        subset = sorted((r.log_id, r.message or "") for r in rj.redact_log_labels(spark, folder).collect())
+        assert subset == sorted((r.log_id, oracle_redact(r.message, {"email", "phone"}) or "") for r in logs)
