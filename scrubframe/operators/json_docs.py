@@ -16,18 +16,25 @@ every value that needs no change survives unchanged.
 from __future__ import annotations
 
 import json
+import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from scrubframe.functions.names import is_secret_name
-from scrubframe.functions.rules import sentinel
+from scrubframe.functions.rules import SECRET_WORDS, sentinel
 from scrubframe.functions.text import redact_text
 
+# The helper below runs in Python workers; shipping this module by value means
+# executors need only the standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MASKED = json.dumps(sentinel("secret"))
+_SECRET_KEY = re.compile(SECRET_WORDS, re.IGNORECASE)
 
 SPLIT_TYPE = StructType(
     [
@@ -92,7 +99,7 @@ class _Splitter:
                     self.buf.append(",")
                 self.buf.append(json.dumps(key))
                 self.buf.append(":")
-                if is_secret_name(key) and _maskable(item):
+                if _SECRET_KEY.search(key) and _maskable(item):
                     self.buf.append(_MASKED)
                 else:
                     self.walk(item)

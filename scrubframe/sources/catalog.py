@@ -328,7 +328,13 @@ def describe_table(
         raise ValueError(f"no such table: {schema}.{relation}")
     df = namespace.read(spark, relation)
     keys = declared_keys(specs, namespace, relation)
-    preview = redact_table(df.limit(int(sample_size)), redact)
+    # Distinct rows from a bounded prefix: repeated deliveries may sit side by
+    # side, and de-duplicating the whole table would shuffle all of it.
+    n = int(sample_size)
+    prefix = df.limit(max(64, 32 * n))
+    keyed = prefix.withColumn("_row_json", F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    distinct = keyed.dropDuplicates(["_row_json"]).drop("_row_json").limit(n)
+    preview = redact_table(distinct, redact)
     sample = preview.agg(F.collect_list(F.struct(*[F.col(f"`{c}`") for c in preview.columns])).alias("sample_rows"))
     fks = F.array(
         *[
