@@ -42,7 +42,11 @@ def forbidden_keyword_counts(verdicts: DataFrame, who: str = "user_name") -> Dat
     first (word, sender) pairs, then words, so a prolific sender adds one row
     per word, not one per statement.
     """
-    hits = verdicts.select(F.explode("forbidden_keywords").alias("keyword"), F.col(who).alias("who"))
+    # explode_outer, then a filter on its output: a plain explode would make the
+    # optimizer push a size test below the screen and evaluate it twice.
+    hits = verdicts.select(
+        F.explode_outer("forbidden_keywords").alias("keyword"), F.col(who).alias("who")
+    ).where(F.col("keyword").isNotNull())
     per_sender = hits.groupBy("keyword", "who").agg(F.count(F.lit(1)).alias("n"))
     return per_sender.groupBy("keyword").agg(
         F.sum("n").cast("bigint").alias("statements"),
