@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from scrubframe.functions.names import is_switch_on
+from scrubframe.functions.text import redact_text
 from scrubframe.operators.redact import redact_table
 from scrubframe.sources.namespace import DEFAULT_SCHEMA, Namespace
 
@@ -181,11 +183,14 @@ def stored_sizes(spark: SparkSession, namespace: Namespace) -> dict[str, int | N
     return sizes
 
 
-def list_tables(spark: SparkSession, namespace: Namespace, schema: str | None = None) -> DataFrame:
+def list_tables(
+    spark: SparkSession, namespace: Namespace, schema: str | None = None, redact: object = False
+) -> DataFrame:
     """``schema, name, row_estimate, row_estimate_exact, size_bytes, size, comment``.
 
     Row counts are exact counts (flagged ``row_estimate_exact``), since Parquet
-    folders keep no planner statistics; sorted by schema, then name.
+    folders keep no planner statistics; sorted by schema, then name. With
+    ``redact`` on, table comments get the text rules too.
     """
     if schema is not None and schema != namespace.schema:
         tables: list[str] = []
@@ -216,7 +221,7 @@ def list_tables(spark: SparkSession, namespace: Namespace, schema: str | None =
         "row_estimate_exact",
         "size_bytes",
         pretty_size(F.col("size_bytes")).alias("size"),
-        "comment",
+        (redact_text("comment") if is_switch_on(redact) else F.col("comment")).alias("comment"),
     ).orderBy("schema", "name")
 
 
@@ -294,14 +299,18 @@ def declared_keys(specs: DataFrame, namespace: Namespace, table: str) -> Declare
     return DeclaredKeys(primary, foreign)
 
 
-def _columns_literal(entries) -> Column:
+def _columns_literal(entries, redact: bool = False) -> Column:
+    def default(d) -> Column:
+        value = F.lit(d).cast("string")
+        return redact_text(value) if redact else value
+
     return F.array(
         *[
             F.struct(
                 F.lit(n).alias("name"),
                 F.lit(t).alias("type"),
                 F.lit(nl).alias("nullable"),
-                F.lit(d).cast("string").alias("default"),
+                default(d).alias("default"),
                 F.lit(m).cast("int").alias("max_length"),
             )
             for n, t, nl, d, m in entries
@@ -344,7 +353,7 @@ def describe_table(
     ).cast(ArrayType(FOREIGN_KEY_TYPE))
     return sample.select(
         F.lit(f"{schema}.{relation}").alias("table_name"),
-        _columns_literal(column_entries(df)).alias("columns"),
+        _columns_literal(column_entries(df), is_switch_on(redact)).alias("columns"),
         F.array(*[F.lit(c) for c in keys.primary_key]).cast("array<string>").alias("primary_key"),
         fks.alias("foreign_keys"),
         "sample_rows",

@@ -163,6 +163,23 @@ class Namespace:
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
+    def scan(self, spark: SparkSession, qualified: str, **kwargs) -> DataFrame:
+        """Read ``schema.table`` or a bare table name, refusing malformed names.
+
+        The name is split at the first dot; each part may hold only letters,
+        digits and underscores, so a name can never smuggle in other syntax.
+        """
+        if "." in qualified:
+            schema, name = qualified.split(".", 1)
+        else:
+            schema, name = self.schema, qualified
+        for part in (schema, name):
+            if not all(c.isalnum() or c == "_" for c in part):
+                raise ValueError(f"invalid identifier: {part!r}")
+        if schema != self.schema:
+            raise KeyError(f"{schema}.{name} is not in schema {self.schema}")
+        return self.read(spark, name, **kwargs)
+
     def qualified(self, name: str) -> str:
         return f"{self.schema}.{name}"
 
