@@ -183,17 +183,30 @@ def run_label_totals(spark: SparkSession, data_dir: str, target: str | None = No
 # ---------------------------------------------------------------- secret leak alerts
 
 
-def secret_alert_stream(logs: DataFrame) -> DataFrame:
-    """One alert per log record whose redacted message holds a credential placeholder."""
+def secret_alert_stream(logs: DataFrame, copy_delay: str | None = None) -> DataFrame:
+    """One alert per log record whose redacted message holds a credential placeholder.
+
+    By default every alerting ``log_id`` stays in the de-duplication state, which
+    is exact whatever the arrival order. When repeated deliveries are known to
+    arrive within ``copy_delay`` (such as ``"1 hour"``) of the first, the state
+    can instead expire by arrival time with a watermark on ``ingested_at``.
+    """
     secret = F.array(*[F.lit(x) for x in SECRET_LABELS])
-    scrubbed = scrub_text_columns(logs.select("log_id", "ts", "service", "host", "member_id", "message"), ["message"])
+    kept = ["log_id", "ts", "service", "host", "member_id", "message"] + (["ingested_at"] if copy_delay else [])
+    scrubbed = scrub_text_columns(logs.select(*kept), ["message"])
     labels = F.array_sort(F.array_intersect(placeholder_labels(F.col("message")), secret))
     # A one-element explode evaluates the rule chain once: a filter on a plain
     # projection would be pushed below it and run the chain a second time.
     found = scrubbed.select(
-        "log_id", "ts", "service", "host", "member_id", F.explode(F.array(labels)).alias("labels")
+        *[c for c in kept if c != "message"], F.explode(F.array(labels)).alias("labels")
     )
-    return found.where(F.size("labels") > 0).dropDuplicates(["log_id"])
+    alerts = found.where(F.size("labels") > 0)
+    if copy_delay:
+        # Watermarks need a zoned timestamp; the cast keeps arrival order.
+        timed = alerts.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
+        deduped = timed.withWatermark("_arrival", copy_delay).dropDuplicatesWithinWatermark(["log_id"])
+        return deduped.drop("ingested_at", "_arrival")
+    return alerts.dropDuplicates(["log_id"])
 
 
 def start_secret_alerts(

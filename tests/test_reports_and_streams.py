@@ -204,3 +204,41 @@ def test_stream_jobs_equal_batch(spark, tiny):
     assert verdicts == batch
     again = log_streams.run_statement_screening(spark, tiny)
     assert again.count() == len(batch)
+
+
+def test_bounded_alert_state_gives_the_same_alerts(spark, sf001):
+    source = _split_logs(spark, sf001, 3)
+    root = tempfile.mkdtemp(prefix="alerts-")
+    paths = log_streams.StreamPaths(f"{root}/ck", f"{root}/out")
+    stream = spark.readStream.schema(
+        "log_id BIGINT, ts TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, service STRING, host STRING, "
+        "level STRING, member_id BIGINT, request_id STRING, message STRING"
+    ).parquet(source)
+    q = log_streams._append_to_parquet(log_streams.secret_alert_stream(stream, "3 days"), paths, True)
+    q.awaitTermination()
+    got = spark.read.parquet(paths.sink)
+    assert got.columns == ["log_id", "ts", "service", "host", "member_id", "labels"]
+    assert got.count() == got.select("log_id").distinct().count()
+    exact = log_streams.secret_alert_stream(spark.read.parquet(f"{sf001}/app_logs.parquet"))
+    assert sorted(r.log_id for r in got.collect()) == sorted(r.log_id for r in exact.collect())
+
+
+def test_until_stable_counts_changing_passes(spark, scratch_dir):
+    import pyarrow as pa
+
+    # Made-up log rows for the test.
+    rows = pa.table({
+        "log_id": pa.array([1, 2, 3, 4, 5], pa.int64()),
+        "message": ["pwd=a@b.c", "plain", None, "", "mail kim@example.org"],
+    })
+    folder = f"{scratch_dir}/logs"
+    import os
+
+    os.makedirs(folder)
+    full = rows.append_column("ts", pa.array([None] * 5, pa.timestamp("us")))
+    pq.write_table(full, f"{folder}/app_logs.parquet")
+    got = {r.log_id: (r.message, r.passes) for r in rj.redact_logs_until_stable(spark, folder).collect()}
+    assert got[1] == ("pwd=[REDACTED:secret]", 2)
+    assert got[2] == ("plain", 0)
+    assert got[3] == (None, 0) and got[4] == ("", 0)
+    assert got[5] == ("mail [REDACTED:email]", 1)
