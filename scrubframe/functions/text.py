@@ -68,6 +68,69 @@ def redact_text(text: ColumnOrName, labels: list[str] | tuple[str, ...] | None =
     return out
 
 
+def rule_stages(labels: tuple[str, ...] | None = None) -> list[tuple[tuple[str, ...], list]]:
+    """The rules in order, grouped into stages of (literals, rules).
+
+    A stage runs its rules only on values holding at least one of its literals.
+    Consecutive rules that need a literal of three or more characters (the key
+    and token shapes, which most text lacks) share one stage; a rule needing a
+    single character gets its own; a rule with no literal joins the stage
+    before it, since it must run on every value anyway.
+    """
+    stages: list[tuple[tuple[str, ...], list]] = []
+    for rule in select_rules(labels):
+        rare = bool(rule.needs) and all(len(x) >= 3 for x in rule.needs)
+        if not rule.needs and stages:
+            stages[-1][1].append(rule)
+            continue
+        if rare and stages:
+            literals, rules = stages[-1]
+            joinable = literals and all(len(x) >= 3 for x in literals) and all(r.needs for r in rules)
+            if joinable:
+                stages[-1] = (literals + rule.needs, rules + [rule])
+                continue
+        stages.append((rule.needs, [rule]))
+    return stages
+
+
+def stage_expression(c: Column, literals: tuple[str, ...], rules: list) -> Column:
+    """The rules of one stage on ``c``: guarded ones behind the literal test, then the rest."""
+    out = c
+    for rule in rules:
+        if rule.needs:
+            out = F.regexp_replace(out, rule.pattern, rule.replacement)
+    if literals:
+        present = c.contains(literals[0])
+        for literal in literals[1:]:
+            present = present | c.contains(literal)
+        out = F.when(present, out).otherwise(c)
+    for rule in rules:
+        if not rule.needs:
+            out = F.regexp_replace(out, rule.pattern, rule.replacement)
+    return out
+
+
+def redact_value(text: ColumnOrName, labels: list[str] | tuple[str, ...] | None = None) -> Column:
+    """The rule list with literal guards, for values inside arrays, maps and structs.
+
+    Top-level columns are best scrubbed one stage per projection
+    (``scrub_text_columns``). Inside a lambda no projection is available, so the
+    stages run as a fold whose accumulator carries the text from stage to
+    stage; each stage can then test and reuse the text without copying the
+    expressions of the stages before it. Same result as :func:`redact_text`.
+    """
+    stages = rule_stages(labels)
+
+    def step(acc: Column, i: Column) -> Column:
+        out = None
+        for k, (literals, rules) in enumerate(stages):
+            expr = stage_expression(acc, literals, rules)
+            out = F.when(i == k, expr) if out is None else out.when(i == k, expr)
+        return out
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(stages) - 1)), _col(text), step)
+
+
 def placeholder_labels(text: ColumnOrName) -> Column:
     """The label of every placeholder in ``text``, one entry per occurrence."""
     return F.regexp_extract_all(_col(text), F.lit(PLACEHOLDER_PATTERN), 1)

@@ -27,7 +27,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from scrubframe.functions.rules import SECRET_WORDS, sentinel
-from scrubframe.functions.text import redact_text
+from scrubframe.functions.text import redact_text, redact_value
 
 # The helper below runs in Python workers; shipping this module by value means
 # executors need only the standard library and pandas, not this package.
@@ -166,7 +166,7 @@ def json_string(text: Column) -> Column:
 def redact_json(body: Column, labels: tuple[str, ...] | None = None) -> Column:
     """Redact a JSON text column at any depth; invalid JSON gets the text rules whole."""
     split = _split_documents(body)
-    quoted = F.transform(split["leaves"], lambda leaf: json_string(redact_text(leaf, labels)))
+    quoted = F.transform(split["leaves"], lambda leaf: json_string(redact_value(leaf, labels)))
     stitched = F.array_join(
         F.zip_with(
             split["parts"],

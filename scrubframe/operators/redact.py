@@ -30,8 +30,7 @@ from pyspark.sql.types import (
 from scrubframe.functions.names import is_secret_name, is_switch_on
 from scrubframe.functions.rules import sentinel
 from scrubframe.functions.text import is_secret_name as key_is_secret
-from scrubframe.functions.rules import select_rules
-from scrubframe.functions.text import redact_text
+from scrubframe.functions.text import redact_value, rule_stages, stage_expression
 
 SECRET_SENTINEL = sentinel("secret")
 
@@ -93,7 +92,7 @@ def walk(value: Column, dtype: DataType, policy: Policy, secret: bool = False) -
         return _walk_map(value, dtype, policy)
     if secret:
         return mask_value(value, dtype)
-    return redact_text(value, policy.labels)
+    return redact_value(value, policy.labels)
 
 
 def _walk_map(value: Column, dtype: MapType, policy: Policy) -> Column:
@@ -173,48 +172,6 @@ def redact_nested(df: DataFrame, labels: tuple[str, ...] | None = None) -> DataF
     return redact_columns(df, Policy(mask_names=True, text_rules=True, labels=labels))
 
 
-def rule_stages(labels: tuple[str, ...] | None = None) -> list[tuple[tuple[str, ...], list]]:
-    """The rules in order, grouped into stages of (literals, rules).
-
-    A stage runs its rules only on values holding at least one of its literals.
-    Consecutive rules that need a literal of three or more characters (the key
-    and token shapes, which most text lacks) share one stage; a rule needing a
-    single character gets its own; a rule with no literal joins the stage
-    before it, since it must run on every value anyway.
-    """
-    stages: list[tuple[tuple[str, ...], list]] = []
-    for rule in select_rules(labels):
-        rare = bool(rule.needs) and all(len(x) >= 3 for x in rule.needs)
-        if not rule.needs and stages:
-            stages[-1][1].append(rule)
-            continue
-        if rare and stages:
-            literals, rules = stages[-1]
-            joinable = literals and all(len(x) >= 3 for x in literals) and all(r.needs for r in rules)
-            if joinable:
-                stages[-1] = (literals + rule.needs, rules + [rule])
-                continue
-        stages.append((rule.needs, [rule]))
-    return stages
-
-
-def _stage(c: Column, literals: tuple[str, ...], rules: list) -> Column:
-    """The rules of one stage on ``c``: guarded ones behind the literal test, then the rest."""
-    out = c
-    for rule in rules:
-        if rule.needs:
-            out = F.regexp_replace(out, rule.pattern, rule.replacement)
-    if literals:
-        present = c.contains(literals[0])
-        for literal in literals[1:]:
-            present = present | c.contains(literal)
-        out = F.when(present, out).otherwise(c)
-    for rule in rules:
-        if not rule.needs:
-            out = F.regexp_replace(out, rule.pattern, rule.replacement)
-    return out
-
-
 def scrub_text_columns(
     df: DataFrame,
     columns: Iterable[str],
@@ -222,7 +179,7 @@ def scrub_text_columns(
 ) -> DataFrame:
     """Apply the text rules to the given top-level string columns, stage by stage.
 
-    Each stage (see :func:`rule_stages`) is one projection that skips its
+    Each stage (see ``rule_stages``) is one projection that skips its
     regular expressions for values lacking its literals, so a row without any
     key-shaped text costs a few byte searches instead of ten regex scans. The
     projections are not merged by the optimizer, because each refers to its
@@ -237,7 +194,7 @@ def scrub_text_columns(
     todo = {positional[i] for i, n in enumerate(names) if n in targets}
     for literals, rules in rule_stages(labels):
         out = out.select(
-            *[(_stage(F.col(c), literals, rules) if c in todo else F.col(c)).alias(c) for c in positional]
+            *[(stage_expression(F.col(c), literals, rules) if c in todo else F.col(c)).alias(c) for c in positional]
         )
     return out.toDF(*names)
 

@@ -23,7 +23,6 @@ from scrubframe.operators.redact import (
     scrub_text_columns,
 )
 from scrubframe.sources.namespace import read_for_scrub, read_table
-from scrubframe.sources.storage import output_dir
 
 MEMBER_TEXT_COLUMNS = (
     "full_name",

@@ -47,7 +47,7 @@ def tiny(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return str(Path(data_root).parent / "odd") if not (Path(data_root) / "odd").exists() else f"{data_root}/odd"
+    return f"{data_root}/odd"
 
 
 @pytest.fixture()

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scrubframe.functions.rules import LABELS, RULES, select_rules
-from scrubframe.functions.text import apply_rule, email_addresses, redact_text
+from scrubframe.functions.text import apply_rule, email_addresses, redact_text, redact_value
 from text_oracle import oracle_redact, oracle_rule
 
 
@@ -159,9 +159,11 @@ texts = st.lists(st.one_of(st.sampled_from(EDGE_ALPHABET), st.sampled_from(FRAGM
 @given(batch=st.lists(texts, min_size=20, max_size=20))
 def test_rules_agree_with_python_model(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "t string")
-    cols = [redact_text("t").alias("full")] + [apply_rule("t", r).alias(r.name) for r in RULES]
+    cols = [redact_text("t").alias("full"), redact_value("t").alias("folded")]
+    cols += [apply_rule("t", r).alias(r.name) for r in RULES]
     for row, text in zip(df.select(*cols).collect(), batch, strict=True):
         assert row.full == oracle_redact(text), text
+        assert row.folded == row.full, text
         for r in RULES:
             assert row[r.name] == oracle_rule(text, r.name), (r.name, text)
 
