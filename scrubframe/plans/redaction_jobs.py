@@ -287,3 +287,90 @@ def leaked_email_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct email addresses in each service's log messages."""
     logs = read_for_scrub(spark, data_dir, "app_logs")
     return estimates.approx_distinct_emails(logs, "service", "message")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# DuckDB's regular expressions have no look-arounds. A boundary is matched as
+# the neighbouring character itself (or the start or end) and put back; two
+# passes catch a match whose neighbour the previous match consumed.
+
+_WORD = r"\pL\pN_"
+_SPACE = r"\t\n\x0b\x0c\r\x1c-\x1f\x85\pZ"
+
+
+def _two_passes(pattern: str, label: str, groups: str) -> str:
+    replacement = groups.replace("L", label)
+
+    def once(x: str) -> str:
+        return "regexp_replace(" + x + ", '" + pattern + "', '" + replacement + "', 'g')"
+
+    return once(once("message"))
+
+
+def _rule_sql(expression: str) -> str:
+    return f"SELECT log_id, {expression} AS message FROM app_logs"
+
+
+PRIVATE_KEY_IN_LOGS_SQL = _rule_sql(
+    "regexp_replace(message, '-----BEGIN[A-Z0-9 ]*PRIVATE KEY-----.*?-----END[A-Z0-9 ]*PRIVATE KEY-----', "
+    "'[REDACTED:private_key]', 'gs')"
+)
+JWT_IN_LOGS_SQL = _rule_sql(
+    _two_passes(f"(^|[^{_WORD}])eyJ[A-Za-z0-9_-]+\\.eyJ[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+", "jwt", "\\1[REDACTED:L]")
+)
+ANTHROPIC_KEY_IN_LOGS_SQL = _rule_sql(
+    _two_passes(f"(^|[^{_WORD}])sk-ant-[A-Za-z0-9_-]{{20,}}", "anthropic_key", "\\1[REDACTED:L]")
+)
+OPENAI_KEY_IN_LOGS_SQL = _rule_sql(
+    _two_passes(f"(^|[^{_WORD}])sk-(?:proj-)?[A-Za-z0-9]{{20,}}", "openai_key", "\\1[REDACTED:L]")
+)
+STRIPE_KEY_IN_LOGS_SQL = _rule_sql(
+    _two_passes(f"(^|[^{_WORD}])(?:sk|pk|rk)_(?:live|test)_[A-Za-z0-9]{{20,}}", "stripe_key", "\\1[REDACTED:L]")
+)
+GITHUB_TOKEN_IN_LOGS_SQL = _rule_sql(
+    _two_passes(f"(^|[^{_WORD}])gh[pousr]_[A-Za-z0-9]{{36,}}", "github_token", "\\1[REDACTED:L]")
+)
+SLACK_TOKEN_IN_LOGS_SQL = _rule_sql(
+    _two_passes(f"(^|[^{_WORD}])xox[bpars]-[A-Za-z0-9-]{{20,}}", "slack_token", "\\1[REDACTED:L]")
+)
+AWS_ACCESS_KEY_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        f"(^|[^{_WORD}])AKIA[0-9A-Z]{{16}}($|[^{_WORD}])", "aws_access_key", "\\1[REDACTED:L]\\2"
+    )
+)
+GOOGLE_OAUTH_IN_LOGS_SQL = _rule_sql(
+    _two_passes(f"(^|[^{_WORD}])ya29\\.[A-Za-z0-9._-]{{20,}}", "google_oauth", "\\1[REDACTED:L]")
+)
+SSN_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        f"(^|[^{_WORD}])\\p{{Nd}}{{3}}-\\p{{Nd}}{{2}}-\\p{{Nd}}{{4}}($|[^{_WORD}])", "ssn", "\\1[REDACTED:L]\\2"
+    )
+)
+IPV4_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        f"(^|[^{_WORD}])(?:\\p{{Nd}}{{1,3}}\\.){{3}}\\p{{Nd}}{{1,3}}($|[^{_WORD}])", "ipv4", "\\1[REDACTED:L]\\2"
+    )
+)
+PHONE_US_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        f"(^|[^A-Za-z0-9])\\(?\\p{{Nd}}{{3}}\\)?[{_SPACE}.-]\\p{{Nd}}{{3}}[{_SPACE}.-]\\p{{Nd}}{{4}}($|[^A-Za-z0-9])",
+        "phone",
+        "\\1[REDACTED:L]\\2",
+    )
+)
+PHONE_INTL_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        f"(^|[^A-Za-z0-9])\\+\\p{{Nd}}{{1,3}}[{_SPACE}.-]?\\(?\\p{{Nd}}{{2,5}}\\)?"
+        f"(?:[{_SPACE}.-]?\\p{{Nd}}{{2,5}}){{1,3}}($|[^A-Za-z0-9])",
+        "phone",
+        "\\1[REDACTED:L]\\2",
+    )
+)
+IPV6_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        "(^|[^A-Za-z0-9:])(?:[A-Fa-f0-9]{0,4}:){2,}[A-Fa-f0-9]{0,4}($|[^A-Za-z0-9:])",
+        "ipv6",
+        "\\1[REDACTED:L]\\2",
+    )
+)
