@@ -374,3 +374,45 @@ IPV6_IN_LOGS_SQL = _rule_sql(
         "\\1[REDACTED:L]\\2",
     )
 )
+
+CREDIT_CARD_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        f"(^|[^{_WORD}])(?:\\p{{Nd}}[ -]*?){{13,19}}($|[^{_WORD}])", "credit_card", "\\1[REDACTED:L]\\2"
+    )
+)
+BEARER_TOKEN_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        f"(?i)(^|[^{_WORD}])(?:bearer|token)[{_SPACE}]+[A-Za-z0-9._~+/-]{{20,}}={{0,2}}",
+        "bearer_token",
+        "\\1[REDACTED:L]",
+    )
+)
+SECRET_IN_LOGS_SQL = _rule_sql(
+    "regexp_replace(message, '(?i)((?:^|[^" + _WORD + "])[" + _WORD + "]*"
+    "(?:password|passwd|pwd|secret|credential|token|(?:api|access|private)[_-]?key)"
+    "[" + _WORD + "]*[" + _SPACE + "]*[:=][" + _SPACE + "]*[\"'']?)"
+    "[^" + _SPACE + "\"'',;]{6,}', '\\1[REDACTED:secret]', 'g')"
+)
+GOOGLE_API_KEY_IN_LOGS_SQL = _rule_sql(
+    _two_passes(
+        f"(^|[^{_WORD}])AIza[0-9A-Za-z_-]{{34}}(?:[0-9A-Za-z_]($|[^{_WORD}])|-([{_WORD}]))",
+        "google_api_key",
+        "\\1[REDACTED:L]\\2\\3",
+    )
+)
+
+_MASKED = "'[REDACTED:secret]'"
+MASKED_SERVICE_ACCOUNTS_SQL = f"""
+SELECT account_id, member_id, account_name,
+       CASE WHEN db_password IS NULL OR db_password = '' THEN db_password ELSE {_MASKED} END AS db_password,
+       CASE WHEN user_api_key IS NULL OR user_api_key = '' THEN user_api_key ELSE {_MASKED} END AS user_api_key,
+       CASE WHEN oauth_token IS NULL OR oauth_token = '' THEN oauth_token ELSE {_MASKED} END AS oauth_token,
+       CASE WHEN token_count IS NULL THEN NULL ELSE {_MASKED} END AS token_count,
+       CASE WHEN secret_amount IS NULL THEN NULL ELSE {_MASKED} END AS secret_amount,
+       CASE WHEN is_secret IS NULL THEN NULL ELSE {_MASKED} END AS is_secret,
+       city, rotated_at
+FROM service_accounts
+"""
+MASKED_SERVICE_ACCOUNTS_EXCEPT_COUNTS_SQL = MASKED_SERVICE_ACCOUNTS_SQL.replace(
+    f"CASE WHEN token_count IS NULL THEN NULL ELSE {_MASKED} END AS token_count", "token_count"
+)

@@ -37,6 +37,12 @@ CASES = [
     (rj.redact_phone_us_in_logs, rj.PHONE_US_IN_LOGS_SQL),
     (rj.redact_ipv4_in_logs, rj.IPV4_IN_LOGS_SQL),
     (rj.redact_ipv6_in_logs, rj.IPV6_IN_LOGS_SQL),
+    (rj.redact_credit_card_in_logs, rj.CREDIT_CARD_IN_LOGS_SQL),
+    (rj.redact_bearer_token_in_logs, rj.BEARER_TOKEN_IN_LOGS_SQL),
+    (rj.redact_secret_in_logs, rj.SECRET_IN_LOGS_SQL),
+    (rj.redact_google_api_key_in_logs, rj.GOOGLE_API_KEY_IN_LOGS_SQL),
+    (rj.mask_service_account_secrets, rj.MASKED_SERVICE_ACCOUNTS_SQL),
+    (rj.mask_service_account_secrets_except_counts, rj.MASKED_SERVICE_ACCOUNTS_EXCEPT_COUNTS_SQL),
 ]
 
 
