@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.functions.rules import LABELS
-from scrubframe.functions.text import guarded_rule, redact_text
+from scrubframe.functions.text import guarded_rule, redact_value
 from scrubframe.operators import estimates, reports
 from scrubframe.operators.json_docs import redact_json
 from scrubframe.operators.redact import (
@@ -67,14 +67,19 @@ def redact_log_labels(spark: SparkSession, data_dir: str, labels=("email", "phon
 def redact_logs_until_stable(spark: SparkSession, data_dir: str, max_passes: int = 10) -> DataFrame:
     """Apply the rule list again until a pass changes nothing: ``log_id, message, passes``.
 
-    Each pass is its own projection and only runs on rows the previous pass
-    changed, so the usual text pays for one or two passes, not ``max_passes``.
+    After the first pass, the rules run only on rows the previous pass changed,
+    so the usual text pays for one or two passes, not ``max_passes``.
     """
     logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "message")
     df = logs.select("log_id", F.col("message").alias("text"), F.lit(0).alias("passes"), F.lit(True).alias("live"))
-    for _ in range(max_passes):
-        step = F.when(F.col("live") & F.col("text").isNotNull(), redact_text("text")).otherwise(F.col("text"))
-        df = df.withColumn("next", step)
+    for k in range(max_passes):
+        if k == 0:
+            # The first pass touches every row: staged projections, compiled code.
+            df = scrub_text_columns(df.withColumn("next", F.col("text")), ["next"])
+        else:
+            # Later passes touch only rows still changing: one folded expression each,
+            # which keeps the generated code of the whole plan small.
+            df = df.withColumn("next", F.when(F.col("live"), redact_value("text")).otherwise(F.col("text")))
         changed = F.col("live") & F.col("text").isNotNull() & (F.col("next") != F.col("text"))
         df = df.select(
             "log_id",

@@ -242,3 +242,17 @@ def test_until_stable_counts_changing_passes(spark, scratch_dir):
     assert got[2] == ("plain", 0)
     assert got[3] == (None, 0) and got[4] == ("", 0)
     assert got[5] == ("mail [REDACTED:email]", 1)
+
+
+def test_until_stable_matches_python_fixed_point(spark, sf001):
+    got = {}
+    for r in rj.redact_logs_until_stable(spark, sf001).collect():
+        got.setdefault(r.log_id, (r.message, r.passes))
+    for r in _logs(spark, sf001):
+        text, passes = r.message, 0
+        for _ in range(10):
+            nxt = oracle_redact(text)
+            if nxt == text:
+                break
+            text, passes = nxt, passes + 1
+        assert got[r.log_id] == (text, passes if r.message else 0), r.message
