@@ -131,14 +131,25 @@ def read_table(
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])
     df = reader.parquet(table_path(folder, name))
-    if min_partitions is not None and df.rdd.getNumPartitions() < min_partitions:
+    if min_partitions is not None and _splits(df) < min_partitions:
         df = df.repartition(min_partitions)
     return df
 
 
+def _splits(df: DataFrame) -> int:
+    """Input splits of a scan; sessions without RDD access report enough splits."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 1 << 30
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks keep every core of the cluster busy."""
-    return max(1, spark.sparkContext.defaultParallelism)
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def read_for_scrub(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -21,7 +21,10 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get(key, None)
+    try:
+        value = spark.sparkContext.getConf().get(key, None)
+    except Exception:
+        return None
     return value or None
 
 
