@@ -1,8 +1,16 @@
 """Column functions that scrub text with the ordered rules.
 
-Everything here builds plain Spark expressions (nested ``regexp_replace``),
-so the work stays on the JVM inside whole-stage code generation and runs the
-same on batch and streaming DataFrames.
+Everything here builds plain Spark expressions (``regexp_replace`` and
+higher-order functions), so the work stays on the JVM and runs the same on
+batch and streaming DataFrames. Three forms give the same result:
+
+* ``redact_text``: the plain chain of 19 replacements, one nested expression;
+* ``rule_stages`` with ``stage_expression``: the rules grouped into stages that
+  skip their regular expressions when a value lacks the literals every match
+  needs; ``scrub_text_columns`` runs one stage per projection, the fastest form
+  for top-level columns;
+* ``redact_value``: the same stages folded into one expression, for values
+  inside structs, arrays and maps, where no projection is available.
 """
 
 from __future__ import annotations

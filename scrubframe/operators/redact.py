@@ -1,10 +1,12 @@
 """Redaction of whole tables: masking by name and text rules at every depth.
 
-The walk is decided from the schema on the driver and compiled into one
-``select``: strings get the text rules, values under a secret name become the
+The walk is decided from the schema on the driver and compiled into
+projections: strings get the text rules, values under a secret name become the
 ``[REDACTED:secret]`` placeholder, structs are rebuilt field by field, arrays
-go through ``transform`` and maps through ``transform_values``. Nothing runs
-in Python on the executors and the same projection works on streams.
+go through ``transform`` and maps through ``transform_values``. Top-level
+strings are scrubbed in a few guarded stages, one projection each; nested ones
+by the same stages folded into one expression. Nothing runs in Python on the
+executors and the same projections work on streams.
 
 Masking turns any atomic value into a string, so a masked column or field
 changes its type to ``string``; NULL and the empty string are kept as they are.
