@@ -35,9 +35,8 @@ def key_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return keyed.withColumn("has_null", _any_null(parts))
 
 
-def primary_key_summary(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``rows, null_key_rows, duplicate_keys, is_valid`` for the key."""
-    counts = key_counts(df, key)
+def summarize_primary(counts: DataFrame) -> DataFrame:
+    """``rows, null_key_rows, duplicate_keys, is_valid`` from :func:`key_counts` output."""
     summary = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("has_null"), F.col("n"))), F.lit(0)).cast("bigint").alias(
@@ -52,6 +51,11 @@ def primary_key_summary(df: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def primary_key_summary(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: ``rows, null_key_rows, duplicate_keys, is_valid`` for the key."""
+    return summarize_primary(key_counts(df, key))
+
+
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every non-NULL key value held by two or more rows, with its number of ``copies``."""
     counts = key_counts(df, key).where(~F.col("has_null") & (F.col("n") > 1))
@@ -98,11 +102,15 @@ def foreign_key_summary(
     """
     if len(child_key) != len(parent_key):
         raise ValueError("a foreign key pairs the same number of child and parent columns")
-    counts = key_counts(child, child_key)
+    return summarize_foreign(key_counts(child, child_key), parent, parent_key)
+
+
+def summarize_foreign(counts: DataFrame, parent: DataFrame, parent_key: Sequence[str]) -> DataFrame:
+    """``child_rows, null_key_rows, orphan_rows, is_valid`` from child :func:`key_counts` output."""
     parents = parent.select(
         *[F.col(f"`{c}`").alias(f"p{i}") for i, c in enumerate(parent_key)]
     ).distinct().withColumn("_found", F.lit(True))
-    cond = [counts[f"k{i}"] == parents[f"p{i}"] for i in range(len(child_key))]
+    cond = [counts[f"k{i}"] == parents[f"p{i}"] for i in range(len(parent_key))]
     matched = counts.join(parents, cond, "left")
     orphan = ~F.col("has_null") & F.col("_found").isNull()
     totals = matched.agg(
