@@ -90,6 +90,18 @@ def redact_logs_until_stable(spark: SparkSession, data_dir: str, max_passes: int
     return df.select("log_id", F.col("text").alias("message"), F.col("passes").cast("int"))
 
 
+def redact_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat turns with personal data and secrets removed from their text."""
+    turns = read_for_scrub(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return scrub_text_columns(turns, ["text"])
+
+
+def redact_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event payloads (JSON text) scrubbed at any depth, secret-named members masked."""
+    events = read_for_scrub(spark, data_dir, "events")
+    return events.select("event_id", "event_type", redact_json(F.col("props")).alias("props"))
+
+
 def _logs_with_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
     logs = read_for_scrub(spark, data_dir, "app_logs")
     return logs.select("log_id", guarded_rule("message", rule).alias("message"))

@@ -179,3 +179,23 @@ def test_webhook_table_matches_a_python_walk(spark, sf001):
             assert json.loads(g.body) == oracle_json(r.body)
         else:
             assert g.body == oracle_redact(r.body)
+
+
+def test_conversations_and_event_props_match_python_model(spark, sf001):
+    turns = {(r.conv_id, r.turn): r for r in spark.read.parquet(f"{sf001}/conversations.parquet").collect()}
+    got = rj.redact_conversations(spark, sf001).collect()
+    assert len(got) == len(turns)
+    for r in got:
+        raw = turns[(r.conv_id, r.turn)]
+        assert (r.role, r.text) == (raw.role, oracle_redact(raw.text))
+    events = {r.event_id: r.props for r in spark.read.parquet(f"{sf001}/events.parquet").collect()}
+    out = rj.redact_event_props(spark, sf001).collect()
+    assert len(out) == len(events)
+    for r in out:
+        raw = events[r.event_id]
+        if raw is None:
+            assert r.props is None
+        elif _is_json(raw):
+            assert json.loads(r.props) == oracle_json(raw)
+        else:
+            assert r.props == oracle_redact(raw)
