@@ -275,6 +275,20 @@ def sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sensitive_column_inventory(redacted_dataset_tables(spark, data_dir))
 
 
+def shared_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which text columns of the shared tables hold which kinds of sensitive values, in how many rows."""
+    documents = scrub_text_columns(read_for_scrub(spark, data_dir, "documents"), ["text", "lang", "source"])
+    pages = scrub_text_columns(read_for_scrub(spark, data_dir, "pages"), ["url", "html"])
+    return reports.sensitive_column_inventory(
+        {
+            "documents": documents,
+            "pages": pages,
+            "conversations": redact_conversations(spark, data_dir),
+            "events": redact_event_props(spark, data_dir),
+        }
+    )
+
+
 def _redacted_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "ts", "service", "member_id", "message")
     return scrub_text_columns(logs, ["message"])

@@ -256,3 +256,18 @@ def test_until_stable_matches_python_fixed_point(spark, sf001):
                 break
             text, passes = nxt, passes + 1
         assert got[r.log_id] == (text, passes if r.message else 0), r.message
+
+
+def test_shared_inventory_counts_rows_per_label(spark, sf001):
+    got = {(r.table_name, r.column_name, r.label): r.rows for r in rj.shared_sensitive_columns(spark, sf001).collect()}
+    want = Counter()
+    for r in spark.read.parquet(f"{sf001}/documents.parquet").collect():
+        for column in ("text", "lang", "source"):
+            for label in set(PLACEHOLDER.findall(oracle_redact(r[column]) or "")):
+                want[("documents", column, label)] += 1
+    for r in spark.read.parquet(f"{sf001}/pages.parquet").collect():
+        for column in ("url", "html"):
+            for label in set(PLACEHOLDER.findall(oracle_redact(r[column]) or "")):
+                want[("pages", column, label)] += 1
+    assert {k: v for k, v in got.items() if k[0] in ("documents", "pages")} == dict(want)
+    assert {k[0] for k in got} <= {"documents", "pages", "conversations", "events"}
