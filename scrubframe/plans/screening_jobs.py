@@ -35,14 +35,11 @@ def screen_and_quarantine(spark: SparkSession, data_dir: str, target: str | None
     log = read_for_scrub(spark, data_dir, "query_log")
     verdicts = screening.screen_statements(log)
     verdicts.select(*VERDICT_COLUMNS, "ts", "user_name").write.mode("overwrite").parquet(f"{base}/verdicts")
-    written = spark.read.parquet(f"{base}/verdicts")
-    refused = written.where(F.col("reason") != "ok").select("stmt_id", "reason")
-    quarantine = scrub_text_columns(
-        refused.join(log.select("stmt_id", "sql_text"), "stmt_id").select("stmt_id", "reason", "sql_text"),
-        ["sql_text"],
-    )
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    return written
+    # Screening again is three regular expressions per statement; joining the
+    # refused ids back to the log would shuffle the text of every statement.
+    refused = verdicts.where(F.col("reason") != "ok").select("stmt_id", "reason", "sql_text")
+    scrub_text_columns(refused, ["sql_text"]).write.mode("overwrite").parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/verdicts")
 
 
 def statements_by_user_and_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,20 @@ def test_query_log_matches_python_model(spark, sf001, odd):
         df = spark.read.parquet(f"{folder}/query_log.parquet")
         for row in screen_statements(df).collect():
             assert (row.reason, row.lead_keyword, row.forbidden_keywords) == python_screen(row.sql_text)
+
+
+def test_quarantine_holds_refused_statements_scrubbed(spark, sf001, scratch_dir):
+    from scrubframe.plans.screening_jobs import screen_and_quarantine
+    from text_oracle import oracle_redact
+
+    verdicts = {r.stmt_id: r for r in screen_and_quarantine(spark, sf001, scratch_dir).collect()}
+    log = {r.stmt_id: r for r in spark.read.parquet(f"{sf001}/query_log.parquet").collect()}
+    assert verdicts.keys() == log.keys()
+    for stmt_id, v in verdicts.items():
+        assert (v.reason, v.lead_keyword, v.forbidden_keywords) == python_screen(log[stmt_id].sql_text)
+        assert (v.ts, v.user_name) == (log[stmt_id].ts, log[stmt_id].user_name)
+    quarantine = {r.stmt_id: r for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()}
+    assert quarantine.keys() == {k for k, v in verdicts.items() if v.reason != "ok"}
+    for stmt_id, q in quarantine.items():
+        assert q.reason == verdicts[stmt_id].reason
+        assert q.sql_text == oracle_redact(log[stmt_id].sql_text)
