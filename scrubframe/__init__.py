@@ -9,9 +9,14 @@ Columns, so it composes with the rest of a Spark job.
 
 from scrubframe.functions.rules import LABELS, RULES, sentinel
 from scrubframe.functions.statements import normalize_sql, screen_sql
-from scrubframe.functions.text import apply_rule, redact_text
+from scrubframe.functions.text import apply_rule, redact_text, redact_value
 from scrubframe.operators.json_docs import redact_json
-from scrubframe.operators.redact import mask_secret_columns, redact_nested, redact_table
+from scrubframe.operators.redact import (
+    mask_secret_columns,
+    redact_nested,
+    redact_table,
+    scrub_text_columns,
+)
 
 __all__ = [
     "LABELS",
@@ -23,6 +28,8 @@ __all__ = [
     "redact_nested",
     "redact_table",
     "redact_text",
+    "redact_value",
     "screen_sql",
+    "scrub_text_columns",
     "sentinel",
 ]
