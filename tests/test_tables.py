@@ -199,3 +199,22 @@ def test_conversations_and_event_props_match_python_model(spark, sf001):
             assert json.loads(r.props) == oracle_json(raw)
         else:
             assert r.props == oracle_redact(raw)
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    profiles = spark.read.parquet(f"{odd}/member_profiles.parquet")
+    accounts = spark.read.parquet(f"{odd}/service_accounts.parquet")
+    for df in (profiles, accounts):
+        one = redact_table(df.coalesce(1), True)
+        many = redact_table(df.repartition(7), True)
+        assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
+
+
+def test_rows_nulls_and_names_are_kept(spark, odd):
+    for name in ("members", "service_accounts", "member_profiles", "query_log"):
+        raw = spark.read.parquet(f"{odd}/{name}.parquet")
+        out = redact_table(raw, True)
+        assert out.columns == raw.columns
+        assert out.count() == raw.count()
+        nulls = [F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in raw.columns]
+        assert out.agg(*nulls).first() == raw.agg(*nulls).first()
