@@ -275,17 +275,22 @@ class DeclaredKeys:
     foreign_keys: list[tuple[str, str, str]]
 
 
-def declared_keys(specs: DataFrame, namespace: Namespace, table: str) -> DeclaredKeys:
+def declared_keys(specs, namespace: Namespace, table: str) -> DeclaredKeys:
     """Keys declared for ``table`` in a key list (``kind, table_name, key_columns, ...``).
 
+    ``specs`` is the key list as a DataFrame, or its rows already collected.
+
     The primary key is that of the lowest-numbered primary spec. Foreign keys
     pair key and referenced columns by position, in spec order; a bare
     referenced table gets the namespace's schema.
     """
     names = [table, namespace.qualified(table)]
-    mine = specs.where(F.col("table_name").isin(names)).orderBy("spec_id")
-    # The key list is configuration: a handful of rows per table.
-    chosen = mine.select("kind", "key_columns", "ref_table", "ref_columns").collect()
+    if isinstance(specs, DataFrame):
+        mine = specs.where(F.col("table_name").isin(names)).orderBy("spec_id")
+        # The key list is configuration: a handful of rows per table.
+        chosen = mine.select("kind", "key_columns", "ref_table", "ref_columns").collect()
+    else:
+        chosen = sorted((r for r in specs if r.table_name in names), key=lambda r: r.spec_id)
     primary: list[str] = []
     foreign: list[tuple[str, str, str]] = []
     for spec in chosen:
@@ -322,12 +327,14 @@ def describe_table(
     spark: SparkSession,
     namespace: Namespace,
     table: str,
-    specs: DataFrame,
+    specs,
     sample_size: int = 3,
     redact: object = True,
 ) -> DataFrame:
     """One row: ``table_name, columns, primary_key, foreign_keys, sample_rows``.
 
+    ``specs`` is the key list, as a DataFrame or as collected rows.
+
     The preview is any ``sample_size`` rows, redacted when ``redact`` is on.
     """
     schema, relation, valid, exists = resolve_name(table, namespace)
@@ -368,9 +375,11 @@ def schema_catalog(
     redact: object = True,
 ) -> DataFrame:
     """One row per table: ``table_name`` and ``description``, its description as compact JSON."""
+    # The key list is configuration; read it once for all tables.
+    spec_rows = specs.collect()
     parts = []
     for t in namespace.tables:
-        d = describe_table(spark, namespace, t, specs, sample_size, redact)
+        d = describe_table(spark, namespace, t, spec_rows, sample_size, redact)
         parts.append(
             d.select(
                 "table_name",
