@@ -205,3 +205,12 @@ def test_verify_declared_keys(spark, sf001):
     ).fetchone()[0]
     assert rows[13].orphan_rows == orphans
     assert full_namespace(sf001).tables[:7] == dataset_namespace(sf001).tables
+
+
+def test_describe_columns_lists_every_file_column_in_order(spark, sf001):
+    rows = inspection_jobs.describe_all_columns(spark, sf001).collect()
+    con = duckdb.connect()
+    for table in {r.table_name for r in rows}:
+        mine = [r.column_name for r in sorted((r for r in rows if r.table_name == table), key=lambda r: r.ordinal)]
+        theirs = [d[0] for d in con.execute(f"DESCRIBE SELECT * FROM read_parquet('{sf001}/{table}.parquet')").fetchall()]
+        assert mine == theirs, table
