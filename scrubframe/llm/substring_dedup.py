@@ -8,7 +8,7 @@ can be shifted by one common amount, smaller than the period, onto covered ones.
 So two equal windows, wherever they start, share an anchor that both have
 hashed. An anchor that occurs once rules out all windows around it; from anchors that
 occur again, the match is extended to the full windows that hold them, and these are
-compared by 128-bit hashes.
+compared by 64-bit hashes.
 
 Each task folds the repeats that it sees itself, so a passage that a third of
 all documents share sends a few rows a task, and no group is ever gathered or paired up.
@@ -47,43 +47,46 @@ def _within(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class _Folder:
-    """Collects hashed places and folds those that repeat within the task."""
+    """Collects hashed places and folds those that repeat within the task.
 
-    def __init__(self, hashes: int):
-        self.names = [f"hash{i}" for i in range(hashes)]
+    Rows are kept short, since there are many: the mark of a text, whether its
+    hash is known to repeat, and the place share one number.
+    """
+
+    def __init__(self) -> None:
         self.parts: list[tuple] = []
         self.size = 0
 
-    def add(self, hashes: list[np.ndarray], block: pa.RecordBatch, text: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def add(self, hashes: np.ndarray, block: pa.RecordBatch, text: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Take the places of one block; ``text`` is the row of each place."""
-        ids = pa.Table.from_batches([block.select(["doc_id", "mark"])]).take(pa.array(text))
-        self.parts.append((hashes, ids, place.astype(np.int32)))
+        marks = block.column("mark").to_numpy().astype(np.int64)[text] << 32
+        self.parts.append((hashes, block.column("doc_id").take(pa.array(text)), marks | place))
         self.size += len(place)
         if self.size >= FLUSH_ROWS:
             yield from self.flush()
 
     def flush(self) -> Iterator[pa.RecordBatch]:
-        """One row of each hash stands for all in the count of copies; the others go by a hash of their own."""
+        """One row of each hash stands for all that share it; the others only go on to their document."""
         if self.size:
-            hashes = [np.concatenate(h) for h in zip(*(p[0] for p in self.parts), strict=True)]
-            ids = pa.concat_tables([p[1] for p in self.parts])
-            _, first, same, counts = np.unique(hashes[0], return_index=True, return_inverse=True, return_counts=True)
+            hashes, ids, spots = zip(*self.parts, strict=True)
+            hashes = np.concatenate(hashes)
+            _, first, same, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
             again = counts[same] > 1
-            alone = again.copy()
-            alone[first] = False
+            other = again.copy()
+            other[first] = False
             own = mix(np.arange(len(same), dtype=np.uint64) >> np.uint64(10))
-            columns = [pa.array(np.where(alone, own, h).view(np.int64)) for h in hashes]
-            place = pa.array(np.concatenate([p[2] for p in self.parts]))
-            table = pa.table([*columns, pa.array((1 + again).astype(np.int8)), *ids.columns, place], [*self.names, "copies", "doc_id", "mark", "place"])
-            yield from table.to_batches()
+            hashes = np.where(other, own, hashes).view(np.int64)
+            spots = np.concatenate(spots) | again.astype(np.int64) << 31
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.concat_arrays(ids), pa.array(spots)], ["hash", "doc_id", "spot"])
         self.parts, self.size = [], 0
 
 
-def _repeated_places(hashed: DataFrame, hashes: int, name: str) -> DataFrame:
+def _repeated_places(hashed: DataFrame, name: str) -> DataFrame:
     """``doc_id, mark`` and all places in the document whose hash occurs again anywhere."""
-    same = Window.partitionBy(*(f"hash{i}" for i in range(hashes)))
-    found = hashed.withColumn("copies", F.sum("copies").over(same)).filter("copies > 1")
-    return found.groupBy("doc_id", "mark").agg(F.collect_list("place").alias(name))
+    known = F.shiftright("spot", 31).bitwiseAND(1) == 1
+    found = hashed.withColumn("rows", F.count("*").over(Window.partitionBy("hash"))).filter(known | (F.col("rows") > 1))
+    place = F.col("spot").bitwiseAND((1 << 31) - 1).cast("int")
+    return found.groupBy("doc_id", F.shiftright("spot", 32).cast("int").alias("mark")).agg(F.collect_list(place).alias(name))
 
 
 def _joined(texts: DataFrame, places: DataFrame, name: str) -> DataFrame:
@@ -123,7 +126,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW_WORDS) -
     texts = documents.select("doc_id", F.hash("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = _Folder(1)
+        folder = _Folder()
         for batch in batches:
             for block in blocks(batch, "text"):
                 words = split_words(block.column("text"))
@@ -131,11 +134,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW_WORDS) -
                 at = np.flatnonzero(covered[place % period] & (left >= anchor) & (place + left >= length))
                 if len(at):
                     hashes = hash_windows(hash_words(words), anchor, 1)[at]
-                    yield from folder.add([hashes], block, text[at], place[at])
+                    yield from folder.add(hashes, block, text[at], place[at])
         yield from folder.flush()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = _Folder(2)
+        folder = _Folder()
         for batch in batches:
             for block in blocks(batch, "text"):
                 words = split_words(block.column("text"))
@@ -144,8 +147,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW_WORDS) -
                 last = np.minimum(np.arange(len(text)) + period, len(text))
                 at = np.flatnonzero((left >= length) & (marked[last] > marked[:len(text)]))
                 if len(at):
-                    hashed = hash_words(words)
-                    yield from folder.add([hash_windows(hashed, length, seed)[at] for seed in (2, 3)], block, text[at], place[at])
+                    hashes = hash_windows(hash_words(words), length, 2)[at]
+                    yield from folder.add(hashes, block, text[at], place[at])
         yield from folder.flush()
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +172,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW_WORDS) -
                     ["doc_id", "text", "n_words", "n_removed"],
                 )
 
-    tail = f"copies byte, doc_id {kind}, mark int, place int"
-    found = texts.mapInArrow(anchors, f"hash0 long, {tail}")
-    near = _joined(texts, _repeated_places(found, 1, "anchors"), "anchors").filter("anchors IS NOT NULL")
-    found = near.mapInArrow(windows, f"hash0 long, hash1 long, {tail}")
-    last = _joined(texts, _repeated_places(found, 2, "windows"), "windows")
+    rows = f"hash long, doc_id {kind}, spot long"
+    found = texts.mapInArrow(anchors, rows)
+    near = _joined(texts, _repeated_places(found, "anchors"), "anchors").filter("anchors IS NOT NULL")
+    found = near.mapInArrow(windows, rows)
+    last = _joined(texts, _repeated_places(found, "windows"), "windows")
     return last.mapInArrow(kept, f"doc_id {kind}, text string, n_words long, n_removed long")
 
 
