@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ class _Folder:
 
     def __init__(self) -> None:
         self.parts: list[tuple] = []
-        self.size = 0
+        self.size = self.flushed = 0
 
     def add(self, hashes: np.ndarray, block: pa.RecordBatch, text: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Take the places of one block; ``text`` is the row of each place."""
@@ -74,7 +75,9 @@ class _Folder:
             again = counts[same] > 1
             other = again.copy()
             other[first] = False
-            own = mix(np.arange(len(same), dtype=np.uint64) >> np.uint64(10))
+            task = np.uint64(TaskContext.get().partitionId() << 40 | self.flushed << 24)
+            own = mix(task + (np.arange(len(same), dtype=np.uint64) >> np.uint64(6)))
+            self.flushed += 1
             hashes = np.where(other, own, hashes).view(np.int64)
             spots = np.concatenate(spots) | again.astype(np.int64) << 31
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.concat_arrays(ids), pa.array(spots)], ["hash", "doc_id", "spot"])
@@ -133,7 +136,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW_WORDS) -
                 text, place, left = _within(words)
                 at = np.flatnonzero(covered[place % period] & (left >= anchor) & (place + left >= length))
                 if len(at):
-                    hashes = hash_windows(hash_words(words), anchor, 1)[at]
+                    # 48 bits are enough to rule windows out, and make for less to shuffle.
+                    hashes = hash_windows(hash_words(words), anchor, 1)[at] >> np.uint64(16)
                     yield from folder.add(hashes, block, text[at], place[at])
         yield from folder.flush()
 
