@@ -29,29 +29,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS = "byte_bpe_50k.tiktoken"
 MATRIX_BYTES = 256
 CACHED_PIECES = 200_000
+ROWS = 4096
 NONE = np.int64(1) << 40
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class BytePairs:
-    """Encoder and decoder for one file of ranks: a base64 token and its id on each line."""
+class PairMerger:
+    """Merges pairs of ids in the order of the id that each gives.
 
-    def __init__(self, ranks: bytes):
-        self.ids = {base64.b64decode(t): int(i) for t, i in (line.split() for line in ranks.splitlines() if line)}
-        self.tokens = {i: t for t, i in self.ids.items()}
-        self.byte = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
-        self.cache: dict[str, bytes] = {}
-        self.split = regex.compile(SPLIT)
-        self._file_pairs()
+    ``pairs`` maps ``left << 32 | right`` to the id of the two joined. It is kept as a hash table with open addressing.
+    """
 
-    def _file_pairs(self) -> None:
-        """Hash table from a pair of ids to the id of the two joined, by open addressing."""
-        pairs = {}
-        for token, i in self.ids.items():
-            for cut in range(1, len(token)):
-                a, b = self.ids.get(token[:cut]), self.ids.get(token[cut:])
-                if a is not None and b is not None:
-                    pairs[a << 32 | b] = i
+    def __init__(self, pairs: dict[int, int]):
         bits = (4 * len(pairs)).bit_length()
         self.shift = np.uint64(64 - bits)
         self.keys = np.full(1 << bits, -1, np.int64)
@@ -84,14 +73,30 @@ class BytePairs:
             todo, keys, at = todo[on], keys[on], (at[on] + 1) % len(self.keys)
         return flat.reshape(out.shape)
 
-    def _merge_rows(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Ids of pieces of similar length, by rounds of merges over one padded matrix."""
-        width = max(map(len, pieces))
-        ids = np.full((len(pieces), width + 1), -1, np.int64)
-        for row, piece in enumerate(pieces):
-            ids[row, : len(piece)] = self.byte[np.frombuffer(piece, np.uint8)]
+    def merge(self, flat: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """Merge the ids of each piece as far as they go, into little-endian 32-bit integers.
+
+        ``flat`` holds the ids of all pieces and ``sizes`` how many each has, one at least.
+        Pieces of similar length are merged together.
+        """
+        starts = np.cumsum(sizes) - sizes
+        order = np.argsort(sizes, kind="stable")
+        out = np.empty(len(sizes), object)
+        for at in range(0, len(order), ROWS):
+            some = order[at : at + ROWS]
+            inside = np.arange(sizes[some[-1]] + 1) < sizes[some, None]
+            ids = np.full(inside.shape, -1, np.int64)
+            ids[inside] = flat[(starts[some, None] + np.arange(inside.shape[1]))[inside]]
+            merged = self._merge_rows(ids)
+            ends = 4 * np.cumsum((merged >= 0).sum(axis=1))
+            joined = merged[merged >= 0].astype("<u4").tobytes()
+            out[some] = [joined[a:b] for a, b in pairwise([0, *ends.tolist()])]
+        return out.tolist()
+
+    def _merge_rows(self, ids: np.ndarray) -> np.ndarray:
+        """Rounds of merges over one matrix of ids, padded with -1; each round merges the leftmost best pair of every row."""
         ranks = self._rank(ids[:, :-1], ids[:, 1:])
-        active, done = np.arange(len(pieces)), ids.copy()
+        active, done = np.arange(len(ids)), ids.copy()
         while len(active):
             at = ranks.argmin(axis=1)
             rows = np.arange(len(active))
@@ -115,7 +120,25 @@ class BytePairs:
             ranks[rows, before] = np.where(at > 0, self._rank(ids[rows, before], ids[rows, before + 1]), ranks[rows, before])
             longest = int((ids >= 0).sum(axis=1).max())
             ids, ranks = ids[:, : longest + 1], ranks[:, : longest]
-        return [row[row >= 0] for row in done]
+        return done
+
+
+class BytePairs:
+    """Encoder and decoder for one file of ranks: a base64 token and its id on each line."""
+
+    def __init__(self, ranks: bytes):
+        self.ids = {base64.b64decode(t): int(i) for t, i in (line.split() for line in ranks.splitlines() if line)}
+        self.tokens = {i: t for t, i in self.ids.items()}
+        self.byte = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
+        self.cache: dict[str, bytes] = {}
+        self.split = regex.compile(SPLIT)
+        pairs = {}
+        for token, i in self.ids.items():
+            for cut in range(1, len(token)):
+                left, right = self.ids.get(token[:cut]), self.ids.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = i
+        self.merger = PairMerger(pairs)
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
         """The same merges for one long piece, with its pairs in a queue."""
@@ -139,7 +162,7 @@ class BytePairs:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces, by length, into the cache."""
-        rest: dict[int, list[str]] = {}
+        rest: list[str] = []
         for piece in pieces:
             raw = piece.encode()
             if (known := self.ids.get(raw)) is not None:
@@ -147,12 +170,10 @@ class BytePairs:
             elif len(raw) > MATRIX_BYTES:
                 self.cache[piece] = self._merge_long(raw).astype("<u4").tobytes()
             else:
-                rest.setdefault((len(raw) + 3) // 4, []).append(piece)
-        for group in rest.values():
-            for at in range(0, len(group), 4096):
-                some = group[at : at + 4096]
-                for piece, ids in zip(some, self._merge_rows([p.encode() for p in some]), strict=True):
-                    self.cache[piece] = ids.astype("<u4").tobytes()
+                rest.append(piece)
+        raw = [piece.encode() for piece in rest]
+        merged = self.merger.merge(self.byte[np.frombuffer(b"".join(raw), np.uint8)], np.array([*map(len, raw)], np.int64))
+        self.cache.update(zip(rest, merged, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 32 << 20
+COMPARED = 1000
 FAN_BITS = 4
 
 CONTENT, HASH, COPIES = "__content", "__hash", "__copies"
@@ -52,8 +53,7 @@ def class_of(hashes: np.ndarray, contents: pa.Array) -> np.ndarray:
         np.minimum.at(slots, at[free], rows[free])
         owner = slots[at]
         same = hashes[owner] == hashes[rows]
-        check = np.flatnonzero(same & (owner != rows))
-        if len(check):
+        for check in np.array_split(check := np.flatnonzero(same & (owner != rows)), len(check) // COMPARED + 1):
             same[check] = pc.equal(contents.take(pa.array(owner[check])), contents.take(pa.array(rows[check])))
         first[rows[same]] = owner[same]
         rows = rows[~same]
@@ -65,14 +65,13 @@ def fold(rows: pa.Table, id_column: str) -> pa.Table:
     """One row for each content, that with the smallest id, and the sum of their copies."""
     if not rows.num_rows:
         return rows
-    rows = rows.take(pc.sort_indices(rows, sort_keys=[(id_column, "ascending")], null_placement="at_end"))
     rows = rows.combine_chunks()
-    content = rows.column(CONTENT).combine_chunks()
-    content = content.chunk(0) if isinstance(content, pa.ChunkedArray) else content
-    first = class_of(rows.column(HASH).to_numpy().view(np.uint64), content)
-    kept = np.flatnonzero(first == np.arange(len(first)))
-    copies = np.bincount(first, rows.column(COPIES).to_numpy(), len(first))[kept].astype(np.int64)
-    return rows.take(pa.array(kept)).set_column(rows.schema.get_field_index(COPIES), COPIES, pa.array(copies))
+    first = class_of(rows.column(HASH).to_numpy().view(np.uint64), rows.column(CONTENT).chunk(0))
+    order = pc.sort_indices(rows.select([id_column]), sort_keys=[(id_column, "ascending")], null_placement="at_end").to_numpy()
+    _, kept = np.unique(first[order], return_index=True)
+    classes = np.flatnonzero(first == np.arange(len(first)))
+    copies = np.bincount(first, rows.column(COPIES).to_numpy(), len(first))[classes].astype(np.int64)
+    return rows.take(pa.array(order[kept])).set_column(rows.schema.get_field_index(COPIES), COPIES, pa.array(copies))
 
 
 def _read(spilled) -> Iterator[pa.RecordBatch]:

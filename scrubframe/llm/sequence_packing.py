@@ -16,43 +16,85 @@ which need no padding.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from scrubframe.llm.byte_pairs import PairMerger
 from scrubframe.llm.words import blocks
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_TOKENS = 1 << 20
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
+PLAIN_BYTES = 64
+#: ASCII and Latin-1 letters: one lower-case form each, whatever stands beside them, and none that combine.
+PLAIN_CHARACTERS = [chr(c) for c in (*range(0x21, 0x7F), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))]
+PLAIN = re.compile(rb"(?:[!-~]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+#: Stands between the ids of two words; no id has these bytes.
+LINE = b"\xff" * 4
 TRIES = 64
 
 
 class WordEncoder:
-    """A tokenizer that never joins text across white space, with the ids of known words at hand."""
+    """Encodes with a tokenizer that never joins text across white space, and keeps the ids of known words.
+
+    Most words are plain Latin text. Their pairs are merged for thousands of words at a time,
+    by the tokenizer's own vocabulary; all other words go through the tokenizer.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.cache: dict[bytes, bytes] = {}
+        self.pieces = {"\n": LINE}
+        parts = json.loads(definition)
+        self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n")
+        vocab, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
+        self.byte = np.full((2, 256), -1, np.int64)
+        for c in PLAIN_CHARACTERS:
+            for byte, letter in zip(c.encode(), ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0], strict=True):
+                self.byte[:, byte] = vocab[letter], vocab[letter + end]
+        self.merger = PairMerger({vocab[a] << 32 | vocab[b]: vocab[a + b] for a, b in parts["model"]["merges"]})
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Merge new pieces of plain words; the last byte of a piece has an id of its own."""
+        raw = [piece.encode() for piece in pieces]
+        flat, sizes = np.frombuffer(b"".join(raw), np.uint8), np.array([*map(len, raw)], np.int64)
+        last = np.zeros(len(flat), np.int64)
+        last[np.cumsum(sizes) - 1] = 1
+        self.pieces.update(zip(pieces, self.merger.merge(self.byte[last, flat], sizes), strict=True))
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Encode new words; plain ones go through as the lines of one text."""
+        plain = [w for w in new if len(w) <= PLAIN_BYTES and PLAIN.fullmatch(w)]
+        if plain:
+            flat = self.split.findall(b"\n".join(plain).decode().lower())
+            self._learn_pieces(list(set(flat) - self.pieces.keys()))
+            self.cache.update(zip(plain, b"".join(map(self.pieces.__getitem__, flat)).split(LINE), strict=True))
+        rest = list(new - self.cache.keys())
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False), strict=True):
+            self.cache[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        split = [text.split() for text in texts]
-        if len(self.cache) > CACHED_WORDS:
+        split = [text.lower().split() for text in texts]
+        if len(self.cache) + len(self.pieces) > CACHED_WORDS:
             self.cache.clear()
-        new = list(set().union(*split) - self.cache.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.cache[word] = np.array(found.ids, "<u4").tobytes()
+            self.pieces = {"\n": LINE}
+        self._learn(set().union(*split) - self.cache.keys())
         for words in split:
             yield b"".join(map(self.cache.__getitem__, words))
 
