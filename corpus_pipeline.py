@@ -34,7 +34,8 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     profiles = learn_profiles(docs)
     if profiles.isEmpty():
         return docs
-    return identify(docs, profiles, ("__lang", "__score")).filter(F.col("__score") >= LEAST_SCORE).drop("__lang", "__score")
+    added = tuple(max(docs.columns, key=len) + suffix for suffix in ("_lang", "_score"))
+    return identify(docs, profiles, added).filter(F.col(f"`{added[1]}`") >= LEAST_SCORE).drop(*added)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

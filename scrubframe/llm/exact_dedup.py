@@ -21,13 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 TABLE_BYTES = 32 << 20
 COMPARED = 1000
 FAN_BITS = 4
 
-CONTENT, HASH, COPIES = "__content", "__hash", "__copies"
+CONTENT, HASH, COPIES = "content", "hash", "copies"
 
 
 def collapsed(text: Column) -> Column:
@@ -138,20 +137,22 @@ def distinct_rows(
     of rows that share id and content, any one stays. All columns are kept.
     ``copies`` names a further column for the number of rows that had the content.
     """
-    schema = T.StructType([*rows.schema, T.StructField(CONTENT, T.BinaryType()), T.StructField(HASH, T.LongType()), T.StructField(COPIES, T.LongType())])
-    keyed = rows.withColumn(CONTENT, F.coalesce(content, F.lit("")).cast("binary"))
+    names = {c: f"c{i}" for i, c in enumerate(rows.columns)}
+    key = names[id_column]
+    keyed = rows.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()), F.coalesce(content, F.lit("")).cast("binary").alias(CONTENT))
     keyed = keyed.withColumns({HASH: F.xxhash64(CONTENT), COPIES: F.lit(1).cast("long")})
+    schema = keyed.schema
 
     def ahead(batches):
-        for table in _folded_by_task(batches, id_column, table_bytes):
+        for table in _folded_by_task(batches, key, table_bytes):
             yield from table.to_batches()
 
     def whole(batches):
-        for table in grace_fold(batches, id_column, table_bytes):
+        for table in grace_fold(batches, key, table_bytes):
             yield from table.to_batches()
 
     found = keyed.mapInArrow(ahead, schema).repartition(HASH).mapInArrow(whole, schema)
-    kept = [F.col(f"`{c}`") for c in rows.columns]
+    kept = [F.col(n).alias(c) for c, n in names.items()]
     return found.select(*kept, *([F.col(COPIES).alias(copies)] if copies else []))
 
 
