@@ -21,18 +21,6 @@ from scrubframe.functions.rules import LABELS
 from scrubframe.functions.text import email_addresses, placeholder_labels
 from scrubframe.operators.redact import scrub_text_columns
 
-# Rows drawn for a prevalence estimate: enough for the stated error at the
-# hardest share (about 0.1) with a union bound over all labels.
-PREVALENCE_SAMPLE_ROWS = 40_000
-
-
-def sample_fraction(total_rows: int, wanted_rows: int = PREVALENCE_SAMPLE_ROWS) -> float:
-    """The Bernoulli fraction that draws about ``wanted_rows`` rows (1.0 for small tables)."""
-    if total_rows <= wanted_rows:
-        return 1.0
-    return min(1.0, wanted_rows / total_rows)
-
-
 def required_sample_rows(labels: int = len(LABELS), confidence: float = 0.99) -> int:
     """Sample size meeting ``|share - exact| <= 0.005 + 0.05 * exact`` for every label.
 
@@ -57,6 +45,11 @@ def required_sample_rows(labels: int = len(LABELS), confidence: float = 0.99) ->
     return worst
 
 
+def sample_fraction(total_rows: int, wanted_rows: int | None = None) -> float:
+    """The share of rows to draw so that about ``wanted_rows`` come out; by default, enough for the stated error."""
+    return min(1.0, (wanted_rows or required_sample_rows()) / max(1, total_rows))
+
+
 def label_prevalence(
     df: DataFrame,
     text: str,
@@ -69,7 +62,7 @@ def label_prevalence(
     NULL text counts as a row without any label. Every label gets a row, with
     share 0 when the sample holds none.
     """
-    sampled = df.select(text) if fraction >= 1.0 else df.select(text).sample(False, fraction, seed)
+    sampled = df.select(text).sample(False, fraction, seed)
     found = scrub_text_columns(sampled, [text]).select(placeholder_labels(F.col(text)).alias("labels"))
     counts = found.agg(
         F.count(F.lit(1)).alias("n"),

@@ -1,13 +1,14 @@
 """Redaction of JSON text of unknown shape (webhook bodies, event payloads).
 
 Expressions cannot recurse to a depth that differs per row, so a small
-Arrow-batched helper parses each document on the executors and splits it into
+Arrow-batched helper reads each document on the executors and splits it into
 the string leaves that need the text rules and the JSON text around them.
 Members whose key holds a secret word and whose value is a non-empty string,
 a number or a boolean are masked by the helper directly. The leaves then go
 through the same JVM rule chain as every other column, are quoted back as JSON
-strings and are stitched into the text around them. Text that is not valid
-JSON gets the text rules as a whole.
+strings and are stitched into the text around them. The helper keeps open
+containers on a stack of its own, so depth has no limit, and carries escaped
+lone surrogates through the rules. Only text that is not JSON gets the text rules as a whole.
 
 Numbers are re-emitted exactly as written and duplicate keys are kept, so
 every value that needs no change survives unchanged.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from json.decoder import scanstring
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -45,78 +47,104 @@ SPLIT_TYPE = StructType(
 )
 
 
-class _Number(str):
-    """A JSON number kept as the text it was written as."""
+_BLANK = re.compile(r"[ \t\n\r]*")
+_SCALAR = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null")
+_LONE = re.compile("[\ud800-\udfff\ufdd0-\ufdef]")
+_ESCAPE = "\ufde0"
+_HEX = "".join(map(chr, range(0xFDD0, 0xFDE0)))
 
 
-class _Object(list):
-    """The members of a JSON object as (key, value) pairs, in order, repeats kept."""
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
-
-
-def _loads(text: str):
-    return json.loads(
-        text,
-        object_pairs_hook=_Object,
-        parse_int=_Number,
-        parse_float=_Number,
-        parse_constant=_reject_constant,
-    )
+def _carried(text: str) -> str:
+    """A string with lone surrogates, which no text can hold, written as noncharacters.
 
+    Each becomes an escape mark and four stand-ins for hexadecimal digits.
+    The stand-ins themselves are written the same way.
+    """
+    return _LONE.sub(lambda m: _ESCAPE + "".join(_HEX[int(d, 16)] for d in f"{ord(m[0]):04x}"), text)
 
-def _maskable(value) -> bool:
-    """A member value that masking replaces: a non-empty string, a number or a boolean."""
-    if isinstance(value, (_Number, bool)):
-        return True
-    return isinstance(value, str) and value != ""
 
+class _Scanner:
+    """Reads one JSON document from left to right, at any depth, and sets its string leaves aside.
 
-class _Splitter:
-    """Writes a parsed document back as text, setting string leaves aside."""
+    ``closers`` holds the bracket that ends each open container; ``secret``
+    tells whether the value to come belongs to a secret-named member.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, text: str):
+        self.text, self.at = text, 0
         self.parts: list[str] = []
         self.leaves: list[str] = []
-        self.buf: list[str] = []
-
-    def walk(self, value) -> None:
-        if isinstance(value, _Number):
-            self.buf.append(str(value))
-        elif isinstance(value, str):
-            if value:
-                self.parts.append("".join(self.buf))
-                self.buf = []
-                self.leaves.append(value)
+        self.buffer: list[str] = []
+        self.closers: list[str] = []
+
+    def token(self) -> str:
+        """The next character that is not blank, or an empty string."""
+        self.at = _BLANK.match(self.text, self.at).end()
+        return self.text[self.at : self.at + 1]
+
+    def take(self, expected: str) -> str:
+        """Step over one of the expected characters and write it."""
+        found = self.token()
+        if not found or found not in expected:
+            raise ValueError(f"expected one of {expected!r} at {self.at}")
+        self.at += 1
+        self.buffer.append(found)
+        return found
+
+    def string(self) -> str:
+        if self.token() != '"':
+            raise ValueError(f"expected a string at {self.at}")
+        value, self.at = scanstring(self.text, self.at + 1, True)
+        return value
+
+    def key(self) -> bool:
+        """Write a member's key and colon; tell whether its name is secret."""
+        name = self.string()
+        self.buffer.append(json.dumps(name))
+        self.take(":")
+        return _SECRET_KEY.search(name) is not None
+
+    def value(self, secret: bool) -> bool:
+        """Write one scalar, or open a container and return True."""
+        first = self.token()
+        if first and first in "{[":
+            self.at += 1
+            self.buffer.append(first)
+            self.closers.append("}" if first == "{" else "]")
+            return True
+        if first == '"':
+            text = self.string()
+            if secret and text:
+                self.buffer.append(_MASKED)
+            elif text:
+                self.parts.append("".join(self.buffer))
+                self.buffer = []
+                self.leaves.append(_carried(text))
             else:
-                self.buf.append('""')
-        elif isinstance(value, _Object):
-            self.buf.append("{")
-            for i, (key, item) in enumerate(value):
-                if i:
-                    self.buf.append(",")
-                self.buf.append(json.dumps(key))
-                self.buf.append(":")
-                if _SECRET_KEY.search(key) and _maskable(item):
-                    self.buf.append(_MASKED)
-                else:
-                    self.walk(item)
-            self.buf.append("}")
-        elif isinstance(value, list):
-            self.buf.append("[")
-            for i, item in enumerate(value):
-                if i:
-                    self.buf.append(",")
-                self.walk(item)
-            self.buf.append("]")
-        else:
-            self.buf.append(json.dumps(value))
-
-    def finish(self) -> tuple[list[str], list[str]]:
-        self.parts.append("".join(self.buf))
-        return self.parts, self.leaves
+                self.buffer.append('""')
+            return False
+        scalar = _SCALAR.match(self.text, self.at)
+        if not scalar:
+            raise ValueError(f"expected a value at {self.at}")
+        self.at = scalar.end()
+        self.buffer.append(_MASKED if secret and scalar[0] != "null" else scalar[0])
+        return False
+
+    def document(self) -> None:
+        """One value and nothing after it."""
+        opened = self.value(False)
+        while self.closers:
+            closer = self.closers[-1]
+            if opened and self.token() == closer or not opened and self.take("," + closer) == closer:
+                if opened:
+                    self.take(closer)
+                self.closers.pop()
+                opened = False
+                continue
+            opened = self.value(self.key() if closer == "}" else False)
+        if self.token():
+            raise ValueError(f"unexpected text at {self.at}")
+        self.parts.append("".join(self.buffer))
 
 
 def split_document(text: str | None) -> tuple[bool, list[str] | None, list[str] | None]:
@@ -127,23 +155,12 @@ def split_document(text: str | None) -> tuple[bool, list[str] | None, list[str]
     """
     if text is None:
         return False, None, None
+    scanner = _Scanner(text)
     try:
-        value = _loads(text)
-    except (ValueError, RecursionError):
-        return False, None, None
-    splitter = _Splitter()
-    try:
-        splitter.walk(value)
-    except RecursionError:
-        return False, None, None
-    parts, leaves = splitter.finish()
-    try:
-        for piece in leaves:
-            piece.encode("utf-8")
-    except UnicodeEncodeError:
-        # An escaped lone surrogate cannot travel as text; scrub the raw document instead.
+        scanner.document()
+    except ValueError:
         return False, None, None
-    return True, parts, leaves
+    return True, scanner.parts, scanner.leaves
 
 
 @pandas_udf(SPLIT_TYPE)
@@ -160,7 +177,9 @@ def _split_documents(texts: pd.Series) -> pd.DataFrame:
 def json_string(text: Column) -> Column:
     """``text`` written as a JSON string literal, quotes included."""
     wrapped = F.to_json(F.array(text))
-    return F.substring(wrapped, F.lit(2), F.length(wrapped) - F.lit(2))
+    quoted = F.substring(wrapped, F.lit(2), F.length(wrapped) - F.lit(2))
+    escaped = F.translate(F.replace(quoted, F.lit(_ESCAPE), F.lit("\\u")), _HEX, "0123456789abcdef")
+    return F.when(quoted.contains(_ESCAPE), escaped).otherwise(quoted)
 
 
 def redact_json(body: Column, labels: tuple[str, ...] | None = None) -> Column:

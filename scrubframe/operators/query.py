@@ -2,12 +2,12 @@
 
 The statement is screened first with the same expressions that screen query
 logs; a refused statement never reaches the SQL engine. An accepted one runs
-with its comments stripped exactly as the screen saw them, wrapped on lines of
+without its comments, but with quoted text untouched, wrapped on lines of
 its own as a subquery, where anything but a query is a syntax error. The cap
 is applied to the DataFrame, so the statement's own ``LIMIT`` or a trailing
 comment cannot lift it, and one extra row is fetched to tell whether rows were
-cut. The at most ``cap + 1`` rows are checkpointed to the shared folder, then
-redacted by column position, so repeated column names from joins survive.
+cut. The at most ``cap + 1`` rows are redacted by column position, so repeated
+column names from joins survive, before they leave the executors; no raw row is stored.
 
 This screen prevents accidents; it is not a sandbox. For stronger protection,
 expose tables only as redacted views (see :func:`register_redacted_views`).
@@ -21,16 +21,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubframe.functions.statements import BLOCK_COMMENT, LINE_COMMENT, screen_sql
+from scrubframe.functions.statements import screen_sql
 from scrubframe.operators.redact import redact_table
 from scrubframe.operators.sampling import DEFAULT_ROW_CAP
-from scrubframe.sources.storage import ensure_checkpoint_dir
 
 # Leads the screen accepts that cannot run as a subquery.
 NOT_WRAPPABLE = ("SHOW", "EXPLAIN")
 
-_BLOCK = re.compile(BLOCK_COMMENT.removeprefix("(?s)"), re.DOTALL)
-_LINE = re.compile(LINE_COMMENT)
+# Quoted text, which may hold comment marks, or a comment.
+_TOKEN = re.compile(
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(?P<comment>--[^\n]*|/\*.*?\*/)""", re.DOTALL
+)
+_BLANK_ENDS = " \t\n\r\f\v;"
 
 
 @dataclass
@@ -59,10 +61,9 @@ def screen_one(spark: SparkSession, sql: str) -> dict:
 
 
 def runnable_text(sql: str) -> str:
-    """The statement with its comments removed and trailing semicolons dropped."""
-    text = _BLOCK.sub(" ", sql)
-    text = _LINE.sub(" ", text)
-    return text.strip().rstrip(";").strip()
+    """The statement without comments, and without semicolons at either end; quoted text stays as it is."""
+    text = _TOKEN.sub(lambda m: " " if m["comment"] else m[0], sql)
+    return text.strip(_BLANK_ENDS)
 
 
 def safe_select(
@@ -79,14 +80,13 @@ def safe_select(
         return SelectResult("unsupported_lead", None, 0, False)
     cap = int(cap)
     query = spark.sql(f"SELECT * FROM (\n{runnable_text(sql)}\n) AS capped_query")
-    ensure_checkpoint_dir(spark)
-    fetched = query.limit(cap + 1).checkpoint(eager=True)
-    fetched_count = fetched.count()
-    rows = redact_table(fetched.limit(cap), redact)
-    return SelectResult("ok", rows, min(fetched_count, cap), fetched_count > cap)
+    redacted = redact_table(query.limit(cap + 1), redact)
+    found = [tuple(row) for row in redacted.collect()]
+    rows = spark.createDataFrame(found[:cap], redacted.schema)
+    return SelectResult("ok", rows, min(len(found), cap), len(found) > cap)
 
 
 def register_redacted_views(tables: dict[str, DataFrame]) -> None:
-    """Expose each table under its name only as its fully redacted form."""
+    """Expose each table, in the session that read it, only as its fully redacted form."""
     for name, df in tables.items():
         redact_table(df, True).createOrReplaceTempView(name)

@@ -22,7 +22,7 @@ from scrubframe.operators.redact import (
     redact_text_columns,
     scrub_text_columns,
 )
-from scrubframe.sources.namespace import read_for_scrub, read_table
+from scrubframe.sources.namespace import read_table
 
 MEMBER_TEXT_COLUMNS = (
     "full_name",
@@ -42,25 +42,25 @@ MEMBER_TEXT_COLUMNS = (
 
 def redact_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log messages after the full ordered rule list: ``log_id, message``."""
-    logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "message")
+    logs = read_table(spark, data_dir, "app_logs").select("log_id", "message")
     return scrub_text_columns(logs, ["message"])
 
 
 def redact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared documents with personal data and secrets removed from ``text``."""
-    docs = read_for_scrub(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
     return scrub_text_columns(docs, ["text"])
 
 
 def redact_pages_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw HTML and URLs of web pages after the rules, with entities left encoded."""
-    pages = read_for_scrub(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return scrub_text_columns(pages, ["url", "html"])
 
 
 def redact_log_labels(spark: SparkSession, data_dir: str, labels=("email", "phone")) -> DataFrame:
     """Log messages after only the rules with the chosen labels, in list order."""
-    logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "message")
+    logs = read_table(spark, data_dir, "app_logs").select("log_id", "message")
     return scrub_text_columns(logs, ["message"], tuple(labels))
 
 
@@ -70,7 +70,7 @@ def redact_logs_until_stable(spark: SparkSession, data_dir: str, max_passes: int
     After the first pass, the rules run only on rows the previous pass changed,
     so the usual text pays for one or two passes, not ``max_passes``.
     """
-    logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "message")
+    logs = read_table(spark, data_dir, "app_logs").select("log_id", "message")
     df = logs.select("log_id", F.col("message").alias("text"), F.lit(0).alias("passes"), F.lit(True).alias("live"))
     for k in range(max_passes):
         if k == 0:
@@ -92,18 +92,18 @@ def redact_logs_until_stable(spark: SparkSession, data_dir: str, max_passes: int
 
 def redact_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat turns with personal data and secrets removed from their text."""
-    turns = read_for_scrub(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
     return scrub_text_columns(turns, ["text"])
 
 
 def redact_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event payloads (JSON text) scrubbed at any depth, secret-named members masked."""
-    events = read_for_scrub(spark, data_dir, "events")
+    events = read_table(spark, data_dir, "events")
     return events.select("event_id", "event_type", redact_json(F.col("props")).alias("props"))
 
 
 def _logs_with_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    logs = read_for_scrub(spark, data_dir, "app_logs")
+    logs = read_table(spark, data_dir, "app_logs")
     return logs.select("log_id", guarded_rule("message", rule).alias("message"))
 
 
@@ -207,7 +207,7 @@ def redact_ipv6_in_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members table with every column fully redacted."""
-    return redact_table(read_for_scrub(spark, data_dir, "members"), True)
+    return redact_table(read_table(spark, data_dir, "members"), True)
 
 
 def mask_service_account_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,22 +222,22 @@ def mask_service_account_secrets_except_counts(spark: SparkSession, data_dir: st
 
 def redact_service_accounts(spark: SparkSession, data_dir: str, switch: object = "Yes") -> DataFrame:
     """Service accounts fully redacted when ``switch`` is on, unchanged when off."""
-    return redact_table(read_for_scrub(spark, data_dir, "service_accounts"), switch)
+    return redact_table(read_table(spark, data_dir, "service_accounts"), switch)
 
 
 def redact_member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested member profiles scrubbed at every depth, shape kept."""
-    return redact_nested(read_for_scrub(spark, data_dir, "member_profiles"))
+    return redact_nested(read_table(spark, data_dir, "member_profiles"))
 
 
 def redact_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement log with every text column scrubbed, ready to share."""
-    return redact_table(read_for_scrub(spark, data_dir, "query_log"), True)
+    return redact_table(read_table(spark, data_dir, "query_log"), True)
 
 
 def redact_webhook_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Webhook bodies scrubbed at any depth of their JSON; other text columns scrubbed."""
-    hooks = read_for_scrub(spark, data_dir, "webhook_payloads")
+    hooks = read_table(spark, data_dir, "webhook_payloads")
     scrubbed = hooks.select(
         "payload_id", "received_at", "source", "content_type", redact_json(F.col("body")).alias("body")
     )
@@ -247,11 +247,11 @@ def redact_webhook_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def redacted_dataset_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Each of the operator's tables (except the key list) in its share-safe form."""
     return {
-        "members": redact_table(read_for_scrub(spark, data_dir, "members"), True),
-        "service_accounts": redact_table(read_for_scrub(spark, data_dir, "service_accounts"), True),
+        "members": redact_table(read_table(spark, data_dir, "members"), True),
+        "service_accounts": redact_table(read_table(spark, data_dir, "service_accounts"), True),
         "member_profiles": redact_member_profiles(spark, data_dir),
-        "app_logs": redact_text_columns(read_for_scrub(spark, data_dir, "app_logs")),
-        "query_log": redact_table(read_for_scrub(spark, data_dir, "query_log"), True),
+        "app_logs": redact_text_columns(read_table(spark, data_dir, "app_logs")),
+        "query_log": redact_table(read_table(spark, data_dir, "query_log"), True),
         "webhook_payloads": redact_webhook_payloads(spark, data_dir),
     }
 
@@ -266,7 +266,7 @@ def members_redaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def members_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of members: NULL, changed and unchanged rows."""
-    members = read_for_scrub(spark, data_dir, "members")
+    members = read_table(spark, data_dir, "members")
     return reports.redaction_change_summary(members, MEMBER_TEXT_COLUMNS)
 
 
@@ -277,8 +277,8 @@ def sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which text columns of the shared tables hold which kinds of sensitive values, in how many rows."""
-    documents = scrub_text_columns(read_for_scrub(spark, data_dir, "documents"), ["text", "lang", "source"])
-    pages = scrub_text_columns(read_for_scrub(spark, data_dir, "pages"), ["url", "html"])
+    documents = scrub_text_columns(read_table(spark, data_dir, "documents"), ["text", "lang", "source"])
+    pages = scrub_text_columns(read_table(spark, data_dir, "pages"), ["url", "html"])
     return reports.sensitive_column_inventory(
         {
             "documents": documents,
@@ -290,7 +290,7 @@ def shared_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _redacted_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = read_for_scrub(spark, data_dir, "app_logs").select("log_id", "ts", "service", "member_id", "message")
+    logs = read_table(spark, data_dir, "app_logs").select("log_id", "ts", "service", "member_id", "message")
     return scrub_text_columns(logs, ["message"])
 
 
@@ -307,130 +307,16 @@ def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated share of log rows exposing each label, from a sample."""
     logs = read_table(spark, data_dir, "app_logs")
-    total = logs.count()
-    fraction = estimates.sample_fraction(total)
-    sampled = logs if fraction >= 1.0 else logs.select("message").sample(False, fraction, 17)
-    spread = sampled.repartition(max(1, spark.sparkContext.defaultParallelism))
-    return estimates.label_prevalence(spread, "message", 1.0, labels=LABELS)
+    return estimates.label_prevalence(logs, "message", estimates.sample_fraction(logs.count()), labels=LABELS)
 
 
 def leaked_email_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct email addresses in each service's log messages."""
-    logs = read_for_scrub(spark, data_dir, "app_logs")
+    logs = read_table(spark, data_dir, "app_logs")
     return estimates.approx_distinct_emails(logs, "service", "message")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
-#
-# DuckDB's regular expressions have no look-arounds. A boundary is matched as
-# the neighbouring character itself (or the start or end) and put back; two
-# passes catch a match whose neighbour the previous match consumed.
-
-_WORD = r"\pL\pN_"
-_SPACE = r"\t\n\x0b\x0c\r\x1c-\x1f\x85\pZ"
-
-
-def _two_passes(pattern: str, label: str, groups: str) -> str:
-    replacement = groups.replace("L", label)
-
-    def once(x: str) -> str:
-        return "regexp_replace(" + x + ", '" + pattern + "', '" + replacement + "', 'g')"
-
-    return once(once("message"))
-
-
-def _rule_sql(expression: str) -> str:
-    return f"SELECT log_id, {expression} AS message FROM app_logs"
-
-
-PRIVATE_KEY_IN_LOGS_SQL = _rule_sql(
-    "regexp_replace(message, '-----BEGIN[A-Z0-9 ]*PRIVATE KEY-----.*?-----END[A-Z0-9 ]*PRIVATE KEY-----', "
-    "'[REDACTED:private_key]', 'gs')"
-)
-JWT_IN_LOGS_SQL = _rule_sql(
-    _two_passes(f"(^|[^{_WORD}])eyJ[A-Za-z0-9_-]+\\.eyJ[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+", "jwt", "\\1[REDACTED:L]")
-)
-ANTHROPIC_KEY_IN_LOGS_SQL = _rule_sql(
-    _two_passes(f"(^|[^{_WORD}])sk-ant-[A-Za-z0-9_-]{{20,}}", "anthropic_key", "\\1[REDACTED:L]")
-)
-OPENAI_KEY_IN_LOGS_SQL = _rule_sql(
-    _two_passes(f"(^|[^{_WORD}])sk-(?:proj-)?[A-Za-z0-9]{{20,}}", "openai_key", "\\1[REDACTED:L]")
-)
-STRIPE_KEY_IN_LOGS_SQL = _rule_sql(
-    _two_passes(f"(^|[^{_WORD}])(?:sk|pk|rk)_(?:live|test)_[A-Za-z0-9]{{20,}}", "stripe_key", "\\1[REDACTED:L]")
-)
-GITHUB_TOKEN_IN_LOGS_SQL = _rule_sql(
-    _two_passes(f"(^|[^{_WORD}])gh[pousr]_[A-Za-z0-9]{{36,}}", "github_token", "\\1[REDACTED:L]")
-)
-SLACK_TOKEN_IN_LOGS_SQL = _rule_sql(
-    _two_passes(f"(^|[^{_WORD}])xox[bpars]-[A-Za-z0-9-]{{20,}}", "slack_token", "\\1[REDACTED:L]")
-)
-AWS_ACCESS_KEY_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        f"(^|[^{_WORD}])AKIA[0-9A-Z]{{16}}($|[^{_WORD}])", "aws_access_key", "\\1[REDACTED:L]\\2"
-    )
-)
-GOOGLE_OAUTH_IN_LOGS_SQL = _rule_sql(
-    _two_passes(f"(^|[^{_WORD}])ya29\\.[A-Za-z0-9._-]{{20,}}", "google_oauth", "\\1[REDACTED:L]")
-)
-SSN_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        f"(^|[^{_WORD}])\\p{{Nd}}{{3}}-\\p{{Nd}}{{2}}-\\p{{Nd}}{{4}}($|[^{_WORD}])", "ssn", "\\1[REDACTED:L]\\2"
-    )
-)
-IPV4_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        f"(^|[^{_WORD}])(?:\\p{{Nd}}{{1,3}}\\.){{3}}\\p{{Nd}}{{1,3}}($|[^{_WORD}])", "ipv4", "\\1[REDACTED:L]\\2"
-    )
-)
-PHONE_US_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        f"(^|[^A-Za-z0-9])\\(?\\p{{Nd}}{{3}}\\)?[{_SPACE}.-]\\p{{Nd}}{{3}}[{_SPACE}.-]\\p{{Nd}}{{4}}($|[^A-Za-z0-9])",
-        "phone",
-        "\\1[REDACTED:L]\\2",
-    )
-)
-PHONE_INTL_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        f"(^|[^A-Za-z0-9])\\+\\p{{Nd}}{{1,3}}[{_SPACE}.-]?\\(?\\p{{Nd}}{{2,5}}\\)?"
-        f"(?:[{_SPACE}.-]?\\p{{Nd}}{{2,5}}){{1,3}}($|[^A-Za-z0-9])",
-        "phone",
-        "\\1[REDACTED:L]\\2",
-    )
-)
-IPV6_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        "(^|[^A-Za-z0-9:])(?:[A-Fa-f0-9]{0,4}:){2,}[A-Fa-f0-9]{0,4}($|[^A-Za-z0-9:])",
-        "ipv6",
-        "\\1[REDACTED:L]\\2",
-    )
-)
-
-CREDIT_CARD_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        f"(^|[^{_WORD}])(?:\\p{{Nd}}[ -]*?){{13,19}}($|[^{_WORD}])", "credit_card", "\\1[REDACTED:L]\\2"
-    )
-)
-BEARER_TOKEN_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        f"(?i)(^|[^{_WORD}])(?:bearer|token)[{_SPACE}]+[A-Za-z0-9._~+/-]{{20,}}={{0,2}}",
-        "bearer_token",
-        "\\1[REDACTED:L]",
-    )
-)
-SECRET_IN_LOGS_SQL = _rule_sql(
-    "regexp_replace(message, '(?i)((?:^|[^" + _WORD + "])[" + _WORD + "]*"
-    "(?:password|passwd|pwd|secret|credential|token|(?:api|access|private)[_-]?key)"
-    "[" + _WORD + "]*[" + _SPACE + "]*[:=][" + _SPACE + "]*[\"'']?)"
-    "[^" + _SPACE + "\"'',;]{6,}', '\\1[REDACTED:secret]', 'g')"
-)
-GOOGLE_API_KEY_IN_LOGS_SQL = _rule_sql(
-    _two_passes(
-        f"(^|[^{_WORD}])AIza[0-9A-Za-z_-]{{34}}(?:[0-9A-Za-z_]($|[^{_WORD}])|-([{_WORD}]))",
-        "google_api_key",
-        "\\1[REDACTED:L]\\2\\3",
-    )
-)
 
 _MASKED = "'[REDACTED:secret]'"
 MASKED_SERVICE_ACCOUNTS_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scrubframe.operators.redact import scrub_text_columns
 from scrubframe.operators import screening
 from scrubframe.operators.query import SelectResult, register_redacted_views, safe_select
-from scrubframe.sources.namespace import read_for_scrub, read_table
+from scrubframe.sources.namespace import read_table
 from scrubframe.sources.storage import output_dir
 
 VERDICT_COLUMNS = ("stmt_id", "allowed", "reason", "lead_keyword", "forbidden_keywords")
@@ -16,13 +16,13 @@ VERDICT_COLUMNS = ("stmt_id", "allowed", "reason", "lead_keyword", "forbidden_ke
 
 def normalize_logged_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged statements with comments stripped and whitespace collapsed."""
-    log = read_for_scrub(spark, data_dir, "query_log")
+    log = read_table(spark, data_dir, "query_log")
     return screening.normalize_statements(log).select("stmt_id", "normalized")
 
 
 def screen_logged_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A read-only verdict for every logged statement."""
-    log = read_for_scrub(spark, data_dir, "query_log")
+    log = read_table(spark, data_dir, "query_log")
     return screening.screen_statements(log).select(*VERDICT_COLUMNS)
 
 
@@ -32,7 +32,7 @@ def screen_and_quarantine(spark: SparkSession, data_dir: str, target: str | None
     Both outputs are replaced on a rerun. Returns the written verdict table.
     """
     base = output_dir(spark, "screen_query_log", target)
-    log = read_for_scrub(spark, data_dir, "query_log")
+    log = read_table(spark, data_dir, "query_log")
     verdicts = screening.screen_statements(log)
     verdicts.select(*VERDICT_COLUMNS, "ts", "user_name").write.mode("overwrite").parquet(f"{base}/verdicts")
     # Screening again is three regular expressions per statement; joining the
@@ -44,13 +44,13 @@ def screen_and_quarantine(spark: SparkSession, data_dir: str, target: str | None
 
 def statements_by_user_and_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged statements per database user and verdict reason."""
-    log = read_for_scrub(spark, data_dir, "query_log")
+    log = read_table(spark, data_dir, "query_log")
     return screening.blocked_statement_summary(screening.screen_statements(log))
 
 
 def forbidden_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each forbidden word appears in logged statements, and for how many users."""
-    log = read_for_scrub(spark, data_dir, "query_log")
+    log = read_table(spark, data_dir, "query_log")
     return screening.forbidden_keyword_counts(screening.screen_statements(log))
 
 
@@ -64,7 +64,8 @@ REDACTED_JOIN_QUERY = (
 def run_safe_select(
     spark: SparkSession, data_dir: str, sql: str = MEMBERS_QUERY, cap: int = 100
 ) -> SelectResult:
-    """Screen and run ``sql`` over the raw tables, capped and redacted."""
+    """Screen and run ``sql`` over the raw tables, capped and redacted, in a session of its own."""
+    spark = spark.newSession()
     read_table(spark, data_dir, "members").createOrReplaceTempView("members")
     return safe_select(spark, sql, cap, redact=True)
 
@@ -80,14 +81,15 @@ def safe_select_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_safe_select_on_redacted_views(
     spark: SparkSession, data_dir: str, sql: str = REDACTED_JOIN_QUERY, cap: int = 100
 ) -> SelectResult:
-    """Screen and run ``sql`` where members and accounts exist only as redacted views."""
+    """Screen and run ``sql`` where members and accounts exist only as redacted views of a session of its own."""
+    spark = spark.newSession()
     register_redacted_views(
         {
             "members": read_table(spark, data_dir, "members"),
             "service_accounts": read_table(spark, data_dir, "service_accounts"),
         }
     )
-    return safe_select(spark, sql, cap, redact=True)
+    return safe_select(spark, sql, cap, redact=False)
 
 
 def safe_select_redacted_join(spark: SparkSession, data_dir: str) -> DataFrame:

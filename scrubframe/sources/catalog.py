@@ -26,7 +26,8 @@ from pyspark.sql.types import (
 from scrubframe.functions.names import is_switch_on
 from scrubframe.functions.text import redact_text
 from scrubframe.operators.redact import redact_table
-from scrubframe.sources.namespace import DEFAULT_SCHEMA, Namespace
+from scrubframe.sources.namespace import DEFAULT_SCHEMA, Namespace, parse_name
+from scrubframe.sources.sinks import EXACT_TIMES
 
 COLUMN_TYPE = StructType(
     [
@@ -84,11 +85,7 @@ def resolve_table_names(specs: DataFrame, namespace: Namespace, column: str = "t
 
 def resolve_name(name: str, namespace: Namespace) -> tuple[str, str, bool, bool]:
     """Driver-side twin of :func:`resolve_table_names` for one caller-given name."""
-    if "." in name:
-        schema, relation = name.split(".", 1)
-    else:
-        schema, relation = namespace.schema, name
-    valid = all(c.isalnum() or c == "_" for c in schema + relation)
+    schema, relation, valid = parse_name(name, namespace.schema)
     exists = valid and schema == namespace.schema and relation in namespace.tables
     return schema, relation, valid, exists
 
@@ -323,6 +320,20 @@ def _columns_literal(entries, redact: bool = False) -> Column:
     ).cast(ArrayType(COLUMN_TYPE))
 
 
+def _distinct_rows(df: DataFrame, n: int) -> list:
+    """Any ``n`` distinct rows, or all if there are fewer.
+
+    A few rows are fetched first, which reads as few files as needed. Only if they
+    repeat each other too often is the whole table de-duplicated.
+    """
+    first = df.take(16 * n)
+    distinct = list({repr(row): row for row in first}.values())
+    if len(distinct) >= n or len(first) < 16 * n:
+        return distinct[:n]
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false", **EXACT_TIMES})
+    return df.withColumn("_row_json", text).dropDuplicates(["_row_json"]).drop("_row_json").take(n)
+
+
 def describe_table(
     spark: SparkSession,
     namespace: Namespace,
@@ -344,13 +355,7 @@ def describe_table(
         raise ValueError(f"no such table: {schema}.{relation}")
     df = namespace.read(spark, relation)
     keys = declared_keys(specs, namespace, relation)
-    # Distinct rows from a bounded prefix: repeated deliveries may sit side by
-    # side, and de-duplicating the whole table would shuffle all of it.
-    n = int(sample_size)
-    prefix = df.limit(max(64, 32 * n))
-    keyed = prefix.withColumn("_row_json", F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
-    distinct = keyed.dropDuplicates(["_row_json"]).drop("_row_json").limit(n)
-    preview = redact_table(distinct, redact)
+    preview = redact_table(spark.createDataFrame(_distinct_rows(df, int(sample_size)), df.schema), redact)
     sample = preview.agg(F.collect_list(F.struct(*[F.col(f"`{c}`") for c in preview.columns])).alias("sample_rows"))
     fks = F.array(
         *[
@@ -391,7 +396,7 @@ def schema_catalog(
                         "foreign_keys",
                         "sample_rows",
                     ),
-                    {"ignoreNullFields": "false"},
+                    {"ignoreNullFields": "false", **EXACT_TIMES},
                 ).alias("description"),
             )
         )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DEFAULT_SCHEMA = "public"
 
@@ -114,47 +115,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    *,
-    min_partitions: int | None = None,
-) -> DataFrame:
-    """Read one table with its declared schema (inferred for unknown tables).
+def read_table(spark: SparkSession, folder: str, name: str, *, tasks: int | None = None) -> DataFrame:
+    """Read one table as it is stored.
 
-    ``min_partitions`` spreads a table stored in few row groups over more tasks
-    before CPU-heavy per-row work such as the text rules; large inputs already
-    have enough splits and are left as they are.
+    A known table whose stored columns differ from the declared ones, in name or
+    type, is an error. ``tasks`` spreads a table over that many tasks, at the
+    price of a shuffle; by default it is scanned where it lies.
     """
-    reader = spark.read
+    df = spark.read.parquet(table_path(folder, name))
     if name in DECLARED_SCHEMAS:
-        reader = reader.schema(DECLARED_SCHEMAS[name])
-    df = reader.parquet(table_path(folder, name))
-    if min_partitions is not None and _splits(df) < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+        declared = StructType.fromDDL(DECLARED_SCHEMAS[name])
+        stored, expected = ({f.name: f.dataType.simpleString() for f in s} for s in (df.schema, declared))
+        if stored != expected:
+            changed = sorted(k for k in {*stored, *expected} if stored.get(k) != expected.get(k))
+            raise ValueError(f"{name}: stored columns differ from the declared ones: {', '.join(changed)}")
+    return df.repartition(tasks) if tasks else df
 
 
-def _splits(df: DataFrame) -> int:
-    """Input splits of a scan; sessions without RDD access report enough splits."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return 1 << 30
-
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep every core of the cluster busy."""
-    try:
-        return max(1, spark.sparkContext.defaultParallelism)
-    except Exception:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def read_for_scrub(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for row-by-row scrubbing, spread over at least one task per core."""
-    return read_table(spark, folder, name, min_partitions=parallelism(spark))
+def parse_name(name: str, default_schema: str = DEFAULT_SCHEMA) -> tuple[str, str, bool]:
+    """Schema and table of ``schema.table`` or a bare name, and whether both are made of letters, digits and ``_`` only."""
+    before, dot, after = name.partition(".")
+    schema, table = (before, after) if dot else (default_schema, before)
+    return schema, table, (schema + table).replace("_", "a").isalnum() or not schema + table
 
 
 @dataclass(frozen=True)
@@ -180,13 +162,9 @@ class Namespace:
         The name is split at the first dot; each part may hold only letters,
         digits and underscores, so a name can never smuggle in other syntax.
         """
-        if "." in qualified:
-            schema, name = qualified.split(".", 1)
-        else:
-            schema, name = self.schema, qualified
-        for part in (schema, name):
-            if not all(c.isalnum() or c == "_" for c in part):
-                raise ValueError(f"invalid identifier: {part!r}")
+        schema, name, valid = parse_name(qualified, self.schema)
+        if not valid:
+            raise ValueError(f"not a table name: {qualified!r}")
         if schema != self.schema:
             raise KeyError(f"{schema}.{name} is not in schema {self.schema}")
         return self.read(spark, name, **kwargs)

@@ -21,6 +21,8 @@ the running query for continuous use.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,9 @@ from scrubframe.operators.screening import screen_statements
 from scrubframe.sources.namespace import DECLARED_SCHEMAS, table_path
 from scrubframe.sources.storage import output_dir
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -65,7 +70,8 @@ def read_table_stream(
     path = table_path(folder, name)
     files = spark.read.schema(DECLARED_SCHEMAS[name]).parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name])
+    # Without this, files older than a week that arrive after a restart would be skipped.
+    reader = spark.readStream.schema(DECLARED_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if single_file:
@@ -183,30 +189,34 @@ def run_label_totals(spark: SparkSession, data_dir: str, target: str | None = No
 # ---------------------------------------------------------------- secret leak alerts
 
 
-def secret_alert_stream(logs: DataFrame, copy_delay: str | None = None) -> DataFrame:
+def secret_alert_stream(logs: DataFrame) -> DataFrame:
     """One alert per log record whose redacted message holds a credential placeholder.
 
-    By default every alerting ``log_id`` stays in the de-duplication state, which
-    is exact whatever the arrival order. When repeated deliveries are known to
-    arrive within ``copy_delay`` (such as ``"1 hour"``) of the first, the state
-    can instead expire by arrival time with a watermark on ``ingested_at``.
+    Every alerting ``log_id`` stays in the de-duplication state, so a repeated
+    delivery raises no second alert, however late it arrives.
     """
     secret = F.array(*[F.lit(x) for x in SECRET_LABELS])
-    kept = ["log_id", "ts", "service", "host", "member_id", "message"] + (["ingested_at"] if copy_delay else [])
-    scrubbed = scrub_text_columns(logs.select(*kept), ["message"])
+    kept = ["log_id", "ts", "service", "host", "member_id"]
+    scrubbed = scrub_text_columns(logs.select(*kept, "message"), ["message"])
     labels = F.array_sort(F.array_intersect(placeholder_labels(F.col("message")), secret))
     # A one-element explode evaluates the rule chain once: a filter on a plain
     # projection would be pushed below it and run the chain a second time.
-    found = scrubbed.select(
-        *[c for c in kept if c != "message"], F.explode(F.array(labels)).alias("labels")
-    )
-    alerts = found.where(F.size("labels") > 0)
-    if copy_delay:
-        # Watermarks need a zoned timestamp; the cast keeps arrival order.
-        timed = alerts.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-        deduped = timed.withWatermark("_arrival", copy_delay).dropDuplicatesWithinWatermark(["log_id"])
-        return deduped.drop("ingested_at", "_arrival")
-    return alerts.dropDuplicates(["log_id"])
+    found = scrubbed.select(*kept, F.explode(F.array(labels)).alias("labels"))
+    return found.where(F.size("labels") > 0).dropDuplicates(["log_id"])
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB rather than in executor memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def start_secret_alerts(
@@ -218,7 +228,8 @@ def start_secret_alerts(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     logs = read_table_stream(spark, folder, "app_logs", max_files_per_trigger)
-    return _append_to_parquet(secret_alert_stream(logs), paths, available_now)
+    with _state_on_disk(spark):
+        return _append_to_parquet(secret_alert_stream(logs), paths, available_now)
 
 
 def run_secret_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

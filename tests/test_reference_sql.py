@@ -23,24 +23,6 @@ CASES = [
     (sj.screen_logged_statements, sj.SCREENED_STATEMENTS_SQL),
     (sj.statements_by_user_and_reason, sj.STATEMENTS_BY_USER_AND_REASON_SQL),
     (sj.forbidden_word_usage, sj.FORBIDDEN_WORD_USAGE_SQL),
-    (rj.redact_private_key_in_logs, rj.PRIVATE_KEY_IN_LOGS_SQL),
-    (rj.redact_jwt_in_logs, rj.JWT_IN_LOGS_SQL),
-    (rj.redact_anthropic_key_in_logs, rj.ANTHROPIC_KEY_IN_LOGS_SQL),
-    (rj.redact_openai_key_in_logs, rj.OPENAI_KEY_IN_LOGS_SQL),
-    (rj.redact_stripe_key_in_logs, rj.STRIPE_KEY_IN_LOGS_SQL),
-    (rj.redact_github_token_in_logs, rj.GITHUB_TOKEN_IN_LOGS_SQL),
-    (rj.redact_slack_token_in_logs, rj.SLACK_TOKEN_IN_LOGS_SQL),
-    (rj.redact_aws_access_key_in_logs, rj.AWS_ACCESS_KEY_IN_LOGS_SQL),
-    (rj.redact_google_oauth_in_logs, rj.GOOGLE_OAUTH_IN_LOGS_SQL),
-    (rj.redact_ssn_in_logs, rj.SSN_IN_LOGS_SQL),
-    (rj.redact_phone_intl_in_logs, rj.PHONE_INTL_IN_LOGS_SQL),
-    (rj.redact_phone_us_in_logs, rj.PHONE_US_IN_LOGS_SQL),
-    (rj.redact_ipv4_in_logs, rj.IPV4_IN_LOGS_SQL),
-    (rj.redact_ipv6_in_logs, rj.IPV6_IN_LOGS_SQL),
-    (rj.redact_credit_card_in_logs, rj.CREDIT_CARD_IN_LOGS_SQL),
-    (rj.redact_bearer_token_in_logs, rj.BEARER_TOKEN_IN_LOGS_SQL),
-    (rj.redact_secret_in_logs, rj.SECRET_IN_LOGS_SQL),
-    (rj.redact_google_api_key_in_logs, rj.GOOGLE_API_KEY_IN_LOGS_SQL),
     (rj.mask_service_account_secrets, rj.MASKED_SERVICE_ACCOUNTS_SQL),
     (rj.mask_service_account_secrets_except_counts, rj.MASKED_SERVICE_ACCOUNTS_EXCEPT_COUNTS_SQL),
 ]

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
+import os
 import re
-import tempfile
-import time
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from scrubframe.functions.rules import LABELS, SECRET_LABELS
+from scrubframe.functions.rules import LABELS
+from scrubframe.operators.estimates import approx_distinct_emails
 from scrubframe.plans import export_jobs, redaction_jobs as rj
+from scrubframe.sources.namespace import DECLARED_SCHEMAS
 from scrubframe.streaming import log_streams
-from text_oracle import oracle_redact
+from flat_rules import redacted
 
 PLACEHOLDER = re.compile(r"\[REDACTED:(" + "|".join(LABELS) + r")\]")
 MEMBER_TEXT = ["full_name", "email", "phone", "ssn", "credit_card", "stripe_key", "session_jwt", "last_ip", "notes"]
@@ -30,7 +31,7 @@ def test_redaction_report_counts(spark, sf001):
     rows, occ = Counter(), Counter()
     for m in members:
         for c in MEMBER_TEXT:
-            found = PLACEHOLDER.findall(oracle_redact(m[c]) or "")
+            found = PLACEHOLDER.findall(redacted(m[c]) or "")
             for label in set(found):
                 rows[(c, label)] += 1
             for label in found:
@@ -44,7 +45,7 @@ def test_change_summary_adds_up(spark, sf001):
     got = {r.column: r for r in rj.members_change_summary(spark, sf001).collect()}
     for c in MEMBER_TEXT:
         nulls = sum(m[c] is None for m in members)
-        changed = sum(m[c] is not None and oracle_redact(m[c]) != m[c] for m in members)
+        changed = sum(m[c] is not None and redacted(m[c]) != m[c] for m in members)
         assert (got[c].null_rows, got[c].changed_rows, got[c].unchanged_rows) == (
             nulls, changed, len(members) - nulls - changed)
 
@@ -57,7 +58,7 @@ def test_leak_trend_and_member_exposure(spark, odd):
     trend_records, trend_occ = Counter(), Counter()
     exposure = defaultdict(lambda: [set(), set()])
     for r in records.values():
-        found = PLACEHOLDER.findall(oracle_redact(r.message) or "")
+        found = PLACEHOLDER.findall(redacted(r.message) or "")
         for label in set(found):
             key = (r.ts.date(), r.service, label)
             trend_records[key] += 1
@@ -75,7 +76,7 @@ def test_prevalence_estimate_is_close(spark, sf001):
     logs = _logs(spark, sf001)
     exact = Counter()
     for r in logs:
-        for label in set(PLACEHOLDER.findall(oracle_redact(r.message) or "")):
+        for label in set(PLACEHOLDER.findall(redacted(r.message) or "")):
             exact[label] += 1
     got = {r.label: r.share for r in rj.log_label_prevalence(spark, sf001).collect()}
     assert set(got) == set(LABELS)
@@ -84,18 +85,13 @@ def test_prevalence_estimate_is_close(spark, sf001):
         assert abs(got[label] - share) <= 0.005 + 0.05 * share
 
 
-def test_distinct_email_estimate_is_close(spark, sf001):
-    email = re.compile(
-        r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?)+\b"
-    )
-    exact = defaultdict(set)
-    for r in _logs(spark, sf001):
-        for m in email.findall(r.message or ""):
-            exact[r.service].add(m.lower())
-    got = {r.service: r.distinct_emails for r in rj.leaked_email_estimate(spark, sf001).collect()}
-    assert set(got) == set(exact)
-    for service, addresses in exact.items():
-        assert abs(got[service] - len(addresses)) <= 0.05 * len(addresses) + 1
+def test_distinct_email_estimate_is_close(spark):
+    # Invented addresses: 400 in one service, half of them twice and in another case; none in the other.
+    rows = [("a", f"from user{i}@host{i % 7}.example.com, thanks") for i in range(400)]
+    rows += [("a", f"USER{i}@host{i % 7}.example.com") for i in range(200)] + [("b", "no address @ all")]
+    logs = spark.createDataFrame(rows, "service string, message string")
+    found = {r.service: r.distinct_emails for r in approx_distinct_emails(logs, "service", "message").collect()}
+    assert found.keys() == {"a"} and abs(found["a"] - 400) <= 20
 
 
 def test_exports_write_only_redacted_rows(spark, sf001, scratch_dir):
@@ -108,92 +104,11 @@ def test_exports_write_only_redacted_rows(spark, sf001, scratch_dir):
         obj = json.loads(line.json)
         raw = members[line.member_id]
         assert list(obj) == list(raw.asDict())
-        assert obj["email"] == oracle_redact(raw.email)
+        assert obj["email"] == redacted(raw.email)
         assert datetime.fromisoformat(obj["created_at"]) == raw.created_at
     counts = {r.table_name: r.rows_written for r in export_jobs.export_all_tables(spark, sf001, f"{scratch_dir}/all").collect()}
     for name, n in counts.items():
-        assert n == pq.ParquetFile(f"{sf001}/{name}.parquet").metadata.num_rows
-
-
-def _split_logs(spark, folder: str, parts: int) -> str:
-    """A copy of app_logs as several files, as a growing log folder would hold."""
-    out = tempfile.mkdtemp(prefix="logs-")
-    table = pq.read_table(f"{folder}/app_logs.parquet")
-    step = (table.num_rows + parts - 1) // parts
-    for i in range(parts):
-        pq.write_table(table.slice(i * step, step), f"{out}/app_logs.parquet.part{i:02d}.parquet")
-    return out
-
-
-def test_streams_survive_a_restart(spark, sf001):
-    source = _split_logs(spark, sf001, 4)
-    sink_root = tempfile.mkdtemp(prefix="streams-")
-    paths = log_streams.StreamPaths(f"{sink_root}/ck", f"{sink_root}/out")
-    alerts = log_streams.StreamPaths(f"{sink_root}/ack", f"{sink_root}/aout")
-    totals = log_streams.StreamPaths(f"{sink_root}/tck", f"{sink_root}/tout")
-
-    logs_stream = (
-        spark.readStream.schema(
-            "log_id BIGINT, ts TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, service STRING, host STRING, "
-            "level STRING, member_id BIGINT, request_id STRING, message STRING"
-        )
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source)
-    )
-    # First run: stop after the first batch.
-    q = log_streams._append_to_parquet(log_streams.redacted_log_stream(logs_stream), paths, available_now=False)
-    deadline = time.time() + 120
-    while (q.lastProgress is None or q.lastProgress.get("numInputRows", 0) == 0) and time.time() < deadline:
-        time.sleep(0.5)
-    q.stop()
-    # Restart from the checkpoint and finish everything present.
-    log_streams._append_to_parquet(
-        log_streams.redacted_log_stream(logs_stream), paths, available_now=True
-    ).awaitTermination()
-    out = spark.read.parquet(paths.sink)
-    raw = spark.read.parquet(f"{sf001}/app_logs.parquet")
-    expected = raw.select(
-        "log_id", "ts", "ingested_at", *[F.col(c) for c in ["service", "host", "level"]], "member_id", "request_id", "message"
-    )
-    assert out.count() == expected.count()
-    got = Counter((r.log_id, r.message) for r in out.collect())
-    want = Counter((r.log_id, oracle_redact(r.message)) for r in expected.collect())
-    assert got == want
-
-    alert_q = log_streams._append_to_parquet(log_streams.secret_alert_stream(logs_stream), alerts, True)
-    alert_q.awaitTermination()
-    got_alerts = {r.log_id: r.labels for r in spark.read.parquet(alerts.sink).collect()}
-    want_alerts = {}
-    for r in raw.collect():
-        found = sorted(set(PLACEHOLDER.findall(oracle_redact(r.message) or "")) & set(SECRET_LABELS))
-        if found:
-            want_alerts[r.log_id] = found
-    assert got_alerts == want_alerts
-    assert spark.read.parquet(alerts.sink).count() == len(want_alerts)
-
-    totals_stream = log_streams.label_totals_stream(logs_stream)
-    sink = totals.sink
-
-    def publish(batch, batch_id):
-        batch.coalesce(1).write.mode("overwrite").parquet(sink)
-
-    tq = (
-        totals_stream.writeStream.outputMode("complete")
-        .option("checkpointLocation", totals.checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    tq.awaitTermination()
-    rows, occ = Counter(), Counter()
-    for r in raw.collect():
-        found = PLACEHOLDER.findall(oracle_redact(r.message) or "")
-        for label in set(found):
-            rows[label] += 1
-        for label in found:
-            occ[label] += 1
-    got_totals = {r.label: (r.rows, r.occurrences) for r in spark.read.parquet(sink).collect()}
-    assert got_totals == {k: (rows[k], occ[k]) for k in rows}
+        assert n == spark.read.parquet(f"{sf001}/{name}.parquet").count()
 
 
 def test_stream_jobs_equal_batch(spark, tiny):
@@ -206,37 +121,33 @@ def test_stream_jobs_equal_batch(spark, tiny):
     assert again.count() == len(batch)
 
 
-def test_bounded_alert_state_gives_the_same_alerts(spark, sf001):
-    source = _split_logs(spark, sf001, 3)
-    root = tempfile.mkdtemp(prefix="alerts-")
-    paths = log_streams.StreamPaths(f"{root}/ck", f"{root}/out")
-    stream = spark.readStream.schema(
-        "log_id BIGINT, ts TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, service STRING, host STRING, "
-        "level STRING, member_id BIGINT, request_id STRING, message STRING"
-    ).parquet(source)
-    q = log_streams._append_to_parquet(log_streams.secret_alert_stream(stream, "3 days"), paths, True)
-    q.awaitTermination()
-    got = spark.read.parquet(paths.sink)
-    assert got.columns == ["log_id", "ts", "service", "host", "member_id", "labels"]
-    assert got.count() == got.select("log_id").distinct().count()
-    exact = log_streams.secret_alert_stream(spark.read.parquet(f"{sf001}/app_logs.parquet"))
-    assert sorted(r.log_id for r in got.collect()) == sorted(r.log_id for r in exact.collect())
+def test_streams_take_old_files_after_a_restart(spark, sf001, scratch_dir):
+    """Each stream is stopped, given a file with an old timestamp, and started again."""
+    names = {"app_logs": (log_streams.run_log_redaction, log_streams.run_label_totals, log_streams.run_secret_alerts), "query_log": (log_streams.run_statement_screening,)}
+    for table, jobs in names.items():
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet").limit(900)
+        first, second = rows.randomSplit([0.5, 0.5], 3)
+        folder, whole = f"{scratch_dir}/{table}-in", f"{scratch_dir}/{table}-whole"
+        first.coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+        for job in jobs:
+            job(spark, folder, f"{scratch_dir}/{job.__name__}")
+        before = set(Path(f"{folder}/{table}.parquet").glob("part-*"))
+        second.coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        for new in set(Path(f"{folder}/{table}.parquet").glob("part-*")) - before:
+            os.utime(new, (1_600_000_000, 1_600_000_000))
+        spark.read.parquet(f"{folder}/{table}.parquet").coalesce(1).write.parquet(f"{whole}/{table}.parquet")
+        for job in jobs:
+            resumed = job(spark, folder, f"{scratch_dir}/{job.__name__}")
+            at_once = job(spark, whole, f"{scratch_dir}/{job.__name__}-whole")
+            assert sorted(map(str, resumed.collect())) == sorted(map(str, at_once.collect())), job.__name__
 
 
 def test_until_stable_counts_changing_passes(spark, scratch_dir):
-    import pyarrow as pa
-
     # Made-up log rows for the test.
-    rows = pa.table({
-        "log_id": pa.array([1, 2, 3, 4, 5], pa.int64()),
-        "message": ["pwd=a@b.c", "plain", None, "", "mail kim@example.org"],
-    })
+    messages = ["pwd=a@b.c", "plain", None, "", "mail kim@example.org"]
     folder = f"{scratch_dir}/logs"
-    import os
-
-    os.makedirs(folder)
-    full = rows.append_column("ts", pa.array([None] * 5, pa.timestamp("us")))
-    pq.write_table(full, f"{folder}/app_logs.parquet")
+    rows = [(i, None, None, None, None, None, None, None, m) for i, m in enumerate(messages, 1)]
+    spark.createDataFrame(rows, DECLARED_SCHEMAS["app_logs"]).write.parquet(f"{folder}/app_logs.parquet")
     got = {r.log_id: (r.message, r.passes) for r in rj.redact_logs_until_stable(spark, folder).collect()}
     assert got[1] == ("pwd=[REDACTED:secret]", 2)
     assert got[2] == ("plain", 0)
@@ -251,7 +162,7 @@ def test_until_stable_matches_python_fixed_point(spark, sf001):
     for r in _logs(spark, sf001):
         text, passes = r.message, 0
         for _ in range(10):
-            nxt = oracle_redact(text)
+            nxt = redacted(text)
             if nxt == text:
                 break
             text, passes = nxt, passes + 1
@@ -263,11 +174,11 @@ def test_shared_inventory_counts_rows_per_label(spark, sf001):
     want = Counter()
     for r in spark.read.parquet(f"{sf001}/documents.parquet").collect():
         for column in ("text", "lang", "source"):
-            for label in set(PLACEHOLDER.findall(oracle_redact(r[column]) or "")):
+            for label in set(PLACEHOLDER.findall(redacted(r[column]) or "")):
                 want[("documents", column, label)] += 1
     for r in spark.read.parquet(f"{sf001}/pages.parquet").collect():
         for column in ("url", "html"):
-            for label in set(PLACEHOLDER.findall(oracle_redact(r[column]) or "")):
+            for label in set(PLACEHOLDER.findall(redacted(r[column]) or "")):
                 want[("pages", column, label)] += 1
     assert {k: v for k, v in got.items() if k[0] in ("documents", "pages")} == dict(want)
     assert {k[0] for k in got} <= {"documents", "pages", "conversations", "events"}

@@ -48,13 +48,15 @@ def test_json_numbers_and_repeated_keys_survive():
     assert parts == ['{"n":1.50e3,"big":123456789012345678901234567890,"n":-0.0}']
 
 
-def test_very_deep_json_falls_back_to_text_rules(spark):
-    # Made-up document nested deeper than the parser allows.
-    deep = "[" * 5000 + '"kim@example.org"' + "]" * 5000
-    assert split_document(deep)[0] is False
-    df = spark.createDataFrame([(deep,)], "body string")
-    out = df.select(redact_json(F.col("body")).alias("b")).first().b
-    assert "kim@example.org" not in out and out.startswith("[[[")
+def test_json_of_any_depth_and_with_lone_surrogates_is_masked(spark):
+    # Invented passwords, at the bottom of 5,000 levels and beside half a surrogate pair.
+    deep = '{"a":[' * 2500 + '{"password":"hunter22"}' + "]}" * 2500
+    lone = '{"password": "hunter22", "x": "a@b.example \\ud83d \ufdd1"}'
+    rows = spark.createDataFrame([(0, deep), (1, lone), (2, '{"a": [1, 2],}'), (3, "[] 1"), (4, " [ ] ")], "i int, b string")
+    out = [r.b for r in rows.select("i", redact_json(F.col("b")).alias("b")).orderBy("i").collect()]
+    assert out[0] == deep.replace("hunter22", "[REDACTED:secret]")
+    assert json.loads(out[1]) == {"password": "[REDACTED:secret]", "x": "[REDACTED:email] \ud83d \ufdd1"}
+    assert out[2:] == ['{"a": [1, 2],}', "[] 1", "[]"]
 
 
 def test_json_secret_members_are_masked_at_any_depth(spark):

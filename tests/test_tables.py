@@ -11,7 +11,7 @@ from scrubframe.functions.names import is_secret_name, is_switch_on
 from scrubframe.operators.json_docs import redact_json, split_document
 from scrubframe.operators.redact import mask_secret_columns, redact_nested, redact_table
 from scrubframe.plans import redaction_jobs as rj
-from text_oracle import oracle_json, oracle_redact
+from flat_rules import redacted, redacted_json
 
 S = "[REDACTED:secret]"
 
@@ -104,21 +104,21 @@ def test_member_profiles_match_a_python_walk(spark, sf001):
             assert g.profile is None
         else:
             p = r.profile
-            assert g.profile.display_name == oracle_redact(p.display_name)
-            assert g.profile.email == oracle_redact(p.email)
+            assert g.profile.display_name == redacted(p.display_name)
+            assert g.profile.email == redacted(p.email)
             assert g.profile.password == (p.password if not p.password else S)
-            assert g.profile.recovery_phone == oracle_redact(p.recovery_phone)
-        assert g.tokens == (None if r.tokens is None else [oracle_redact(t) for t in r.tokens])
+            assert g.profile.recovery_phone == redacted(p.recovery_phone)
+        assert g.tokens == (None if r.tokens is None else [redacted(t) for t in r.tokens])
         if r.attrs is None:
             assert g.attrs is None
         else:
-            want = {k: (S if is_secret_name(k) and v else oracle_redact(v)) for k, v in r.attrs.items()}
+            want = {k: (S if is_secret_name(k) and v else redacted(v)) for k, v in r.attrs.items()}
             assert g.attrs == want
         if r.contacts is None:
             assert g.contacts is None
         else:
             assert [tuple(c) for c in g.contacts] == [
-                tuple(oracle_redact(x) for x in c) for c in r.contacts
+                tuple(redacted(x) for x in c) for c in r.contacts
             ]
 
 
@@ -148,7 +148,7 @@ def test_json_documents_match_a_python_walk(spark):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "id int, body string")
     got = {r.id: r.out for r in df.select("id", redact_json(F.col("body")).alias("out")).collect()}
     for i, body in enumerate(bodies):
-        expected = oracle_json(body)
+        expected = redacted_json(body)
         if body is None:
             assert got[i] is None
         elif isinstance(expected, str) and not _is_json(body):
@@ -171,14 +171,14 @@ def test_webhook_table_matches_a_python_walk(spark, sf001):
     assert raw.keys() == got.keys()
     for pid, r in raw.items():
         g = got[pid]
-        assert g.source == oracle_redact(r.source)
-        assert g.content_type == oracle_redact(r.content_type)
+        assert g.source == redacted(r.source)
+        assert g.content_type == redacted(r.content_type)
         if r.body is None:
             assert g.body is None
         elif _is_json(r.body):
-            assert json.loads(g.body) == oracle_json(r.body)
+            assert json.loads(g.body) == redacted_json(r.body)
         else:
-            assert g.body == oracle_redact(r.body)
+            assert g.body == redacted(r.body)
 
 
 def test_conversations_and_event_props_match_python_model(spark, sf001):
@@ -187,7 +187,7 @@ def test_conversations_and_event_props_match_python_model(spark, sf001):
     assert len(got) == len(turns)
     for r in got:
         raw = turns[(r.conv_id, r.turn)]
-        assert (r.role, r.text) == (raw.role, oracle_redact(raw.text))
+        assert (r.role, r.text) == (raw.role, redacted(raw.text))
     events = {r.event_id: r.props for r in spark.read.parquet(f"{sf001}/events.parquet").collect()}
     out = rj.redact_event_props(spark, sf001).collect()
     assert len(out) == len(events)
@@ -196,9 +196,9 @@ def test_conversations_and_event_props_match_python_model(spark, sf001):
         if raw is None:
             assert r.props is None
         elif _is_json(raw):
-            assert json.loads(r.props) == oracle_json(raw)
+            assert json.loads(r.props) == redacted_json(raw)
         else:
-            assert r.props == oracle_redact(raw)
+            assert r.props == redacted(raw)
 
 
 def test_results_do_not_depend_on_partitioning(spark, odd):
