@@ -70,7 +70,8 @@ def fold(rows: pa.Table, id_column: str) -> pa.Table:
     _, kept = np.unique(first[order], return_index=True)
     classes = np.flatnonzero(first == np.arange(len(first)))
     copies = np.bincount(first, rows.column(COPIES).to_numpy(), len(first))[classes].astype(np.int64)
-    return rows.take(pa.array(order[kept])).set_column(rows.schema.get_field_index(COPIES), COPIES, pa.array(copies))
+    at = rows.schema.get_field_index(COPIES)
+    return rows.take(pa.array(order[kept])).set_column(at, rows.schema.field(at), pa.array(copies))
 
 
 def _read(spilled) -> Iterator[pa.RecordBatch]:

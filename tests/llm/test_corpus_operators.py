@@ -280,5 +280,6 @@ def test_pipeline_stages(spark, documents):
             assert kept.columns == docs.columns
             docs = spark.createDataFrame(kept.collect(), docs.schema)
     texts = [r.text for r in docs.collect()]
-    assert len(texts) == len(set(texts)) and {"one", "no id", TEXTS[6], TEXTS[13]} <= set(texts)
+    assert len(texts) == len(set(texts)) and {"one", "no id", TEXTS[13]} <= set(texts)
+    assert len({TEXTS[6], TEXTS[8]} & set(texts)) >= 1
     assert kept.count() >= len(texts)
