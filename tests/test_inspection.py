@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from scrubframe.operators import keys
@@ -16,7 +17,7 @@ from scrubframe.plans import export_jobs, inspection_jobs
 from scrubframe.plans.screening_jobs import run_safe_select, run_safe_select_on_redacted_views
 from scrubframe.sources import catalog
 from scrubframe.sources.namespace import Namespace, dataset_namespace, full_namespace
-from text_oracle import oracle_redact
+from flat_rules import redacted
 
 
 def test_sample_sizes_are_exact(spark):
@@ -64,9 +65,9 @@ def test_preview_is_unredacted_by_default(spark, sf001):
     assert len(rows) == 3
     for r in rows:
         assert r == members[r.member_id]
-    redacted = preview_rows(spark.read.parquet(f"{sf001}/members.parquet"), 3, redact="on").collect()
-    for r in redacted:
-        assert r.email == oracle_redact(members[r.member_id].email)
+    scrubbed = preview_rows(spark.read.parquet(f"{sf001}/members.parquet"), 3, redact="on").collect()
+    for r in scrubbed:
+        assert r.email == redacted(members[r.member_id].email)
 
 
 @pytest.mark.parametrize("n,truncated", [(99, False), (100, False), (101, True)])
@@ -102,7 +103,7 @@ def test_safe_select_redacts_and_views_hide_secrets(spark, sf001):
     assert [r.member_id for r in rows] == sorted(members)[:100]
     for r in rows:
         raw = members[r.member_id]
-        assert (r.full_name, r.email, r.notes) == tuple(oracle_redact(x) for x in (raw.full_name, raw.email, raw.notes))
+        assert (r.full_name, r.email, r.notes) == tuple(redacted(x) for x in (raw.full_name, raw.email, raw.notes))
     joined = run_safe_select_on_redacted_views(spark, sf001)
     rows = joined.rows.collect()
     assert len(rows) == joined.row_count <= 100
@@ -214,3 +215,17 @@ def test_describe_columns_lists_every_file_column_in_order(spark, sf001):
         mine = [r.column_name for r in sorted((r for r in rows if r.table_name == table), key=lambda r: r.ordinal)]
         theirs = [d[0] for d in con.execute(f"DESCRIBE SELECT * FROM read_parquet('{sf001}/{table}.parquet')").fetchall()]
         assert mine == theirs, table
+
+
+def test_capped_queries_keep_literals_and_take_stray_semicolons(spark):
+    # The address is invented.
+    def first(sql):
+        result = safe_select(spark, sql, 5)
+        return result.reason, result.rows and [tuple(r) for r in result.rows.collect()], result.truncated
+
+    assert first("SELECT '/* keep */x', '-- this' -- not this") == ("ok", [("/* keep */x", "-- this")], False)
+    assert first("; SELECT 1; ;")[:2] == first("SELECT 1; -- done")[:2] == ("ok", [(1,)])
+    assert first("SELECT id FROM range(6)") == ("ok", [(i,) for i in range(5)], True)
+    assert first("SELECT 'kim@mail.example' AS a, 1 AS a") == ("ok", [("[REDACTED:email]", 1)], False)
+    with pytest.raises(ParseException):
+        safe_select(spark, "SELECT '--'; SELECT 2", 5)
