@@ -128,6 +128,8 @@ def redact_value(text: ColumnOrName, labels: list[str] | tuple[str, ...] | None
     expressions of the stages before it. Same result as :func:`redact_text`.
     """
     stages = rule_stages(labels)
+    if not stages:
+        return _col(text)
 
     def step(acc: Column, i: Column) -> Column:
         out = None

@@ -182,6 +182,16 @@ def json_string(text: Column) -> Column:
     return F.when(quoted.contains(_ESCAPE), escaped).otherwise(quoted)
 
 
+def is_json(body: Column) -> Column:
+    """Whether a text is one JSON value and nothing else; False for NULL."""
+    return _split_documents(body)["valid"]
+
+
+def redact_variant(value: Column, labels: tuple[str, ...] | None = None) -> Column:
+    """Redact a Variant column at any depth, as :func:`redact_json` does for JSON text."""
+    return F.parse_json(redact_json(F.to_json(value), labels))
+
+
 def redact_json(body: Column, labels: tuple[str, ...] | None = None) -> Column:
     """Redact a JSON text column at any depth; invalid JSON gets the text rules whole."""
     split = _split_documents(body)

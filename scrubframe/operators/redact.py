@@ -5,8 +5,8 @@ projections: strings get the text rules, values under a secret name become the
 ``[REDACTED:secret]`` placeholder, structs are rebuilt field by field, arrays
 go through ``transform`` and maps through ``transform_values``. Top-level
 strings are scrubbed in a few guarded stages, one projection each; nested ones
-by the same stages folded into one expression. Nothing runs in Python on the
-executors and the same projections work on streams.
+by the same stages folded into one expression. The same projections work on
+streams. Only Variant values need a Python helper, which splits them as JSON text.
 
 Masking turns any atomic value into a string, so a masked column or field
 changes its type to ``string``; NULL and the empty string are kept as they are.
@@ -27,12 +27,14 @@ from pyspark.sql.types import (
     MapType,
     StringType,
     StructType,
+    VariantType,
 )
 
 from scrubframe.functions.names import is_secret_name, is_switch_on
 from scrubframe.functions.rules import sentinel
 from scrubframe.functions.text import is_secret_name as key_is_secret
 from scrubframe.functions.text import redact_value, rule_stages, stage_expression
+from scrubframe.operators.json_docs import redact_variant
 
 SECRET_SENTINEL = sentinel("secret")
 
@@ -53,6 +55,10 @@ def mask_value(value: Column, dtype: DataType) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(F.lit(SECRET_SENTINEL))
 
 
+def _holds_variant(dtype: DataType) -> bool:
+    return "variant" in dtype.simpleString().replace(":", " ").replace("<", " ").replace(",", " ").replace(">", " ").split()
+
+
 def _changes(dtype: DataType, secret: bool, policy: Policy) -> bool:
     """Whether walking a value of this type can change it."""
     if isinstance(dtype, StructType):
@@ -65,7 +71,7 @@ def _changes(dtype: DataType, secret: bool, policy: Policy) -> bool:
     if isinstance(dtype, MapType):
         key_can_be_name = isinstance(dtype.keyType, StringType) and policy.mask_names
         return key_can_be_name or _changes(dtype.valueType, False, policy)
-    if secret:
+    if secret or isinstance(dtype, VariantType):
         return True
     return isinstance(dtype, StringType) and policy.text_rules
 
@@ -88,12 +94,16 @@ def walk(value: Column, dtype: DataType, policy: Policy, secret: bool = False) -
             for f in dtype.fields
         ]
         return F.when(value.isNull(), F.lit(None)).otherwise(F.struct(*fields))
+    if isinstance(dtype, (ArrayType, MapType)) and _holds_variant(dtype):
+        raise ValueError("Variant values inside arrays or maps cannot be scrubbed; turn the whole column into a Variant first")
     if isinstance(dtype, ArrayType):
         return F.transform(value, lambda x: walk(x, dtype.elementType, policy))
     if isinstance(dtype, MapType):
         return _walk_map(value, dtype, policy)
     if secret:
         return mask_value(value, dtype)
+    if isinstance(dtype, VariantType):
+        return redact_variant(value, policy.labels if policy.text_rules else ())
     return redact_value(value, policy.labels)
 
 

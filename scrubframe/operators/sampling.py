@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubframe.operators.redact import redact_table
@@ -55,3 +55,20 @@ def sample_rows(
         order = [F.rand(seed)]
     picked = df.orderBy(*order).limit(n)
     return redact_table(picked, redact)
+
+
+def seeded_order(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
+    """All rows with ``draw_rank``, their place (from 1) in a random order that can be repeated.
+
+    Rows are ordered by the MD5 of ``seed:key``, then by key, so the first n ranks
+    are a random sample of n rows, and any engine finds the same ones. The hash
+    deals rows evenly into 65,536 groups that are ranked side by side.
+    """
+    draw = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
+    group = F.substring(draw, 1, 4)
+    sizes = df.select(group.alias("__group")).groupBy("__group").agg(F.count("*").alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__group")) - F.col("__rows")
+    starts = sizes.select("__group", before.alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__group").orderBy("__draw", key))
+    placed = df.withColumns({"__draw": draw, "__group": group}).withColumn("__place", within).join(starts, "__group")
+    return placed.select((F.col("__before") + F.col("__place")).alias("draw_rank"), *(F.col(f"`{c}`") for c in df.columns))

@@ -150,7 +150,7 @@ RESULT_SCHEMA = (
 
 
 def spec_status(spec, ns: Namespace, schemas: dict[str, list[str]]) -> str:
-    """``invalid_name``, ``unknown_table``, ``unknown_column`` or ``ok`` for one key spec."""
+    """The first that applies of ``invalid_name``, ``unknown_table``, ``unknown_column``, ``length_mismatch`` and ``ok``."""
     names = [spec.table_name] + ([spec.ref_table] if spec.kind == "foreign" else [])
     resolved = [catalog.resolve_name(n or "", ns) for n in names]
     if not all(r[2] for r in resolved):
@@ -163,8 +163,10 @@ def spec_status(spec, ns: Namespace, schemas: dict[str, list[str]]) -> str:
     if spec.kind == "foreign":
         ref_cols = schemas[resolved[1][1]]
         ref = spec.ref_columns or []
-        if len(ref) != len(spec.key_columns) or not all(c in ref_cols for c in ref):
+        if not all(c in ref_cols for c in ref):
             return "unknown_column"
+        if len(ref) != len(spec.key_columns):
+            return "length_mismatch"
     return "ok"
 
 

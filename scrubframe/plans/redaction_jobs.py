@@ -19,10 +19,9 @@ from scrubframe.operators.redact import (
     mask_secret_columns,
     redact_nested,
     redact_table,
-    redact_text_columns,
     scrub_text_columns,
 )
-from scrubframe.sources.namespace import read_table
+from scrubframe.sources.namespace import DATASET_TABLES, read_table
 
 MEMBER_TEXT_COLUMNS = (
     "full_name",
@@ -244,16 +243,16 @@ def redact_webhook_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrub_text_columns(scrubbed, ["source", "content_type"])
 
 
+def shareable_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The share-safe form of any stored table: JSON bodies of webhooks scrubbed as JSON, all else by column."""
+    if name == "webhook_payloads":
+        return redact_webhook_payloads(spark, data_dir)
+    return redact_table(read_table(spark, data_dir, name), True)
+
+
 def redacted_dataset_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Each of the operator's tables (except the key list) in its share-safe form."""
-    return {
-        "members": redact_table(read_table(spark, data_dir, "members"), True),
-        "service_accounts": redact_table(read_table(spark, data_dir, "service_accounts"), True),
-        "member_profiles": redact_member_profiles(spark, data_dir),
-        "app_logs": redact_text_columns(read_table(spark, data_dir, "app_logs")),
-        "query_log": redact_table(read_table(spark, data_dir, "query_log"), True),
-        "webhook_payloads": redact_webhook_payloads(spark, data_dir),
-    }
+    return {t: shareable_table(spark, data_dir, t) for t in DATASET_TABLES if t != "key_specs"}
 
 
 # ---------------------------------------------------------------- reports

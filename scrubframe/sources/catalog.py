@@ -222,6 +222,15 @@ def list_tables(
     ).orderBy("schema", "name")
 
 
+def stored_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all tables stored as ``<folder>/<name>.parquet``, sorted; no file is opened."""
+    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet").select("path")
+    base = folder.rstrip("/").rsplit("/", 1)[-1]
+    inside = F.substring_index("path", f"/{base}/", -1)
+    names = files.select(F.regexp_extract(inside, r"^(.*?)\.parquet(?:/.*)?$", 1).alias("name")).distinct()
+    return sorted(r.name for r in names.collect())
+
+
 # ---------------------------------------------------------------- columns
 
 
