@@ -93,7 +93,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     rows = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     counts = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    return counts.withColumn("place", place - 1).filter(F.col("place") < size).select("lang", "gram", "place")
+    # Compared as it is, the row number lets Spark keep the first rows of each task before it shuffles.
+    return counts.withColumn("place", place).filter(F.col("place") <= size).select("lang", "gram", (F.col("place") - 1).alias("place"))
 
 
 class Profiles:

@@ -33,7 +33,8 @@ SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[0-9][0-9 .()+-]*")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: Starts only where digits start and gives none back, so long numbers are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+(?=@)")
