@@ -31,11 +31,10 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     every language. If no document is labelled, all texts with a letter stay.
     """
     docs = docs.filter(F.col("text").rlike(r"\p{L}"))
-    profiles = learn_profiles(docs)
-    if profiles.isEmpty():
+    if docs.filter("lang IS NOT NULL").isEmpty():
         return docs
     added = tuple(max(docs.columns, key=len) + suffix for suffix in ("_lang", "_score"))
-    return identify(docs, profiles, added).filter(F.col(f"`{added[1]}`") >= LEAST_SCORE).drop(*added)
+    return identify(docs, learn_profiles(docs), added).filter(F.col(f"`{added[1]}`") >= LEAST_SCORE).drop(*added)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
