@@ -41,6 +41,14 @@ _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+(?=@)")
 _IBAN = re.compile(r"[\s:.#]{0,3}([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30})\b")
 _VALUE = re.compile(r"""[A-Za-z0-9_-]{0,40}["']?\s{0,3}[:=]\s{0,3}["']?([^\s"',;]{6,})""")
 
+#: Countries by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_SIZES = {country: size for size, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+
 Span = tuple[int, int, int]
 
 
@@ -58,6 +66,16 @@ def _valid_iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def _iban_length(value: str) -> int:
+    """How much of a value is an account number, or 0; the words after a number look like more of it.
+
+    The end that its country prescribes is tried first, then all ends of words from the last.
+    """
+    ends = [(end, end - value.count(" ", 0, end)) for end in (len(value), *(i for i, c in enumerate(value) if c == " "))]
+    ends.sort(key=lambda e: (e[1] != IBAN_SIZES.get(value[:2].upper()), -e[0]))
+    return next((end for end, size in ends if size >= 15 and _valid_iban(value[:end])), 0)
+
+
 @cache
 def _anchors() -> ahocorasick.Automaton:
     """Anchors and what each calls for; letters in lower and upper case, and capitalised."""
@@ -107,8 +125,8 @@ def find_spans(text: str) -> list[Span]:
             if m := _LOGIN.match(text, last + 1):
                 spans.append((m.start(), 4, m.end()))
         elif kind == "iban":
-            if (m := _IBAN.match(text, last + 1)) and _valid_iban(m[1]):
-                spans.append((m.start(1), 5, m.end(1)))
+            if (m := _IBAN.match(text, last + 1)) and (length := _iban_length(m[1])):
+                spans.append((m.start(1), 5, m.start(1) + length))
         elif last >= secret_end and (m := _VALUE.match(text, last + 1)):
             secret_end = m.end()
             spans.append((m.start(1), 6, secret_end))

@@ -245,6 +245,8 @@ def test_personal_data_spans():
         "call +1 (212) 555-0100.": "+1 (212) 555-0100",
         "see ftp://kim:pass@host/x": "kim:pass",
         "IBAN: GB82 WEST 1234 5698 7654 32.": "GB82 WEST 1234 5698 7654 32",
+        "IBAN DE89370400440532013000 for payment": "DE89370400440532013000",
+        "iban de89 3704 0044 0532 0130 00 by 1 May": "de89 3704 0044 0532 0130 00",
         'api_key = "abcdef123"': "abcdef123",
         "iban GB83WEST12345698765432, 12:30, 4111111111111112": None,
     }
