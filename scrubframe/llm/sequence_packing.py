@@ -15,7 +15,6 @@ which need no padding.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
@@ -45,7 +44,6 @@ PLAIN_CHARACTERS = [chr(c) for c in (*range(0x21, 0x7F), *range(0xC0, 0xD7), *ra
 PLAIN = re.compile(rb"(?:[!-~]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 #: Stands between the ids of two words; no id has these bytes.
 LINE = b"\xff" * 4
-TRIES = 64
 
 
 class WordEncoder:
@@ -123,36 +121,19 @@ def pack(lengths: list[int], size: int) -> Iterator[tuple[int, int, int, int, in
     total = sum(r[0] for r in rest)
     tail = [1 << b for b in reversed(range(size.bit_length())) if (total % size) >> b & 1]
     rooms = [size] * (total // size) + tail
-    room = dict(enumerate(rooms, sequence))
-    used = dict.fromkeys(room, 0)
-    open_now = [(0.0, s) for s in room]
-    heapq.heapify(open_now)
+    room, spent = np.array(rooms, np.int64), np.zeros(len(rooms))
     for length, document, start in sorted(rest, key=lambda r: (-r[0], r[1])):
         while length:
             # The lowest cost with room for the whole piece; else the most room there is, and a cut.
-            passed, chosen = [], None
-            while open_now and chosen is None:
-                entry = heapq.heappop(open_now)
-                if room[entry[1]] >= length:
-                    chosen = entry
-                else:
-                    passed.append(entry)
-                    if len(passed) >= TRIES:
-                        break
-            if chosen is None:
-                chosen = max(passed, key=lambda e: (room[e[1]], -e[1]))
-                passed.remove(chosen)
-            for entry in passed:
-                heapq.heappush(open_now, entry)
-            spent, s = chosen
-            piece = min(length, room[s])
-            yield document, start, piece, s, used[s]
+            s = int(np.where(room >= length, spent, np.inf).argmin())
+            if room[s] < length:
+                s = int(room.argmax())
+            piece = min(length, int(room[s]))
+            yield document, start, piece, sequence + s, rooms[s] - int(room[s])
             room[s] -= piece
-            used[s] += piece
+            spent[s] += cost(piece, size)
             start += piece
             length -= piece
-            if room[s]:
-                heapq.heappush(open_now, (spent + cost(piece, size), s))
 
 
 def pack_sequences(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:

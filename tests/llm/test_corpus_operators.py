@@ -178,6 +178,21 @@ def test_packing_places_every_token_once(documents, nothing):
     assert not sequence_packing.pack_sequences(nothing, path).count()
 
 
+def test_packing_cuts_only_what_fits_nowhere():
+    lengths = [1500] * 200 + [480] * 1000
+    room, cuts = {}, 0
+    pieces = list(sequence_packing.pack(lengths, 2048))
+    for _, _, n, s, offset in pieces:
+        room[s] = max(room.get(s, 0), offset + n)
+    for document, start, n, s, _ in pieces:
+        if start == 0 and n < lengths[document]:
+            cuts += 1
+            assert max(room.values()) < lengths[document]
+        room[s] -= n
+    # 180 sequences take four short documents each, 200 take one beside a long one, and the shorter ones at the end take three.
+    assert cuts == 1000 - 180 * 4 - 200 - 3
+
+
 def test_plain_words_are_encoded_as_by_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], sequence_packing.TOKENIZER)
     with open(path, encoding="utf-8") as file:
