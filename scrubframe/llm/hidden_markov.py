@@ -1,27 +1,30 @@
 """Scoring text with a hidden Markov language model.
 
-Every word belongs to a class: frequent words have one each, all others share
-classes by their last two bytes. Latent states emit classes and follow each
-other; a word's share within its class comes from the corpus counts. The model
-is trained by Baum-Welch: each task runs forward and backward over its documents
-and returns expected counts, Spark adds them up, and the new model is
-made from the sums. The score of a text is its exact log likelihood by the scaled forward
-recursion.
+Latent states emit words and follow each other. The model is trained by
+Baum-Welch: forward and backward recursions over the documents give expected
+counts, and the new model is made from their sums. The score of a text is its
+exact log likelihood by the scaled forward recursion.
+
+Every word has its own counts by state. Those of the most frequent words (at most
+16,384) are sent to all workers. The others are too many for that: they stay a
+distributed table, divided by hash into buckets. Documents are handled in chunks
+of about two million words; each chunk sends its counts to the buckets and gets
+back the sums for its own words. A rare word's share among those with the same
+last two bytes is counted with one more occurrence, spread over the states as
+all of those are; this also gives a share to words never seen.
 
 Training takes long texts in runs of 128 words; scoring takes every text whole.
-The counts of all words stay a distributed table. Only the frequent words (at
-most 16,384) and the class totals are sent to the workers. A rare word can't be
-a hot key of the join with the counts, since each makes up less than one
-16,384th of all words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,10 @@ TRAIN_WORDS = 128
 PRIOR = 50
 ROWS = 512
 FLUSH = 1 << 20
+CHUNK_WORDS = 1 << 21
+#: At least so many buckets of rare words, and one for each so many words of the corpus.
+BUCKETS = 1 << 10
+BUCKET_WORDS = 1 << 23
 
 
 class Vocabulary(NamedTuple):
@@ -57,11 +64,23 @@ class Vocabulary(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Probabilities of the first state, of the next state, and of each class (rows) by state."""
+    """Probabilities of the first state, of the next state, and of each class (rows) by state.
+
+    ``lean`` has the share of each state in the occurrences of each class of rare words.
+    """
 
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray
+    lean: np.ndarray | None = None
+
+
+class Chunk(NamedTuple):
+    """Texts by class, with a number of its own for each rare word, and those words (sorted by hash) with their class."""
+
+    texts: list[np.ndarray]
+    hashes: np.ndarray
+    endings: np.ndarray
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -112,7 +131,7 @@ def learn_vocabulary(counts: DataFrame, documents: int, frequent: int = FREQUENT
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``row, doc_id, held_out, classes, rare`` for each document.
+    """``chunk, doc_id, held_out, classes, rare`` for each document.
 
     ``classes`` holds a 16-bit class for each word and the end, ``rare`` the 64-bit hash of each rare word.
     """
@@ -120,9 +139,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
+        chunk, held = TaskContext.get().partitionId() << 33, 0
         for batch in batches:
             for block in blocks(batch, "text"):
                 words = split_words(block.column("text"), lower=True)
+                if held >= CHUNK_WORDS:
+                    chunk, held = chunk + 1, 0
+                held += len(words.starts)
                 hashes = hash_words(words).view(np.int64)
                 at = np.searchsorted(known.hashes, hashes)
                 rare = np.ones(len(at), bool) if not len(known.hashes) else known.hashes[np.minimum(at, len(known.hashes) - 1)] != hashes
@@ -133,16 +156,16 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 rare_hashes = hashes[rare]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(block.column(c) for c in ("row", "doc_id", "held_out")),
+                        pa.array(np.full(block.num_rows, chunk)),
+                        *(block.column(c) for c in ("doc_id", "held_out")),
                         pa.array([classes[a:b].tobytes() + end for a, b in edges], pa.binary()),
                         pa.array([rare_hashes[rare_at[a] : rare_at[b]].tobytes() for a, b in edges], pa.binary()),
                     ],
-                    ["row", "doc_id", "held_out", "classes", "rare"],
+                    ["chunk", "doc_id", "held_out", "classes", "rare"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    return rows.mapInArrow(run, f"row long, doc_id {kind}, held_out boolean, classes binary, rare binary")
+    return documents.select("doc_id", "held_out", "text").mapInArrow(run, f"chunk long, doc_id {kind}, held_out boolean, classes binary, rare binary")
 
 
 def first_model(vocabulary: Vocabulary, states: int) -> Model:
@@ -210,43 +233,114 @@ def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _train_once(encoded: DataFrame, model: Model) -> Model:
-    """One round of Baum-Welch over all documents."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
-    states, classes = len(model.start), len(model.emit)
+def read_chunk(rows: pa.Table, classes: int) -> Chunk:
+    """The texts of a chunk; its rare words are numbered from ``classes`` on."""
+    sizes = np.array([len(c) // 2 for c in rows["classes"].to_pylist()])
+    flat = np.frombuffer(b"".join(rows["classes"].to_pylist()), "<u2").astype(np.int64)
+    hashes, first, at = np.unique(np.frombuffer(b"".join(rows["rare"].to_pylist()), np.int64), return_index=True, return_inverse=True)
+    rare = np.flatnonzero((flat >= classes - 1 - ENDINGS) & (flat < classes - 1))
+    endings = flat[rare[first]]
+    flat[rare] = classes + at
+    return Chunk(np.split(flat, np.cumsum(sizes)[:-1]), hashes, endings)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((1 + states + classes, states))
-        held: list[np.ndarray] = []
-
-        def add() -> None:
-            held.sort(key=len)
-            for at in range(0, len(held), ROWS):
-                starts, moves, emits = expected_counts(shared.value, held[at : at + ROWS])
-                sums[0] += starts
-                sums[1 : 1 + states] += moves
-                sums[1 + states :] += emits
-            held.clear()
 
-        for batch in batches:
-            for text in batch.column("classes"):
-                text = np.frombuffer(text.as_buffer(), "<u2")
-                held += [text[at : at + TRAIN_WORDS] for at in range(0, len(text), TRAIN_WORDS)]
-                if len(held) >= 8 * ROWS:
-                    add()
-        add()
-        used = np.flatnonzero(sums.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(sums[used, s]) for s in range(states))], ["at", *(f"s{s}" for s in range(states))])
-
-    columns = [f"s{s}" for s in range(states)]
-    parts = encoded.select("classes").mapInArrow(run, "at long, " + ", ".join(f"{c} double" for c in columns))
-    sums = np.zeros((1 + states + classes, states))
-    for row in parts.groupBy("at").agg(*(F.sum(c) for c in columns)).collect():
-        sums[row[0]] = row[1:]
+def _count_type(states: int) -> np.dtype:
+    """How counts of rare words travel: the sum over all states, and each state's share rounded to 11 bits."""
+    return np.dtype([("n", "<f4"), ("share", "<f2", (states,))])
+
+
+def _to_send(counts: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(counts), _count_type(counts.shape[1]))
+    out["n"] = counts.sum(axis=1)
+    out["share"] = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-30)
+    return out
+
+
+def _received(sent: list[bytes], states: int) -> np.ndarray:
+    rows = np.frombuffer(b"".join(sent), _count_type(states))
+    share = rows["share"].reshape(-1, states).astype(np.float64)
+    return rows["n"][:, None] * share / np.maximum(share.sum(axis=1, keepdims=True), 1e-30)
+
+
+def _sums(found: pa.Table | None, states: int) -> np.ndarray | None:
+    """The counts of a chunk's rare words, in the order of their hashes."""
+    return None if found is None else _received(found.sort_by("bucket")["sums"].to_pylist(), states)
+
+
+def with_rare_words(model: Model, chunk: Chunk, counts: np.ndarray | None) -> Model:
+    """The model with a row for each rare word of a chunk, up to the size of its class; without counts, all of a class are alike."""
+    own = model.emit[chunk.endings]
+    if counts is not None:
+        own = own * (counts / model.lean[chunk.endings - (len(model.emit) - 1 - ENDINGS)] + 1)
+    return model._replace(emit=np.concatenate((model.emit, own)))
+
+
+def _by_chunk(encoded: DataFrame, found: DataFrame | None, run: Callable[[pa.Table, pa.Table | None], pa.Table], schema: str) -> DataFrame:
+    """``run`` on the texts of each chunk and the counts of its rare words, if there are any yet."""
+    if found is None:
+        return encoded.groupBy("chunk").applyInArrow(lambda rows: run(rows, None), schema)
+    return encoded.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(lambda rows, counts: run(rows, counts), schema)
+
+
+def _train_once(encoded: DataFrame, model: Model, found: DataFrame | None, buckets: int) -> tuple[Model, DataFrame]:
+    """One round of Baum-Welch over all documents: the new model, and the counts of rare words for each chunk."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    states, classes = len(model.start), len(model.emit)
+    edges = np.linspace(0, 1 + states + classes, buckets + 1).astype(np.int64)
+
+    def count(rows: pa.Table, counts: pa.Table | None) -> pa.Table:
+        chunk = read_chunk(rows, classes)
+        own = with_rare_words(shared.value, chunk, _sums(counts, states))
+        sums = np.zeros((1 + states + len(own.emit), states))
+        texts = [t for t, out in zip(chunk.texts, rows["held_out"].to_pylist(), strict=True) if not out]
+        held = sorted((t[at : at + TRAIN_WORDS] for t in texts for at in range(0, len(t), TRAIN_WORDS)), key=len)
+        for at in range(0, len(held), ROWS):
+            starts, moves, emits = expected_counts(own, held[at : at + ROWS])
+            sums[0] += starts
+            sums[1 : 1 + states] += moves
+            sums[1 + states :] += emits
+        shares, words = sums[: 1 + states + classes], sums[1 + states + classes :]
+        for s in range(states):
+            shares[1 + states :, s] += np.bincount(chunk.endings, words[:, s], classes)
+        # Buckets are ranges of the hash, so sorted words are in the order of their buckets.
+        ends = np.searchsorted(((chunk.hashes >> 32) + (1 << 31)) * buckets >> 32, np.arange(buckets + 1))
+        shares, words = shares.astype("<f4"), _to_send(words)
+        return pa.table(
+            {
+                "bucket": np.arange(buckets),
+                "chunk": pa.repeat(rows["chunk"][0], buckets),
+                "hashes": pa.array([chunk.hashes[a:b].tobytes() for a, b in pairwise(ends)], pa.binary()),
+                "shares": pa.array([shares[a:b].tobytes() for a, b in pairwise(edges)], pa.binary()),
+                "sums": pa.array([words[a:b].tobytes() for a, b in pairwise(ends)], pa.binary()),
+            }
+        )
+
+    def add(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("chunk")
+        hashes = rows["hashes"].to_pylist()
+        _, at = np.unique(np.frombuffer(b"".join(hashes), np.int64), return_inverse=True)
+        words = _received(rows["sums"].to_pylist(), states)
+        total = _to_send(np.stack([np.bincount(at, words[:, s]) for s in range(states)], axis=1))[at]
+        ends = np.cumsum([0, *(len(h) // 8 for h in hashes)])
+        shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), "<f4").reshape(len(rows), -1).sum(axis=0, dtype="<f8")
+        return pa.table(
+            {
+                "bucket": pa.repeat(rows["bucket"][0], len(rows) + 1),
+                "chunk": pa.array([*rows["chunk"].to_pylist(), None], pa.int64()),
+                "sums": pa.array([*(total[a:b].tobytes() for a, b in pairwise(ends)), shares.tobytes()], pa.binary()),
+            }
+        )
+
+    parts = _by_chunk(encoded, found, count, "bucket long, chunk long, hashes binary, shares binary, sums binary")
+    added = parts.groupBy("bucket").applyInArrow(add, "bucket long, chunk long, sums binary").checkpoint()
+    shares = sorted(added.filter("chunk IS NULL").select("bucket", "sums").collect())
+    sums = np.frombuffer(b"".join(bytes(r["sums"]) for r in shares), "<f8").reshape(-1, states)
     start, move, emit = sums[0] + 1e-3, sums[1 : 1 + states] + 1e-3, sums[1 + states :]
+    lean = np.maximum(emit[-1 - ENDINGS : -1], 1e-9)
     share = emit.sum(axis=1, keepdims=True) + 1
     emit = emit + PRIOR * share / share.sum()
-    return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    model = Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0), lean / lean.sum(axis=1, keepdims=True))
+    return model, added.filter("chunk IS NOT NULL")
 
 
 def score_documents(documents: DataFrame, states: int = STATES, rounds: int = ROUNDS, frequent: int = FREQUENT_WORDS) -> DataFrame:
@@ -257,64 +351,58 @@ def score_documents(documents: DataFrame, states: int = STATES, rounds: int = RO
     (tokens seen in training), ``train_tokens, base_score`` (log10 by single
     words) and ``score`` (log10 by the model). Without training documents every word is unseen.
     """
+    if rounds < 1:
+        raise ValueError("the model needs at least one round of training")
     ensure_checkpoint_dir(documents.sparkSession)
     learned = documents.filter("NOT held_out")
     counts = count_words(learned).checkpoint()
     vocabulary = learn_vocabulary(counts, learned.count(), frequent)
     encoded = encode(documents, vocabulary).checkpoint()
-    model = first_model(vocabulary, states)
+    model, found = first_model(vocabulary, states), None
+    buckets = max(BUCKETS, vocabulary.tokens // BUCKET_WORDS)
     for _ in range(rounds if vocabulary.tokens else 0):
-        model = _train_once(encoded.filter("NOT held_out"), model)
-    return _scores(encoded, counts, vocabulary, model)
+        model, found = _train_once(encoded.drop("doc_id"), model, found, buckets)
+        # Spark deletes the files of a finished round once the driver has collected its garbage.
+        documents.sparkSession.sparkContext._jvm.System.gc()
+    return _scores(encoded, vocabulary, model, found)
 
 
-def _scores(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
-    """Scores of frequent words and classes by task, and of rare words by a join with their counts."""
+def _scores(encoded: DataFrame, vocabulary: Vocabulary, model: Model, found: DataFrame | None) -> DataFrame:
+    """Scores by the model and by single words, for each chunk."""
     shared = encoded.sparkSession.sparkContext.broadcast((vocabulary, model))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(rows: pa.Table, sums: pa.Table | None) -> pa.Table:
         known, model = shared.value
+        chunk = read_chunk(rows, known.classes)
+        counts = _sums(sums, len(model.start))
+        own = with_rare_words(model, chunk, counts)
+        rare = np.rint(counts.sum(axis=1)) if counts is not None else np.zeros(len(chunk.hashes))
         none = np.zeros(ENDINGS)
-        base = np.concatenate((np.log10(known.counts + 1), none, [np.log10(known.texts + 1)]))
+        base = np.concatenate((np.log10(known.counts + 1), none, [np.log10(known.texts + 1)], np.log10(rare + 1)))
         within = np.concatenate((np.zeros(len(known.counts)), -np.log10(known.rare_size), [0]))
-        seen = np.concatenate((np.ones(len(known.counts), np.int64), none.astype(np.int64), [int(known.texts > 0)]))
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                some = batch.slice(at, ROWS)
-                classes = [np.frombuffer(t.as_buffer(), "<u2") for t in some.column("classes")]
-                first = np.concatenate(([0], np.cumsum([len(c) for c in classes])[:-1]))
-                flat = np.concatenate(classes)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(some.column(c) for c in ("row", "doc_id", "held_out")),
-                        pa.array([len(c) for c in classes], pa.int64()),
-                        pa.array(np.add.reduceat(seen[flat], first)),
-                        pa.array(np.add.reduceat(base[flat], first)),
-                        pa.array(log_likelihoods(model, classes) + np.add.reduceat(within[flat], first)),
-                    ],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"],
-                )
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [np.frombuffer(r.as_buffer(), np.int64) for r in batch.column("rare")]
-            for at in range(0, len(hashes), ROWS):
-                some = hashes[at : at + ROWS]
-                rows = batch.column("row").slice(at, ROWS).to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(rows, [len(h) for h in some])), pa.array(np.concatenate(some))], ["row", "hash"])
+        within = np.concatenate((within, within[chunk.endings]))
+        seen = np.concatenate((np.ones(len(known.counts), np.int64), none.astype(np.int64), [int(known.texts > 0)], (rare > 0).astype(np.int64)))
+        sizes = np.array([len(t) for t in chunk.texts])
+        first, flat = np.cumsum(sizes) - sizes, np.concatenate(chunk.texts)
+        scores = np.concatenate([log_likelihoods(own, chunk.texts[at : at + ROWS]) for at in range(0, len(rows), ROWS)])
+        return pa.table(
+            {
+                **{c: rows[c] for c in ("doc_id", "held_out")},
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat(seen[flat], first),
+                "base": np.add.reduceat(base[flat], first),
+                "score": scores + np.add.reduceat(within[flat], first),
+            }
+        )
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    scored = encoded.drop("rare").mapInArrow(run, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double")
-    found = encoded.select("row", "rare").mapInArrow(rare, "row long, hash long").join(counts, "hash")
-    found = found.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base"))
-    rare_base = F.coalesce("rare_base", F.lit(0.0))
+    scored = _by_chunk(encoded, found, run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double")
     each = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
-    return scored.join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known",
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rare_base - F.col("n_tokens") * each).alias("base_score"),
-        (F.col("score") + rare_base).alias("score"),
+        (F.col("base") - F.col("n_tokens") * each).alias("base_score"),
+        "score",
     )
 
 

@@ -227,6 +227,15 @@ def test_markov_scores(spark, documents, nothing):
     assert not hidden_markov.score_documents(nothing.withColumn("held_out", F.lit(False)), 2, 1).count()
 
 
+def test_rare_words_have_states_of_their_own(spark):
+    # Invented texts on two subjects; "onexx" and "twoxx" are equally rare, end alike, and each belongs to one subject.
+    texts = [f"{' '.join(random.Random(i).choices(words, k=12))} {rare} {words[0]}" for i in range(60) for words, rare in ((["a", "b", "c"], "onexx"), (["d", "e", "f"], "twoxx"))]
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(-1, "a b c onexx a b", True), (-2, "a b c twoxx a b", True)]
+    found = hidden_markov.score_documents(spark.createDataFrame(rows, "doc_id int, text string, held_out boolean"), states=2, frequent=6)
+    score = {r.doc_id: r.score for r in found.filter("held_out").collect()}
+    assert score[-1] > score[-2] + 0.5
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(3)
     share = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)
