@@ -52,14 +52,14 @@ def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``capture_id, listed, entries`` for every row of ``capture_id, url, fetched_at``.
 
     ``entries`` holds ``list_name: entry`` of all entries active at the fetch
-    time, sorted. A capture without URL or fetch time is not listed. Rows that
-    repeat a capture_id share one result.
+    time, sorted. A capture without URL or fetch time is not listed. What is
+    active follows from URL and fetch time alone, so ids may be NULL or repeat.
 
     The join is by entry, so a host that holds a third of all captures meets only its own
     few intervals, and adaptive execution splits its captures over several tasks.
     """
-    keyed = captures.select("capture_id", "fetched_at", F.explode_outer(_keys(F.col("url"))).alias("entry"))
+    keyed = captures.select("url", "fetched_at", F.explode_outer(_keys(F.col("url"))).alias("entry"))
     spans = list_intervals(changes)
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-    hits = keyed.join(spans, "entry").filter(active).groupBy("capture_id").agg(F.sort_array(F.collect_set(F.concat_ws(": ", "list_name", "entry"))).alias("entries"))
-    return captures.select("capture_id").distinct().join(hits, "capture_id", "left").select("capture_id", F.col("entries").isNotNull().alias("listed"), F.coalesce("entries", F.array().cast("array<string>")).alias("entries"))
+    hits = keyed.join(spans, "entry").filter(active).groupBy("url", "fetched_at").agg(F.sort_array(F.collect_set(F.concat_ws(": ", "list_name", "entry"))).alias("entries"))
+    return captures.join(hits, ["url", "fetched_at"], "left").select("capture_id", F.col("entries").isNotNull().alias("listed"), F.coalesce("entries", F.array().cast("array<string>")).alias("entries"))

@@ -294,6 +294,9 @@ def test_captures_meet_the_lists_of_their_day(spark):
     kind = lambda df, c: df.withColumn(c, F.col(c).cast("timestamp"))
     found = url_lists.listed_captures(kind(rows, "fetched_at"), kind(changes, "changed_at"))
     assert [r.listed for r in found.orderBy("capture_id").collect()] == [bool(want) for *_, want in captures]
+    again = spark.createDataFrame([(None, "http://bad.example", day(5)), (1, "http://bad.example", day(5)), (1, "http://bad.example", day(20)), (1, "http://bad.example", day(2))], rows.schema)
+    found = url_lists.listed_captures(kind(again, "fetched_at"), kind(changes, "changed_at"))
+    assert Counter((r.capture_id, r.listed) for r in found.collect()) == {(None, True): 1, (1, True): 2, (1, False): 1}
 
 
 def test_pipeline_stages(spark, documents):
