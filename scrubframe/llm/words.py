@@ -63,12 +63,12 @@ def _lengths(texts: pa.Array) -> np.ndarray:
     return np.diff(_buffers(texts)[1])
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; ``lower`` turns A-Z into a-z."""
+def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = _IS_SPACE) -> Words:
+    """The words of each text; ``lower`` turns A-Z into a-z. ``separators`` tells for each byte if it stands between words."""
     data, offsets = _buffers(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_IS_SPACE[data]
+    inside = ~separators[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
