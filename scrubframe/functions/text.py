@@ -108,9 +108,8 @@ def stage_expression(c: Column, literals: tuple[str, ...], rules: list) -> Colum
         if rule.needs:
             out = F.regexp_replace(out, rule.pattern, rule.replacement)
     if literals:
-        present = c.contains(literals[0])
-        for literal in literals[1:]:
-            present = present | c.contains(literal)
+        # A function over an array, so that Spark compiles the rules as many small methods; in one large one the JVM would interpret them.
+        present = F.exists(F.lit(list(literals)), lambda literal: c.contains(literal))
         out = F.when(present, out).otherwise(c)
     for rule in rules:
         if not rule.needs:

@@ -10,11 +10,16 @@ verified with aggregations:
   key to one row, then anti-joins those distinct values with the distinct
   parent keys. Adaptive execution picks a broadcast or sort-merge join from
   the measured sizes, so no side is broadcast on a guess.
+
+``check_keys`` verifies any number of keys together. Each table is scanned once: a row yields one
+entry for each key it takes part in, as a child or as a parent, and one aggregation
+counts the entries of all keys, so no join is needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,3 +126,58 @@ def summarize_foreign(counts: DataFrame, parent: DataFrame, parent_key: Sequence
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
     return totals.withColumn("is_valid", F.col("orphan_rows") == 0)
+
+
+@dataclass(frozen=True)
+class KeyCheck:
+    """A key to verify: a primary key of ``table``, or with ``parent`` a foreign key into that table."""
+
+    number: int
+    table: str
+    columns: tuple[str, ...]
+    parent: str | None = None
+    parent_columns: tuple[str, ...] = ()
+
+
+def _common_types(check: KeyCheck, tables: dict[str, DataFrame]) -> list[str]:
+    """The type in which each part of a key is compared."""
+    if check.parent is None:
+        return [tables[check.table].schema[c].dataType.simpleString() for c in check.columns]
+    child, parent = tables[check.table].schema, tables[check.parent].schema
+    spark = tables[check.table].sparkSession
+    pairs = [(child[a].dataType.simpleString(), parent[b].dataType.simpleString()) for a, b in zip(check.columns, check.parent_columns, strict=True)]
+    return [a if a == b else spark.range(0).select(F.coalesce(F.lit(None).cast(a), F.lit(None).cast(b)).alias("c")).schema["c"].dataType.simpleString() for a, b in pairs]
+
+
+def check_keys(tables: dict[str, DataFrame], checks: Sequence[KeyCheck]) -> DataFrame:
+    """``number, rows, null_key_rows, duplicate_keys, orphan_rows`` for every key of ``checks``.
+
+    ``duplicate_keys`` counts distinct keys without NULL that several rows hold. ``orphan_rows`` counts rows without
+    NULL whose key the parent lacks; for a primary key it means nothing. A key
+    of a table without rows has no row here. A hot key is reduced within each task before the shuffle.
+    """
+    entries: dict[str, list[Column]] = {}
+    for check in checks:
+        types = _common_types(check, tables)
+
+        def entry(columns: Sequence[str], child: bool, number: int = check.number, types: list[str] = types) -> Column:
+            parts = [F.col(f"`{c}`").cast(t).cast("string") for c, t in zip(columns, types, strict=True)]
+            return F.struct(F.lit(number).alias("number"), F.array(*parts).alias("key"), F.lit(child).alias("child"))
+
+        entries.setdefault(check.table, []).append(entry(check.columns, True))
+        if check.parent is not None:
+            entries.setdefault(check.parent, []).append(entry(check.parent_columns, False))
+    found = None
+    for name, own in entries.items():
+        rows = tables[name].select(F.explode(F.array(*own)).alias("e")).select("e.*")
+        found = rows if found is None else found.union(rows)
+    if found is None:
+        raise ValueError("no keys to check")
+    keys = found.groupBy("number", "key").agg(F.count(F.when(F.col("child"), 1)).alias("n"), F.bool_or(~F.col("child")).alias("held"))
+    null = F.exists("key", lambda part: part.isNull())
+    return keys.groupBy("number").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(null, F.col("n")).otherwise(0)).alias("null_key_rows"),
+        F.count(F.when(~null & (F.col("n") > 1), 1)).alias("duplicate_keys"),
+        F.sum(F.when(~null & ~F.col("held"), F.col("n")).otherwise(0)).alias("orphan_rows"),
+    )

@@ -6,7 +6,8 @@ projections: strings get the text rules, values under a secret name become the
 go through ``transform`` and maps through ``transform_values``. Top-level
 strings are scrubbed in a few guarded stages, one projection each; nested ones
 by the same stages folded into one expression. The same projections work on
-streams. Only Variant values need a Python helper, which splits them as JSON text.
+streams. Only Variant values need a Python helper, which splits them as JSON text;
+an array or map that holds some becomes one Variant for that, and is cast back.
 
 Masking turns any atomic value into a string, so a masked column or field
 changes its type to ``string``; NULL and the empty string are kept as they are.
@@ -26,6 +27,7 @@ from pyspark.sql.types import (
     DataType,
     MapType,
     StringType,
+    StructField,
     StructType,
     VariantType,
 )
@@ -59,6 +61,26 @@ def _holds_variant(dtype: DataType) -> bool:
     return "variant" in dtype.simpleString().replace(":", " ").replace("<", " ").replace(",", " ").replace(">", " ").split()
 
 
+def _masked_type(dtype: DataType, secret: bool, policy: Policy) -> DataType:
+    """The type of a value after redaction: whatever can be masked is a string."""
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, _masked_type(f.dataType, policy.mask_names and is_secret_name(f.name), policy)) for f in dtype.fields])
+    if isinstance(dtype, ArrayType):
+        return ArrayType(_masked_type(dtype.elementType, False, policy))
+    if isinstance(dtype, MapType):
+        atomic = not isinstance(dtype.valueType, (StructType, ArrayType, MapType, VariantType))
+        return MapType(dtype.keyType, StringType() if atomic and policy.mask_names else _masked_type(dtype.valueType, False, policy))
+    return StringType() if secret and not isinstance(dtype, VariantType) else dtype
+
+
+def _walk_as_variant(value: Column, dtype: DataType, policy: Policy) -> Column:
+    """An array or map that holds Variants: scrubbed as one Variant, then given its type again."""
+    if "binary" in dtype.simpleString() or "map<" in dtype.simpleString().replace("map<string,", ""):
+        raise ValueError("a column that holds Variants beside binary values or maps without text keys cannot be scrubbed")
+    scrubbed = redact_variant(F.to_variant_object(value), policy.labels if policy.text_rules else ())
+    return scrubbed.cast(_masked_type(dtype, False, policy))
+
+
 def _changes(dtype: DataType, secret: bool, policy: Policy) -> bool:
     """Whether walking a value of this type can change it."""
     if isinstance(dtype, StructType):
@@ -95,7 +117,7 @@ def walk(value: Column, dtype: DataType, policy: Policy, secret: bool = False) -
         ]
         return F.when(value.isNull(), F.lit(None)).otherwise(F.struct(*fields))
     if isinstance(dtype, (ArrayType, MapType)) and _holds_variant(dtype):
-        raise ValueError("Variant values inside arrays or maps cannot be scrubbed; turn the whole column into a Variant first")
+        return _walk_as_variant(value, dtype, policy)
     if isinstance(dtype, ArrayType):
         return F.transform(value, lambda x: walk(x, dtype.elementType, policy))
     if isinstance(dtype, MapType):
@@ -133,20 +155,24 @@ def redact_columns(
     df: DataFrame,
     policy: Policy,
     exclude: Iterable[str] = (),
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """Walk every top-level column by position, keeping names and order.
 
     Columns named in ``exclude`` are never masked by name (they still get text
-    rules when the policy applies them). Going by position keeps results with
+    rules when the policy applies them); those in ``keep`` stay as they are. Going by position keeps results with
     repeated column names, such as a join of two tables, intact.
     """
-    excluded = set(exclude)
+    excluded, kept = set(exclude), set(keep)
     names = df.columns
     positional = [f"_c{i}" for i in range(len(names))]
     renamed = df.toDF(*positional)
     out = []
     staged = []
     for pos, (name, f) in enumerate(zip(names, renamed.schema.fields, strict=True)):
+        if name in kept:
+            out.append(F.col(positional[pos]))
+            continue
         secret = policy.mask_names and name not in excluded and is_secret_name(name)
         if isinstance(f.dataType, StringType) and not secret and policy.text_rules:
             staged.append(positional[pos])
@@ -162,6 +188,7 @@ def redact_table(
     switch: object = True,
     *,
     exclude: Iterable[str] = (),
+    keep: Iterable[str] = (),
     labels: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Full redaction of every column when ``switch`` is on; the identity when off.
@@ -171,7 +198,7 @@ def redact_table(
     """
     if not is_switch_on(switch):
         return df
-    return redact_columns(df, Policy(mask_names=True, text_rules=True, labels=labels), exclude)
+    return redact_columns(df, Policy(mask_names=True, text_rules=True, labels=labels), exclude, keep)
 
 
 def mask_secret_columns(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:

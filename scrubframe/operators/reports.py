@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
 from scrubframe.functions.rules import LABELS
 from scrubframe.functions.text import placeholder_labels
@@ -23,13 +23,13 @@ def _as_text(c: Column, dtype) -> Column:
     """Text in which placeholders anywhere inside a value can be found."""
     if isinstance(dtype, StringType):
         return c
-    if isinstance(dtype, (StructType, ArrayType, MapType)):
+    if isinstance(dtype, (StructType, ArrayType, MapType, VariantType)):
         return F.to_json(c)
     return c.cast("string")
 
 
 def _can_hold_text(dtype) -> bool:
-    return isinstance(dtype, (StringType, StructType, ArrayType, MapType))
+    return isinstance(dtype, (StringType, StructType, ArrayType, MapType, VariantType))
 
 
 def column_label_hits(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -152,6 +152,18 @@ def label_mask(labels: Column) -> Column:
     )
 
 
+def labels_found(df: DataFrame) -> Column:
+    """An aggregate over redacted rows: the bit set of all labels in any of their columns.
+
+    It can be observed while the rows are written.
+    """
+    texts = [_as_text(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields if _can_hold_text(f.dataType)]
+    if not texts:
+        return F.coalesce(F.bit_or(F.lit(0).cast("bigint")), F.lit(0).cast("bigint"))
+    found = F.array_distinct(F.flatten(F.array(*[F.coalesce(placeholder_labels(t), F.array().cast("array<string>")) for t in texts])))
+    return F.coalesce(F.bit_or(label_mask(found)), F.lit(0).cast("bigint"))
+
+
 def labels_of_mask(mask: Column) -> Column:
     """The sorted labels whose bits are set in ``mask``."""
     ordered = sorted(LABELS)

@@ -5,11 +5,19 @@
 task keeps only its own ``n`` best rows and one final task merges at most
 ``n`` x tasks rows, so memory stays bounded by the cap whatever the table
 size. Redaction is applied after the cut, to ``n`` rows only.
+
+``sample_stored_rows`` draws the same kind of sample from a table stored in
+Parquet files without reading it all. Rows are drawn by position, from the row counts in
+the file footers, and only the files that hold drawn rows are opened.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +65,45 @@ def sample_rows(
     return redact_table(picked, redact)
 
 
+def draw_positions(files: list[tuple[str, int, float]], n: int, draw: random.Random) -> dict[str, list[int]]:
+    """Positions in each file of a uniform sample of ``n`` rows, from ``file, rows, first``.
+
+    Every row has an exponential random number, and the ``n`` smallest are drawn. ``first`` is the smallest
+    number in a file; the next ones follow from how many rows are left (Renyi's representation of order statistics).
+    """
+    numbers = []
+    for name, rows, at in files:
+        for place in range(min(n, rows)):
+            if place:
+                at -= math.log(1.0 - draw.random()) / (rows - place)
+            numbers.append((at, name))
+    counts: dict[str, int] = {}
+    for _, name in sorted(numbers)[:n]:
+        counts[name] = counts.get(name, 0) + 1
+    return {name: sorted(draw.sample(range(rows), counts[name])) for name, rows, _ in files if name in counts}
+
+
+def sample_stored_rows(
+    df: DataFrame, limit: int | None = None, *, cap: int = DEFAULT_ROW_CAP, redact: object = False, seed: int | None = None
+) -> DataFrame:
+    """A uniform sample of exactly min(limit, cap, rows) rows of a table read from files.
+
+    At most as many files are read as rows are drawn: the n files with the smallest first numbers hold the n rows with
+    the smallest numbers. Only those files' names reach the driver.
+    """
+    n = clamp_size(limit, cap)
+    source = F.col("_metadata.file_path")
+    sizes = df.groupBy(source.alias("file")).agg(F.count("*").alias("rows"))
+    first = -F.log(1.0 - F.rand(seed)) / F.col("rows")
+    files = [tuple(r) for r in sizes.withColumn("first", first).orderBy("first").limit(n).collect()]
+    drawn = draw_positions(files, n, random.Random(seed))
+    if not drawn:
+        return redact_table(df.limit(0), redact)
+    place = F.col("_metadata.row_index")
+    rows = reduce(or_, ((source == name) & place.isin(places) for name, places in drawn.items()))
+    return redact_table(df.where(source.isin(list(drawn)) & rows), redact)
+
+
 def seeded_order(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
     """All rows with ``draw_rank``, their place (from 1) in a random order that can be repeated.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.operators import keys
-from scrubframe.operators.sampling import preview_rows, sample_rows
+from scrubframe.operators.sampling import preview_rows, sample_stored_rows
 from scrubframe.sources import catalog
 from scrubframe.sources.namespace import (
     Namespace,
@@ -121,12 +121,12 @@ def preview_members(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
 
 def sample_members(spark: SparkSession, data_dir: str, limit: int | None = 250, cap: int = 100) -> DataFrame:
     """A uniform random sample of members of min(limit, cap, rows) rows."""
-    return sample_rows(read_table(spark, data_dir, "members"), limit, cap=cap)
+    return sample_stored_rows(read_table(spark, data_dir, "members"), limit, cap=cap)
 
 
 def sample_members_redacted(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """A uniform random sample of members (ten by default), fully redacted."""
-    return sample_rows(read_table(spark, data_dir, "members"), limit, redact=True)
+    return sample_stored_rows(read_table(spark, data_dir, "members"), limit, redact=True)
 
 
 def describe_app_logs(spark: SparkSession, data_dir: str, table: str = "app_logs") -> DataFrame:
@@ -143,10 +143,7 @@ def verify_key_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_declared_keys(spark, specs, ns)
 
 
-RESULT_SCHEMA = (
-    "spec_id int, kind string, status string, rows bigint, null_key_rows bigint, "
-    "duplicate_keys bigint, orphan_rows bigint, is_valid boolean"
-)
+KEY_RESULTS = {"rows": "bigint", "null_key_rows": "bigint", "duplicate_keys": "bigint", "orphan_rows": "bigint", "is_valid": "boolean"}
 
 
 def spec_status(spec, ns: Namespace, schemas: dict[str, list[str]]) -> str:
@@ -173,53 +170,37 @@ def spec_status(spec, ns: Namespace, schemas: dict[str, list[str]]) -> str:
 def verify_declared_keys(spark: SparkSession, specs: DataFrame, ns: Namespace) -> DataFrame:
     """One verdict per key spec: name checks first, then counts for valid specs.
 
-    The spec list is configuration (a few rows), read on the driver to plan one
-    aggregation per spec; all checks then run together as one union.
+    The spec list is configuration (a few rows), read on the driver. All valid
+    specs are counted together, with one scan for each table they name.
     """
     rows = specs.orderBy("spec_id").collect()
     schemas = {t: ns.read(spark, t).columns for t in ns.tables}
-    parts: list[DataFrame] = []
-    failed = []
-    for spec in rows:
-        status = spec_status(spec, ns, schemas)
-        if status != "ok":
-            failed.append((spec.spec_id, spec.kind, status, None, None, None, None, None))
-            continue
-        table = catalog.resolve_name(spec.table_name, ns)[1]
-        child = ns.read(spark, table)
-        if spec.kind == "primary":
-            s = keys.primary_key_summary(child, list(spec.key_columns))
-            parts.append(
-                s.select(
-                    F.lit(spec.spec_id).cast("int").alias("spec_id"),
-                    F.lit(spec.kind).alias("kind"),
-                    F.lit("ok").alias("status"),
-                    "rows",
-                    "null_key_rows",
-                    "duplicate_keys",
-                    F.lit(None).cast("bigint").alias("orphan_rows"),
-                    "is_valid",
-                )
-            )
-        else:
-            parent = ns.read(spark, catalog.resolve_name(spec.ref_table, ns)[1])
-            s = keys.foreign_key_summary(child, list(spec.key_columns), parent, list(spec.ref_columns))
-            parts.append(
-                s.select(
-                    F.lit(spec.spec_id).cast("int").alias("spec_id"),
-                    F.lit(spec.kind).alias("kind"),
-                    F.lit("ok").alias("status"),
-                    F.col("child_rows").alias("rows"),
-                    "null_key_rows",
-                    F.lit(None).cast("bigint").alias("duplicate_keys"),
-                    "orphan_rows",
-                    "is_valid",
-                )
-            )
-    out = spark.createDataFrame(failed, RESULT_SCHEMA)
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    verdicts = [(spec.spec_id, spec.kind, spec_status(spec, ns, schemas)) for spec in rows]
+    checks = []
+    for spec, (_, _, status) in zip(rows, verdicts, strict=True):
+        if status == "ok":
+            parent = catalog.resolve_name(spec.ref_table, ns)[1] if spec.kind == "foreign" else None
+            own = catalog.resolve_name(spec.table_name, ns)[1]
+            checks.append(keys.KeyCheck(spec.spec_id, own, tuple(spec.key_columns), parent, tuple(spec.ref_columns or ()) if parent else ()))
+    out = spark.createDataFrame(verdicts, "spec_id int, kind string, status string")
+    if not checks:
+        return out.selectExpr("*", *(f"CAST(NULL AS {t}) AS {c}" for c, t in KEY_RESULTS.items()))
+    tables = {t: ns.read(spark, t) for check in checks for t in (check.table, check.parent) if t}
+    counts = keys.check_keys(tables, checks).withColumnRenamed("number", "spec_id")
+    primary, ok = F.col("kind") == "primary", F.col("status") == "ok"
+
+    def count(name: str, when: Column = ok) -> Column:
+        return F.when(ok & when, F.coalesce(name, F.lit(0))).cast("bigint")
+
+    found = out.join(counts, "spec_id", "left").select(
+        "spec_id", "kind", "status",
+        count("rows").alias("rows"),
+        count("null_key_rows").alias("null_key_rows"),
+        count("duplicate_keys", primary).alias("duplicate_keys"),
+        count("orphan_rows", ~primary).alias("orphan_rows"),
+    )
+    valid = F.when(primary, (F.col("null_key_rows") == 0) & (F.col("duplicate_keys") == 0)).otherwise(F.col("orphan_rows") == 0)
+    return found.withColumn("is_valid", F.when(ok, valid))
 
 
 def schema_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:

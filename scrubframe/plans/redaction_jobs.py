@@ -236,18 +236,21 @@ def redact_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_webhook_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Webhook bodies scrubbed at any depth of their JSON; other text columns scrubbed."""
-    hooks = read_table(spark, data_dir, "webhook_payloads")
-    scrubbed = hooks.select(
-        "payload_id", "received_at", "source", "content_type", redact_json(F.col("body")).alias("body")
-    )
-    return scrub_text_columns(scrubbed, ["source", "content_type"])
+    return _shareable(read_table(spark, data_dir, "webhook_payloads"), "webhook_payloads")
+
+
+def _shareable(rows: DataFrame, name: str) -> DataFrame:
+    if name != "webhook_payloads":
+        return redact_table(rows)
+    return redact_table(rows.withColumn("body", redact_json(F.col("body"))), keep=["body"])
 
 
-def shareable_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The share-safe form of any stored table: JSON bodies of webhooks scrubbed as JSON, all else by column."""
-    if name == "webhook_payloads":
-        return redact_webhook_payloads(spark, data_dir)
-    return redact_table(read_table(spark, data_dir, name), True)
+def shareable_table(spark: SparkSession, data_dir: str, name: str, *, any_columns: bool = False) -> DataFrame:
+    """The share-safe form of any stored table: JSON bodies of webhooks scrubbed as JSON, all else by column.
+
+    With ``any_columns`` it may have other columns than those declared; they are redacted too.
+    """
+    return _shareable(read_table(spark, data_dir, name, any_columns=any_columns), name)
 
 
 def redacted_dataset_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -7,16 +7,18 @@ under the session's shared checkpoint location, and replace what an earlier run
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.functions.html_text import decode_references
+from scrubframe.functions.rules import LABELS
 from scrubframe.functions.text import placeholder_labels
 from scrubframe.operators.credentials import credential_register
 from scrubframe.operators.json_docs import is_json, redact_json
 from scrubframe.operators.redact import redact_table, scrub_text_columns
-from scrubframe.operators.reports import column_label_hits, label_mask, labels_of_mask
+from scrubframe.operators.reports import label_mask, labels_found, labels_of_mask
 from scrubframe.operators.sampling import seeded_order
 from scrubframe.plans.redaction_jobs import redact_members, shareable_table
 from scrubframe.sources.catalog import stored_tables
@@ -25,6 +27,7 @@ from scrubframe.sources.sinks import EXACT_TIMES, write_json_lines, write_parque
 from scrubframe.sources.storage import output_dir
 
 SAFE_SCHEMA = "safe"
+TABLES_AT_ONCE = 4
 
 
 def members_in_seeded_order(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -107,31 +110,60 @@ def write_member_context(spark: SparkSession, data_dir: str, target: str | None
 def publish_safe_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish every table found in the data folder, redacted, in catalog schema ``safe``.
 
-    Each table's comment lists the kinds of placeholders in it, and its row count
-    is kept as catalog statistics. Returns what the catalog then says of each table.
+    Tables and their columns are those that are stored now: a rerun replaces what was published
+    before, and drops tables that are no longer stored. Each table's comment lists
+    the kinds of placeholders in it, gathered while it is written, and its row count is kept as catalog
+    statistics, for which Spark reads only file footers. Several tables are published at a time.
+    Returns what the catalog then says of each table.
     """
     base = output_dir(spark, "safe_catalog", target)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {SAFE_SCHEMA} LOCATION '{base}'")
-    rows = []
-    for name in stored_tables(spark, data_dir):
-        table = f"{SAFE_SCHEMA}.`{name}`"
-        shareable_table(spark, data_dir, name).write.mode("overwrite").option("path", f"{base}/{name}").saveAsTable(table)
-        labels = _labels_in(spark.table(table))
-        comment = "'" + ", ".join(labels) + "'" if labels else "NULL"
-        spark.sql(f"COMMENT ON TABLE {table} IS {comment}")
-        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
-        entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
-        columns = [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema]
-        rows.append((SAFE_SCHEMA, name, columns, entry["statistics"]["num_rows"], entry.get("comment") or None))
+    names = stored_tables(spark, data_dir)
+    for old in spark.catalog.listTables(SAFE_SCHEMA):
+        if not old.isTemporary and old.name not in {n.lower() for n in names}:
+            spark.sql(f"DROP TABLE {SAFE_SCHEMA}.`{old.name}`")
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        rows = list(pool.map(lambda name: _publish(spark, data_dir, name, base), names))
     return spark.createDataFrame(
         rows, "schema_name string, table_name string, columns array<struct<name:string,type:string>>, row_count bigint, comment string"
     )
 
 
-def _labels_in(table: DataFrame) -> list[str]:
-    """The kinds of placeholders that a published table holds, sorted; a handful at most."""
-    try:
-        hits = column_label_hits(table)
-    except ValueError:
-        return []
-    return sorted(r.label for r in hits.select("label").distinct().collect())
+def _publish(spark: SparkSession, data_dir: str, name: str, base: str) -> tuple:
+    """Publish one table, and read back what the catalog says of it."""
+    table, seen = f"{SAFE_SCHEMA}.`{name}`", Observation()
+    rows = shareable_table(spark, data_dir, name, any_columns=True)
+    rows.observe(seen, labels_found(rows).alias("labels")).write.mode("overwrite").option("path", f"{base}/{name}").saveAsTable(table)
+    labels = [label for bit, label in enumerate(sorted(LABELS)) if seen.get["labels"] >> bit & 1]
+    comment = "'" + ", ".join(labels) + "'" if labels else "NULL"
+    spark.sql(f"COMMENT ON TABLE {table} IS {comment}")
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    columns = [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema]
+    return SAFE_SCHEMA, name, columns, entry["statistics"]["num_rows"], entry.get("comment") or None
+
+
+def write_member_webhooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """All webhook bodies about each member as one redacted history, oldest first.
+
+    A body is about the member whose id is the number at ``data.customer.id``. Bodies that
+    are no JSON, or have no such number, are left out, and so are unknown members. The
+    history is written with its bodies as an array of Variants; the result has them as JSON text.
+    """
+    base = output_dir(spark, "member_webhooks", target)
+    loader = spark.newSession()
+    loader.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    hooks = read_table(loader, data_dir, "webhook_payloads").select("payload_id", "received_at", "body")
+    document = F.when(is_json(F.col("body")), F.try_parse_json("body"))
+    number = F.try_variant_get("document", "$.data.customer.id", "variant")
+    kind = F.schema_of_variant(number)
+    about = F.when(kind.rlike(r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get("document", "$.data.customer.id", "decimal(38,9)"))
+    found = hooks.withColumn("document", document).select("payload_id", "received_at", "document", about.alias("customer"))
+    members = read_table(loader, data_dir, "members").select("member_id", F.col("member_id").cast("decimal(38,9)").alias("customer")).dropDuplicates(["member_id"])
+    entry = F.struct("received_at", "payload_id", F.to_json("document").alias("body"))
+    history = found.join(members, "customer").groupBy("member_id").agg(
+        F.count("*").alias("payloads"), F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"), F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    documents = F.transform("entries", lambda e: F.parse_json(e["body"]))
+    write_parquet(redact_table(history.withColumn("documents", documents).drop("entries")), base)
+    return spark.read.parquet(base).withColumn("documents", F.transform("documents", lambda d: F.to_json(d)))

@@ -10,7 +10,7 @@ Stored sizes are summed from the file listing (``binaryFile`` with only the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 from scrubframe.functions.names import is_switch_on
 from scrubframe.functions.text import redact_text
 from scrubframe.operators.redact import redact_table
-from scrubframe.sources.namespace import DEFAULT_SCHEMA, Namespace, parse_name
+from scrubframe.sources.namespace import DEFAULT_SCHEMA, Namespace, column_entries, parse_name
 from scrubframe.sources.sinks import EXACT_TIMES
 
 COLUMN_TYPE = StructType(
@@ -185,21 +185,23 @@ def list_tables(
 ) -> DataFrame:
     """``schema, name, row_estimate, row_estimate_exact, size_bytes, size, comment``.
 
-    Row counts are exact counts (flagged ``row_estimate_exact``), since Parquet
-    folders keep no planner statistics; sorted by schema, then name. With
+    Tables of the session catalog that were analysed have that row count; all others are
+    counted, which sets ``row_estimate_exact``. Sorted by schema, then name. With
     ``redact`` on, table comments get the text rules too.
     """
     if schema is not None and schema != namespace.schema:
         tables: list[str] = []
     else:
         tables = list(namespace.tables)
-    counts = exact_row_counts(spark, namespace) if tables else {}
+    estimates = namespace.estimates
+    uncounted = replace(namespace, tables=tuple(t for t in tables if t not in estimates))
+    counts = exact_row_counts(spark, uncounted) if uncounted.tables else {}
     sizes = stored_sizes(spark, namespace) if tables else {}
     rows = [
         (
             namespace.schema,
             t,
-            counts.get(t),
+            estimates.get(t, counts.get(t)),
             counts.get(t) is not None,
             sizes.get(t),
             namespace.comments.get(t),
@@ -234,33 +236,12 @@ def stored_tables(spark: SparkSession, folder: str) -> list[str]:
 # ---------------------------------------------------------------- columns
 
 
-def _max_length(field: StructField) -> int | None:
-    declared = field.metadata.get("__CHAR_VARCHAR_TYPE_STRING")
-    if declared and "(" in declared:
-        return int(declared.split("(", 1)[1].rstrip(")"))
-    return None
-
-
-def column_entries(df: DataFrame) -> list[tuple[str, str, bool, str | None, int | None]]:
-    """``(name, type, nullable, default, max_length)`` for each column, in order."""
-    return [
-        (
-            f.name,
-            f.dataType.simpleString(),
-            f.nullable,
-            f.metadata.get("CURRENT_DEFAULT"),
-            _max_length(f),
-        )
-        for f in df.schema.fields
-    ]
-
-
 def describe_columns(spark: SparkSession, namespace: Namespace) -> DataFrame:
     """One row per (table, column) in column order, read from the schemas only."""
     rows = []
     for t in namespace.tables:
         for i, (name, dtype, nullable, default, max_length) in enumerate(
-            column_entries(namespace.read(spark, t)), start=1
+            namespace.columns(spark, t), start=1
         ):
             rows.append((t, i, name, dtype, nullable, default, max_length))
     return spark.createDataFrame(
@@ -374,7 +355,7 @@ def describe_table(
     ).cast(ArrayType(FOREIGN_KEY_TYPE))
     return sample.select(
         F.lit(f"{schema}.{relation}").alias("table_name"),
-        _columns_literal(column_entries(df), is_switch_on(redact)).alias("columns"),
+        _columns_literal(namespace.columns(spark, relation), is_switch_on(redact)).alias("columns"),
         F.array(*[F.lit(c) for c in keys.primary_key]).cast("array<string>").alias("primary_key"),
         fks.alias("foreign_keys"),
         "sample_rows",

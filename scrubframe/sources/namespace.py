@@ -8,10 +8,11 @@ instead of silently changing column types downstream.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 DEFAULT_SCHEMA = "public"
 
@@ -115,15 +116,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, tasks: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, *, tasks: int | None = None, any_columns: bool = False) -> DataFrame:
     """Read one table as it is stored.
 
     A known table whose stored columns differ from the declared ones, in name or
-    type, is an error. ``tasks`` spreads a table over that many tasks, at the
+    type, is an error, unless ``any_columns`` is set. ``tasks`` spreads a table over that many tasks, at the
     price of a shuffle; by default it is scanned where it lies.
     """
     df = spark.read.parquet(table_path(folder, name))
-    if name in DECLARED_SCHEMAS:
+    if name in DECLARED_SCHEMAS and not any_columns:
         declared = StructType.fromDDL(DECLARED_SCHEMAS[name])
         stored, expected = ({f.name: f.dataType.simpleString() for f in s} for s in (df.schema, declared))
         if stored != expected:
@@ -132,6 +133,29 @@ def read_table(spark: SparkSession, folder: str, name: str, *, tasks: int | None
     return df.repartition(tasks) if tasks else df
 
 
+DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
+
+def _max_length(field: StructField) -> int | None:
+    """The length of a ``char`` or ``varchar`` column."""
+    declared = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(DECLARED_TYPE, ""))
+    return int(declared[1]) if declared else None
+
+
+def column_entries(df: DataFrame) -> list[tuple[str, str, bool, str | None, int | None]]:
+    """``(name, type, nullable, default, max_length)`` for each column, in order; types as declared, such as ``varchar(20)``."""
+    return [
+        (
+            f.name,
+            f.metadata.get(DECLARED_TYPE) or f.dataType.simpleString(),
+            f.nullable,
+            f.metadata.get("CURRENT_DEFAULT"),
+            _max_length(f),
+        )
+        for f in df.schema.fields
+    ]
+
+
 def parse_name(name: str, default_schema: str = DEFAULT_SCHEMA) -> tuple[str, str, bool]:
     """Schema and table of ``schema.table`` or a bare name, and whether both are made of letters, digits and ``_`` only."""
     before, dot, after = name.partition(".")
@@ -147,6 +171,7 @@ class Namespace:
     tables: tuple[str, ...] = DATASET_TABLES
     schema: str = DEFAULT_SCHEMA
     comments: dict[str, str] = field(default_factory=dict)
+    estimates: dict[str, int] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, name: str, **kwargs) -> DataFrame:
         if name not in self.tables:
@@ -156,6 +181,10 @@ class Namespace:
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
+    def columns(self, spark: SparkSession, name: str) -> list[tuple]:
+        """``(name, type, nullable, default, max_length)`` of each column of a table."""
+        return column_entries(self.read(spark, name))
+
     def scan(self, spark: SparkSession, qualified: str, **kwargs) -> DataFrame:
         """Read ``schema.table`` or a bare table name, refusing malformed names.
 

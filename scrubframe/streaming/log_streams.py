@@ -4,8 +4,10 @@ Each job reads new files of a table as they arrive (a file stream with the
 declared schema), keeps its progress in a checkpoint folder and writes to a
 sink that survives restarts:
 
-* redacted rows and verdicts go to a Parquet file sink, whose commit log makes
-  every batch appear exactly once even when a batch is replayed;
+* redacted rows and verdicts are written as one folder for each batch; a batch that is
+  replayed writes the same folder again, so every row appears exactly once. The columns of a
+  batch's files are checked first: one that is not declared stops the stream before
+  anything of that batch is written. After it has been declared, the stream goes on there;
 * running label totals keep their counts in the checkpointed state store and
   rewrite a small totals table after each batch (replaying a batch rewrites
   the same totals);
@@ -21,13 +23,14 @@ the running query for continuous use.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from scrubframe.functions.rules import SECRET_LABELS
 from scrubframe.functions.text import placeholder_labels
@@ -61,17 +64,18 @@ def read_table_stream(
     folder: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """New files of table ``name`` under ``folder`` as a stream, with the declared schema.
+    """New files of table ``name`` under ``folder`` as a stream, with ``schema`` or else the declared one.
 
     A table stored as one file among other tables' files is watched through a
     file-name filter on the folder; a table stored as a folder is watched whole.
     """
-    path = table_path(folder, name)
-    files = spark.read.schema(DECLARED_SCHEMAS[name]).parquet(path).inputFiles()
+    path, schema = table_path(folder, name), schema or DECLARED_SCHEMAS[name]
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     # Without this, files older than a week that arrive after a restart would be skipped.
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if single_file:
@@ -79,13 +83,29 @@ def read_table_stream(
     return reader.parquet(path)
 
 
-def _append_to_parquet(df: DataFrame, paths: StreamPaths, available_now: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint)
-        .option("path", paths.sink)
-        .outputMode("append")
-    )
+def refuse_other_columns(spark: SparkSession, files: list[str], declared: StructType) -> None:
+    """An error that names the columns of Parquet files that are not declared, or have another type."""
+    expected = {f.name: f.dataType.simpleString() for f in declared}
+    stored = spark.read.option("mergeSchema", "true").parquet(*files).schema
+    if other := [f"{f.name} {f.dataType.simpleString()}" for f in stored if expected.get(f.name) != f.dataType.simpleString()]:
+        raise ValueError(f"new files have columns that are not declared: {', '.join(other)}")
+
+
+def _append_checked(rows: DataFrame, change: Callable[[DataFrame], DataFrame], paths: StreamPaths, available_now: bool) -> StreamingQuery:
+    """Write ``change(batch)`` for every batch of a file stream whose files have the declared columns.
+
+    The names of a batch's files come from a first pass over it, before any rule runs.
+    """
+    declared, source = rows.schema, "__source_file"
+
+    def publish(batch: DataFrame, number: int) -> None:
+        files = [r[0] for r in batch.select(source).distinct().collect()]
+        if files:
+            refuse_other_columns(batch.sparkSession, files, declared)
+            change(batch.drop(source)).write.mode("overwrite").parquet(f"{paths.sink}/batch={number}")
+
+    stream = rows.select("*", F.col("_metadata.file_path").alias(source)).writeStream
+    writer = stream.option("checkpointLocation", paths.checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -105,16 +125,23 @@ def start_log_redaction(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    schema: str | None = None,
 ) -> StreamingQuery:
-    logs = read_table_stream(spark, folder, "app_logs", max_files_per_trigger)
-    return _append_to_parquet(redacted_log_stream(logs), paths, available_now)
+    """Start the redacted copy; ``schema`` declares the columns of the log if there are more than usual."""
+    logs = read_table_stream(spark, folder, "app_logs", max_files_per_trigger, schema)
+    return _append_checked(logs, redacted_log_stream, paths, available_now)
+
+
+def redacted_log(spark: SparkSession, paths: StreamPaths, schema: str = DECLARED_SCHEMAS["app_logs"]) -> DataFrame:
+    """The redacted copy as written so far; columns that were declared later are NULL before."""
+    return spark.read.schema(schema).parquet(f"{paths.sink}/batch=*")
 
 
 def run_log_redaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Redact all log files present now into the durable copy; return the copy."""
     paths = stream_paths(spark, "redact_log_stream", data_dir, target)
     start_log_redaction(spark, data_dir, paths).awaitTermination()
-    return spark.read.parquet(paths.sink)
+    return redacted_log(spark, paths)
 
 
 # ---------------------------------------------------------------- statement verdicts
@@ -135,14 +162,14 @@ def start_statement_screening(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     statements = read_table_stream(spark, folder, "query_log", max_files_per_trigger)
-    return _append_to_parquet(verdict_stream(statements), paths, available_now)
+    return _append_checked(statements, verdict_stream, paths, available_now)
 
 
 def run_statement_screening(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Screen all statement files present now into the durable verdict table; return it."""
     paths = stream_paths(spark, "screen_query_stream", data_dir, target)
     start_statement_screening(spark, data_dir, paths).awaitTermination()
-    return spark.read.parquet(paths.sink)
+    return spark.read.parquet(f"{paths.sink}/batch=*")
 
 
 # ---------------------------------------------------------------- running label totals
@@ -205,6 +232,13 @@ def secret_alert_stream(logs: DataFrame) -> DataFrame:
     return found.where(F.size("labels") > 0).dropDuplicates(["log_id"])
 
 
+def _append_to_parquet(df: DataFrame, paths: StreamPaths, available_now: bool) -> StreamingQuery:
+    """Append to a file sink, whose commit log makes every batch appear exactly once."""
+    writer = df.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).option("path", paths.sink)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.outputMode("append").start()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB rather than in executor memory."""

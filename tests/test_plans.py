@@ -56,3 +56,15 @@ def test_named_scan_refuses_malformed_names(spark, sf001):
             ns.scan(spark, bad)
     with pytest.raises(KeyError):
         ns.scan(spark, "other.members")
+
+
+@pytest.mark.parametrize("job", [rj.redact_documents, rj.redact_members, rj.redact_query_log, rj.members_redaction_report, rj.members_change_summary])
+def test_generated_methods_stay_small_enough_to_be_compiled(spark, sf001, job):
+    # The JVM interprets methods of more than 8,000 bytes. Projections outside the listed stages are split by Spark itself.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = job(spark, sf001)._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and all(0 < size <= 8000 for size in sizes)

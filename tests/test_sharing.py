@@ -6,7 +6,6 @@ import json
 import os
 from hashlib import md5, sha256
 
-import pytest
 from pyspark.sql import functions as F
 
 from scrubframe.functions.html_text import decode
@@ -65,8 +64,6 @@ def test_variant_columns_are_scrubbed_at_any_depth(spark):
     for _ in range(200):
         value = value["a"]
     assert value == {"password": "[REDACTED:secret]", "n": [1, None, "[REDACTED:email]"]}
-    with pytest.raises(ValueError, match="Variant"):
-        redact_table(rows.select(F.array(F.parse_json("body")).alias("docs")))
 
 
 def test_webhook_bodies_are_loaded_or_quarantined(spark, scratch_dir):
