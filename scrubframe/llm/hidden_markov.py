@@ -5,20 +5,22 @@ Baum-Welch: forward and backward recursions over the documents give expected
 counts, and the new model is made from their sums. The score of a text is its
 exact log likelihood by the scaled forward recursion.
 
-Every word has its own counts by state. Those of the most frequent words (at most
-16,384) are sent to all workers. The others are too many for that: they stay a
-distributed table, divided by hash into buckets. Documents are handled in chunks
+Every word has its own counts by state. Rounds of training share them within
+classes: the most frequent words (at most 16,384) are a class each, all others share one with the words that have
+the same last two bytes. These classes are few, so they are added up by Spark's driver and sent to all workers.
+A last pass then counts each remaining word by itself. They are too many to be sent
+to all: their counts stay a distributed table, divided by hash into buckets. Documents are handled in chunks
 of about two million words; each chunk sends its counts to the buckets and gets
-back the sums for its own words. A rare word's share among those with the same
-last two bytes is counted with one more occurrence, spread over the states as
+back the sums for its own words. A rare word's share among those of its class
+is counted with one more occurrence, spread over the states as
 all of those are; this also gives a share to words never seen.
 
-Training takes long texts in runs of 128 words; scoring takes every text whole.
+Texts are taken whole, in training as in scoring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -36,12 +38,14 @@ STATES = 8
 FREQUENT_WORDS = 1 << 14
 ENDINGS = 512
 ROUNDS = 5
-TRAIN_WORDS = 128
 #: Each state counts as having emitted so many words by their overall frequency, so that nothing is impossible.
 PRIOR = 50
-ROWS = 512
+#: Texts are trained on and scored side by side, up to about so many words at once.
+BATCH_WORDS = 1 << 19
 FLUSH = 1 << 20
 CHUNK_WORDS = 1 << 21
+#: Sums of all classes travel in so many parts.
+PIECES = 32
 #: At least so many buckets of rare words, and one for each so many words of the corpus.
 BUCKETS = 1 << 10
 BUCKET_WORDS = 1 << 23
@@ -178,61 +182,93 @@ def first_model(vocabulary: Vocabulary, states: int) -> Model:
     return Model(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
 
 
+class Batch(NamedTuple):
+    """Texts side by side: first all first words, then all second words, and so on; longer texts come first.
+
+    ``starts`` has the place of each step's first word, ``running`` how many texts are that long, ``order`` the texts.
+    """
+
+    classes: np.ndarray
+    starts: list[int]
+    running: list[int]
+    order: np.ndarray
+
+
+def side_by_side(texts: list[np.ndarray]) -> Batch:
+    """Texts (none of them empty) as a batch."""
+    sizes = np.array([*map(len, texts)])
+    order = np.argsort(-sizes, kind="stable")
+    running = len(texts) - np.cumsum(np.bincount(sizes))[:-1]
+    starts = np.cumsum(running) - running
+    rank = np.empty(len(texts), np.int64)
+    rank[order] = np.arange(len(texts))
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    classes = np.empty(len(place), np.int64)
+    classes[starts[place] + np.repeat(rank, sizes)] = np.concatenate(texts)
+    return Batch(classes, starts.tolist(), running.tolist(), order)
+
+
+def batches_of(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Places of texts of similar length, up to ``BATCH_WORDS`` words together."""
+    sizes = np.array([*map(len, texts)])
+    order = np.argsort(sizes, kind="stable")
+    return iter(np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // BATCH_WORDS)) + 1))
+
+
 def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over texts of similar length, by forward and backward recursion."""
-    texts = sorted(texts, key=len, reverse=True)
-    sizes = np.array([len(t) for t in texts])
-    steps, rows, states = sizes[0], len(texts), len(model.start)
-    classes = np.zeros((steps, rows), np.int64)
-    for row, text in enumerate(texts):
-        classes[: len(text), row] = text
-    running = (sizes[None, :] > np.arange(steps)[:, None]).sum(axis=1)
-    emitted = model.emit[classes]
-    ahead = np.zeros((steps, rows, states))
-    now = model.start * emitted[0]
-    for t in range(steps):
-        if t:
-            n = running[t]
-            now = (ahead[t - 1, :n] @ model.move) * emitted[t, :n]
-        scale = now.sum(axis=1, keepdims=True)
+    """Expected starts, moves and emissions over whole texts, by forward and backward recursion."""
+    batch = side_by_side(texts)
+    emitted = model.emit.astype(np.float32)[batch.classes]
+    ahead = np.empty_like(emitted)
+    move, back_move = model.move.astype(np.float32), np.ascontiguousarray(model.move.T, np.float32)
+    ones = np.ones((len(move), 1), np.float32)
+    now = np.tile(model.start.astype(np.float32), (len(texts), 1))
+    steps = list(zip(batch.starts, batch.running, strict=True))
+    for t, (at, n) in enumerate(steps):
+        here = emitted[at : at + n]
+        now = (now[:n] @ move if t else now) * here
+        scale = now @ ones
         now /= scale
-        ahead[t, : len(now)] = now
-        emitted[t, : len(now)] /= scale
-    moves = np.zeros((states, states))
-    back = np.ones((rows, states))
-    for t in range(steps - 1, 0, -1):
-        n = running[t]
-        after = emitted[t, :n] * back[:n]
-        moves += ahead[t - 1, :n].T @ after
-        ahead[t, :n] *= back[:n]
-        back[:n] = after @ model.move.T
-    ahead[0] *= back
-    flat, weights = classes.ravel(), ahead.reshape(-1, states)
-    emits = np.stack([np.bincount(flat, weights[:, s], len(model.emit)) for s in range(states)], axis=1)
-    return ahead[0].sum(axis=0), moves * model.move, emits
+        here /= scale
+        ahead[at : at + n] = now
+    moves = np.zeros((len(move), len(move)))
+    back = np.ones_like(ahead[: len(texts)])
+    for t in range(len(steps) - 1, 0, -1):
+        (at, n), (before, _) = steps[t], steps[t - 1]
+        after = emitted[at : at + n] * back[:n]
+        moves += ahead[before : before + n].T @ after
+        ahead[at : at + n] *= back[:n]
+        back[:n] = after @ back_move
+    ahead[: len(texts)] *= back
+    emits = np.stack([np.bincount(batch.classes, ahead[:, s], len(model.emit)) for s in range(len(move))], axis=1)
+    return ahead[: len(texts)].sum(axis=0, dtype=np.float64), moves * model.move, emits
 
 
 def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     """The log10 likelihood of each whole text, by the scaled forward recursion."""
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    sizes = np.array([len(texts[i]) for i in order])
-    first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    flat = np.concatenate([texts[i] for i in order])
-    total = np.zeros(len(texts))
+    batch = side_by_side(texts)
+    total, ones = np.zeros(len(texts)), np.ones((len(model.move), 1))
     now = np.tile(model.start, (len(texts), 1))
-    n = len(texts)
-    for t in range(sizes[0]):
-        while sizes[n - 1] <= t:
-            n -= 1
-        now = (now[:n] @ model.move if t else now) * model.emit[flat[first[:n] + t]]
-        scale = now.sum(axis=1)
-        now /= scale[:, None]
-        total[:n] += np.log10(scale)
+    for t, (at, n) in enumerate(zip(batch.starts, batch.running, strict=True)):
+        now = (now[:n] @ model.move if t else now) * model.emit[batch.classes[at : at + n]]
+        scale = now @ ones
+        now /= scale
+        total[:n] += np.log10(scale[:, 0])
     out = np.zeros(len(texts))
-    out[order] = total
+    out[batch.order] = total
     return out
 
 
+def all_counts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
+    """Expected counts over any number of texts: one row of starts, then moves, then emissions."""
+    sums = np.zeros((1 + len(model.move) + len(model.emit), len(model.move)))
+    if texts:
+        for places in batches_of(texts):
+            starts, moves, emits = expected_counts(model, [texts[i] for i in places])
+            sums += np.concatenate((starts[None], moves, emits))
+    return sums
+
+
 def read_chunk(rows: pa.Table, classes: int) -> Chunk:
     """The texts of a chunk; its rare words are numbered from ``classes`` on."""
     sizes = np.array([len(c) // 2 for c in rows["classes"].to_pylist()])
@@ -245,14 +281,14 @@ def read_chunk(rows: pa.Table, classes: int) -> Chunk:
 
 
 def _count_type(states: int) -> np.dtype:
-    """How counts of rare words travel: the sum over all states, and each state's share rounded to 11 bits."""
-    return np.dtype([("n", "<f4"), ("share", "<f2", (states,))])
+    """How counts of rare words travel: the sum over all states, and each state's share in 255ths."""
+    return np.dtype([("n", "<f4"), ("share", "u1", (states,))])
 
 
 def _to_send(counts: np.ndarray) -> np.ndarray:
     out = np.zeros(len(counts), _count_type(counts.shape[1]))
     out["n"] = counts.sum(axis=1)
-    out["share"] = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-30)
+    out["share"] = np.rint(255 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-30))
     return out
 
 
@@ -262,85 +298,100 @@ def _received(sent: list[bytes], states: int) -> np.ndarray:
     return rows["n"][:, None] * share / np.maximum(share.sum(axis=1, keepdims=True), 1e-30)
 
 
-def _sums(found: pa.Table | None, states: int) -> np.ndarray | None:
-    """The counts of a chunk's rare words, in the order of their hashes."""
-    return None if found is None else _received(found.sort_by("bucket")["sums"].to_pylist(), states)
-
-
-def with_rare_words(model: Model, chunk: Chunk, counts: np.ndarray | None) -> Model:
+def with_rare_words(model: Model, chunk: Chunk, counts: np.ndarray | None = None) -> Model:
     """The model with a row for each rare word of a chunk, up to the size of its class; without counts, all of a class are alike."""
     own = model.emit[chunk.endings]
-    if counts is not None:
+    if counts is not None and model.lean is not None:
         own = own * (counts / model.lean[chunk.endings - (len(model.emit) - 1 - ENDINGS)] + 1)
     return model._replace(emit=np.concatenate((model.emit, own)))
 
 
-def _by_chunk(encoded: DataFrame, found: DataFrame | None, run: Callable[[pa.Table, pa.Table | None], pa.Table], schema: str) -> DataFrame:
-    """``run`` on the texts of each chunk and the counts of its rare words, if there are any yet."""
-    if found is None:
-        return encoded.groupBy("chunk").applyInArrow(lambda rows: run(rows, None), schema)
-    return encoded.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(lambda rows, counts: run(rows, counts), schema)
+def _next_model(sums: np.ndarray, states: int) -> Model:
+    """The model that follows from the expected counts of all texts."""
+    start, move, emit = sums[0] + 1e-3, sums[1 : 1 + states] + 1e-3, sums[1 + states :]
+    lean = np.maximum(emit[-1 - ENDINGS : -1], 1e-9)
+    share = emit.sum(axis=1, keepdims=True) + 1
+    emit = emit + PRIOR * share / share.sum()
+    return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0), lean / lean.sum(axis=1, keepdims=True))
+
+
+def _train_once(encoded: DataFrame, model: Model) -> Model:
+    """One round of Baum-Welch over all documents to learn from; texts stay in their tasks, which send the sums of their classes."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    states = len(model.start)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, held, size = 0, [], 0
+        for batch in batches:
+            new = [np.frombuffer(t.as_buffer(), "<u2") for t in batch.column("classes")]
+            held, size = held + new, size + sum(map(len, new))
+            if size >= CHUNK_WORDS:
+                sums, held, size = sums + all_counts(shared.value, held), [], 0
+        sums = sums + all_counts(shared.value, held)
+        parts = [p.astype("<f4").tobytes() for p in np.array_split(sums.ravel(), PIECES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(parts, pa.binary())], ["piece", "sums"])
 
-def _train_once(encoded: DataFrame, model: Model, found: DataFrame | None, buckets: int) -> tuple[Model, DataFrame]:
-    """One round of Baum-Welch over all documents: the new model, and the counts of rare words for each chunk."""
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(p, "<f4").astype("<f8") for p in rows["sums"].to_pylist())
+        return pa.table({"piece": rows["piece"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "piece int, sums binary"
+    parts = encoded.filter("NOT held_out").select("classes").mapInArrow(count, schema)
+    found = sorted(parts.groupBy("piece").applyInArrow(add, schema).collect())
+    return _next_model(np.frombuffer(b"".join(bytes(r["sums"]) for r in found), "<f8").reshape(-1, states), states)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each chunk, which follow each other in a task."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        numbers = rows["chunk"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+        for a, b in pairwise(edges):
+            if b > a and held and held[0]["chunk"][0].as_py() != numbers[a]:
+                yield pa.concat_tables(held)
+                held = []
+            if b > a:
+                held.append(rows.slice(a, b - a))
+    if held:
+        yield pa.concat_tables(held)
+
+
+def count_rare_words(encoded: DataFrame, model: Model, buckets: int) -> DataFrame:
+    """``chunk, bucket, sums``: the counts by state of each chunk's rare words in all documents, in the order of their hashes."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
     states, classes = len(model.start), len(model.emit)
-    edges = np.linspace(0, 1 + states + classes, buckets + 1).astype(np.int64)
-
-    def count(rows: pa.Table, counts: pa.Table | None) -> pa.Table:
-        chunk = read_chunk(rows, classes)
-        own = with_rare_words(shared.value, chunk, _sums(counts, states))
-        sums = np.zeros((1 + states + len(own.emit), states))
-        texts = [t for t, out in zip(chunk.texts, rows["held_out"].to_pylist(), strict=True) if not out]
-        held = sorted((t[at : at + TRAIN_WORDS] for t in texts for at in range(0, len(t), TRAIN_WORDS)), key=len)
-        for at in range(0, len(held), ROWS):
-            starts, moves, emits = expected_counts(own, held[at : at + ROWS])
-            sums[0] += starts
-            sums[1 : 1 + states] += moves
-            sums[1 + states :] += emits
-        shares, words = sums[: 1 + states + classes], sums[1 + states + classes :]
-        for s in range(states):
-            shares[1 + states :, s] += np.bincount(chunk.endings, words[:, s], classes)
-        # Buckets are ranges of the hash, so sorted words are in the order of their buckets.
-        ends = np.searchsorted(((chunk.hashes >> 32) + (1 << 31)) * buckets >> 32, np.arange(buckets + 1))
-        shares, words = shares.astype("<f4"), _to_send(words)
-        return pa.table(
-            {
-                "bucket": np.arange(buckets),
-                "chunk": pa.repeat(rows["chunk"][0], buckets),
-                "hashes": pa.array([chunk.hashes[a:b].tobytes() for a, b in pairwise(ends)], pa.binary()),
-                "shares": pa.array([shares[a:b].tobytes() for a, b in pairwise(edges)], pa.binary()),
-                "sums": pa.array([words[a:b].tobytes() for a, b in pairwise(ends)], pa.binary()),
-            }
-        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _chunks(batches):
+            chunk = read_chunk(rows, classes)
+            texts = [t for t, out in zip(chunk.texts, rows["held_out"].to_pylist(), strict=True) if not out]
+            words = _to_send(all_counts(with_rare_words(shared.value, chunk), texts)[1 + states + classes :])
+            # Buckets are ranges of the hash, so sorted words are in the order of their buckets.
+            bucket = ((chunk.hashes >> 32) + (1 << 31)) * buckets >> 32
+            edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
+            spans = [(a, b) for a, b in pairwise(edges) if b > a]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([int(bucket[a]) for a, _ in spans], pa.int64()),
+                    pa.array([rows["chunk"][0].as_py()] * len(spans), pa.int64()),
+                    pa.array([chunk.hashes[a:b].tobytes() for a, b in spans], pa.binary()),
+                    pa.array([words[a:b].tobytes() for a, b in spans], pa.binary()),
+                ],
+                ["bucket", "chunk", "hashes", "sums"],
+            )
 
     def add(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("chunk")
         hashes = rows["hashes"].to_pylist()
         _, at = np.unique(np.frombuffer(b"".join(hashes), np.int64), return_inverse=True)
         words = _received(rows["sums"].to_pylist(), states)
         total = _to_send(np.stack([np.bincount(at, words[:, s]) for s in range(states)], axis=1))[at]
         ends = np.cumsum([0, *(len(h) // 8 for h in hashes)])
-        shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), "<f4").reshape(len(rows), -1).sum(axis=0, dtype="<f8")
-        return pa.table(
-            {
-                "bucket": pa.repeat(rows["bucket"][0], len(rows) + 1),
-                "chunk": pa.array([*rows["chunk"].to_pylist(), None], pa.int64()),
-                "sums": pa.array([*(total[a:b].tobytes() for a, b in pairwise(ends)), shares.tobytes()], pa.binary()),
-            }
-        )
+        return pa.table({"bucket": rows["bucket"], "chunk": rows["chunk"], "sums": pa.array([total[a:b].tobytes() for a, b in pairwise(ends)], pa.binary())})
 
-    parts = _by_chunk(encoded, found, count, "bucket long, chunk long, hashes binary, shares binary, sums binary")
-    added = parts.groupBy("bucket").applyInArrow(add, "bucket long, chunk long, sums binary").checkpoint()
-    shares = sorted(added.filter("chunk IS NULL").select("bucket", "sums").collect())
-    sums = np.frombuffer(b"".join(bytes(r["sums"]) for r in shares), "<f8").reshape(-1, states)
-    start, move, emit = sums[0] + 1e-3, sums[1 : 1 + states] + 1e-3, sums[1 + states :]
-    lean = np.maximum(emit[-1 - ENDINGS : -1], 1e-9)
-    share = emit.sum(axis=1, keepdims=True) + 1
-    emit = emit + PRIOR * share / share.sum()
-    model = Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0), lean / lean.sum(axis=1, keepdims=True))
-    return model, added.filter("chunk IS NOT NULL")
+    parts = encoded.select("chunk", "held_out", "classes", "rare").mapInArrow(count, "bucket long, chunk long, hashes binary, sums binary")
+    return parts.groupBy("bucket").applyInArrow(add, "bucket long, chunk long, sums binary")
 
 
 def score_documents(documents: DataFrame, states: int = STATES, rounds: int = ROUNDS, frequent: int = FREQUENT_WORDS) -> DataFrame:
@@ -349,34 +400,36 @@ def score_documents(documents: DataFrame, states: int = STATES, rounds: int = RO
     Words are compared without regard to the case of A-Z; NULL counts as empty,
     and each text ends with an end token. Returns ``doc_id, held_out, n_tokens, n_known``
     (tokens seen in training), ``train_tokens, base_score`` (log10 by single
-    words) and ``score`` (log10 by the model). Without training documents every word is unseen.
+    words) and ``score`` (log10 by the model). Without training documents every word is unseen. Rows that repeat
+    are each learned from and scored.
     """
     if rounds < 1:
         raise ValueError("the model needs at least one round of training")
-    ensure_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     learned = documents.filter("NOT held_out")
     counts = count_words(learned).checkpoint()
     vocabulary = learn_vocabulary(counts, learned.count(), frequent)
     encoded = encode(documents, vocabulary).checkpoint()
-    model, found = first_model(vocabulary, states), None
-    buckets = max(BUCKETS, vocabulary.tokens // BUCKET_WORDS)
+    # Small tasks would each send the sums of all classes.
+    encoded = encoded.coalesce(max(spark.sparkContext.defaultParallelism, vocabulary.tokens // CHUNK_WORDS))
+    model = first_model(vocabulary, states)
     for _ in range(rounds if vocabulary.tokens else 0):
-        model, found = _train_once(encoded.drop("doc_id"), model, found, buckets)
-        # Spark deletes the files of a finished round once the driver has collected its garbage.
-        documents.sparkSession.sparkContext._jvm.System.gc()
+        model = _train_once(encoded, model)
+    found = count_rare_words(encoded, model, max(BUCKETS, vocabulary.tokens // BUCKET_WORDS))
     return _scores(encoded, vocabulary, model, found)
 
 
-def _scores(encoded: DataFrame, vocabulary: Vocabulary, model: Model, found: DataFrame | None) -> DataFrame:
+def _scores(encoded: DataFrame, vocabulary: Vocabulary, model: Model, found: DataFrame) -> DataFrame:
     """Scores by the model and by single words, for each chunk."""
     shared = encoded.sparkSession.sparkContext.broadcast((vocabulary, model))
 
-    def run(rows: pa.Table, sums: pa.Table | None) -> pa.Table:
+    def run(rows: pa.Table, sums: pa.Table) -> pa.Table:
         known, model = shared.value
         chunk = read_chunk(rows, known.classes)
-        counts = _sums(sums, len(model.start))
+        counts = _received(sums.sort_by("bucket")["sums"].to_pylist(), len(model.start))
         own = with_rare_words(model, chunk, counts)
-        rare = np.rint(counts.sum(axis=1)) if counts is not None else np.zeros(len(chunk.hashes))
+        rare = np.rint(counts.sum(axis=1))
         none = np.zeros(ENDINGS)
         base = np.concatenate((np.log10(known.counts + 1), none, [np.log10(known.texts + 1)], np.log10(rare + 1)))
         within = np.concatenate((np.zeros(len(known.counts)), -np.log10(known.rare_size), [0]))
@@ -384,19 +437,19 @@ def _scores(encoded: DataFrame, vocabulary: Vocabulary, model: Model, found: Dat
         seen = np.concatenate((np.ones(len(known.counts), np.int64), none.astype(np.int64), [int(known.texts > 0)], (rare > 0).astype(np.int64)))
         sizes = np.array([len(t) for t in chunk.texts])
         first, flat = np.cumsum(sizes) - sizes, np.concatenate(chunk.texts)
-        scores = np.concatenate([log_likelihoods(own, chunk.texts[at : at + ROWS]) for at in range(0, len(rows), ROWS)])
         return pa.table(
             {
                 **{c: rows[c] for c in ("doc_id", "held_out")},
                 "n_tokens": sizes,
                 "n_known": np.add.reduceat(seen[flat], first),
                 "base": np.add.reduceat(base[flat], first),
-                "score": scores + np.add.reduceat(within[flat], first),
+                "score": log_likelihoods(own, chunk.texts) + np.add.reduceat(within[flat], first),
             }
         )
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    scored = _by_chunk(encoded, found, run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double")
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double"
+    scored = encoded.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(run, schema)
     each = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known",
