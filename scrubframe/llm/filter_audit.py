@@ -14,6 +14,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubframe.sources.storage import ensure_checkpoint_dir
+
 #: The filters by letter; the bit of each in a set is 1, 2, 4 and so on.
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
@@ -49,9 +51,11 @@ def failure_cells(documents: DataFrame, labels: DataFrame) -> DataFrame:
     doc_id; one without doc_id does not. ``good`` and ``toxic`` count those with such a row in ``labels``.
 
     Copies are counted by text and part before they meet, so a text that a third of
-    all documents share is a few rows, and the first of each text is found by its id.
+    all documents share is a few rows, and the first of each text is found by its id. These counts are
+    kept in the checkpoint folder, so every text is read once.
     """
     marks = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    ensure_checkpoint_dir(documents.sparkSession)
     judged = failed_by_text(documents).join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
     same = ["digest", "part", "failed", "good", "toxic"]
     rows = judged.groupBy("doc_id", *same).agg(F.count("*").alias("n"))
@@ -61,7 +65,7 @@ def failure_cells(documents: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum(F.when(numbered, 0).otherwise(F.col("n"))).alias("passes"),
         F.sum("n").alias("n"),
     )
-    texts = texts.withColumn("doc_id", F.col("least.doc_id"))
+    texts = texts.withColumn("doc_id", F.col("least.doc_id")).checkpoint()
     firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).dropna().withColumn("first", F.lit(True))
     found = texts.join(firsts, ["digest", "doc_id"], "left").withColumn("passes", F.col("passes") + F.when(F.col("first"), F.col("least.n")).otherwise(0))
     split = F.array(
