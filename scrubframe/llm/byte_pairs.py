@@ -23,12 +23,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubframe.llm.words import blocks
+from scrubframe.llm.words import RecentlyUsed, blocks
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 MATRIX_BYTES = 256
-CACHED_PIECES = 200_000
+CACHE_BYTES = 150 << 20
 ROWS = 4096
 NONE = np.int64(1) << 40
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -130,7 +130,7 @@ class BytePairs:
         self.ids = {base64.b64decode(t): int(i) for t, i in (line.split() for line in ranks.splitlines() if line)}
         self.tokens = {i: t for t, i in self.ids.items()}
         self.byte = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
-        self.cache: dict[str, bytes] = {}
+        self.cache = RecentlyUsed(CACHE_BYTES)
         self.split = regex.compile(SPLIT)
         pairs = {}
         for token, i in self.ids.items():
@@ -166,9 +166,9 @@ class BytePairs:
         for piece in pieces:
             raw = piece.encode()
             if (known := self.ids.get(raw)) is not None:
-                self.cache[piece] = known.to_bytes(4, "little")
+                self.cache.update([(piece, known.to_bytes(4, "little"))])
             elif len(raw) > MATRIX_BYTES:
-                self.cache[piece] = self._merge_long(raw).astype("<u4").tobytes()
+                self.cache.update([(piece, self._merge_long(raw).astype("<u4").tobytes())])
             else:
                 rest.append(piece)
         raw = [piece.encode() for piece in rest]
@@ -178,10 +178,7 @@ class BytePairs:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
         split = [self.split.findall(text) for text in texts]
-        seen = set().union(*split)
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        self._learn(seen - self.cache.keys())
+        self._learn(self.cache.missing(set().union(*split)))
         for pieces in split:
             yield b"".join(map(self.cache.__getitem__, pieces))
 

@@ -31,13 +31,13 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from scrubframe.llm.byte_pairs import PairMerger
-from scrubframe.llm.words import blocks
+from scrubframe.llm.words import RecentlyUsed, blocks
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHE_BYTES = 100 << 20
 PLAIN_BYTES = 64
 #: ASCII and Latin-1 letters: one lower-case form each, whatever stands beside them, and none that combine.
 PLAIN_CHARACTERS = [chr(c) for c in (*range(0x21, 0x7F), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))]
@@ -56,8 +56,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.cache: dict[bytes, bytes] = {}
-        self.pieces = {"\n": LINE}
+        self.cache, self.pieces = RecentlyUsed(CACHE_BYTES), RecentlyUsed(CACHE_BYTES)
         parts = json.loads(definition)
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n")
         vocab, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
@@ -80,19 +79,19 @@ class WordEncoder:
         plain = [w for w in new if len(w) <= PLAIN_BYTES and PLAIN.fullmatch(w)]
         if plain:
             flat = self.split.findall(b"\n".join(plain).decode().lower())
-            self._learn_pieces(list(set(flat) - self.pieces.keys()))
+            new_pieces = self.pieces.missing(set(flat))
+            if "\n" in new_pieces:
+                self.pieces.update([("\n", LINE)])
+            self._learn_pieces(list(new_pieces - {"\n"}))
             self.cache.update(zip(plain, b"".join(map(self.pieces.__getitem__, flat)).split(LINE), strict=True))
-        rest = list(new - self.cache.keys())
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False), strict=True):
-            self.cache[word] = np.array(found.ids, "<u4").tobytes()
+        rest = list(new.difference(plain))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.cache.update((word, np.array(f.ids, "<u4").tobytes()) for word, f in zip(rest, found, strict=True))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         split = [text.lower().split() for text in texts]
-        if len(self.cache) + len(self.pieces) > CACHED_WORDS:
-            self.cache.clear()
-            self.pieces = {"\n": LINE}
-        self._learn(set().union(*split) - self.cache.keys())
+        self._learn(self.cache.missing(set().union(*split)))
         for words in split:
             yield b"".join(map(self.cache.__getitem__, words))
 

@@ -7,13 +7,15 @@ A word is a run of bytes other than the ASCII white space 0x20 and 0x09-0x0D.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+#: What Python needs for an entry of a cache besides its content: two objects and their place in the table.
+ENTRY_BYTES = 160
 WHITE_SPACE = bytes([*range(0x09, 0x0E), 0x20])
 
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
@@ -24,6 +26,37 @@ _BASE = np.uint64(0x9E6C63D0876A9A47)
 _powers: dict[int, np.ndarray] = {}
 
 
+class RecentlyUsed:
+    """Results by key, as a cache that keeps what is in use.
+
+    It has two halves. When the newer one is full it becomes the older one, whose results move
+    back as they are asked for; what is not asked for again is forgotten with it.
+    """
+
+    def __init__(self, limit: int):
+        self.limit, self.size = limit, 0
+        self.new: dict = {}
+        self.old: dict = {}
+
+    def missing(self, keys: set) -> set:
+        """Those of the keys that have no result; all others can be read until the next call."""
+        if self.size > self.limit:
+            self.old, self.new, self.size = self.new, {}, 0
+        unknown = keys - self.new.keys()
+        again = unknown & self.old.keys()
+        self.update((key, self.old[key]) for key in again)
+        return unknown - again
+
+    def update(self, results: Iterable[tuple[str | bytes, bytes]]) -> None:
+        """Add results; the limit is in bytes of keys and results, with what Python needs for each."""
+        for key, result in results:
+            self.new[key] = result
+            self.size += len(key) + len(result) + ENTRY_BYTES
+
+    def __getitem__(self, key: str | bytes) -> bytes:
+        return self.new[key]
+
+
 class Words(NamedTuple):
     """Bytes of a block of texts, and where its words start and end in them.
 

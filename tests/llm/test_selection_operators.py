@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scrubframe.llm import filter_audit, importance_resampling, secret_scan
+from scrubframe.llm import filter_audit, importance_resampling, secret_scan, words
 
 #: Invented texts: long and short, shouted, repetitive, with signs, NULL, empty, and several of them more than once.
 PIECES = ["plain " * 9, "Zoë ran, 3 dogs sat\n", "LOUD NOISE ", "a$b ", "\n\n", "x" * 70 + " ", "naïve-word it's\r\n", "中文 字 ", "one two three four\nfive "]
@@ -113,7 +113,7 @@ def test_keys_are_confirmed_by_their_structure():
             for text in (f"é key\n{form}\nand words after it", form, f'"-----\\n{form}"'):
                 assert [text[a:b] for a, k, b in secret_scan.find_secrets(text) if secret_scan.KINDS[k] == "key"] == [form]
         broken = bytearray(key)
-        broken[20 if key[0] != 0x30 else 4] ^= 0x55
+        broken[17 if key[0] != 0x30 else 1] ^= 0x55
         for wrong in (bytes(broken), key[:-8]):
             assert not [k for _, k, _ in secret_scan.find_secrets(base64.b64encode(wrong).decode() + ".") if k == 3]
 
@@ -171,9 +171,20 @@ def test_draw_towards_a_target(spark, rows, documents):
 
 def test_checksums_of_words_and_runs():
     text = "a bb " + "y" * 200 + " é" + "z" * 47 + " q" + "中" * 30
-    words = importance_resampling._split(pa.array([text, "", "b a"]))
-    raw = [bytes(words.data[a:b]) for a, b in zip(words.starts, words.ends, strict=True)]
-    assert importance_resampling.word_checksums(words.data, words.starts, words.ends).tolist() == [zlib.crc32(w) for w in raw]
-    for n, (at, buckets) in enumerate(importance_resampling.features(words), 1):
+    split = importance_resampling._split(pa.array([text, "", "b a"]))
+    raw = [bytes(split.data[a:b]) for a, b in zip(split.starts, split.ends, strict=True)]
+    assert importance_resampling.word_checksums(split.data, split.starts, split.ends).tolist() == [zlib.crc32(w) for w in raw]
+    for n, (at, buckets) in enumerate(importance_resampling.features(split), 1):
         assert buckets.tolist() == [zlib.crc32(b" ".join(raw[i : i + n])) % importance_resampling.BUCKETS for i in at]
-    assert np.diff(words.first).tolist() == [5, 0, 2]
+    assert np.diff(split.first).tolist() == [5, 0, 2]
+
+
+def test_cache_keeps_what_is_in_use():
+    cache, learned = words.RecentlyUsed(50 * words.ENTRY_BYTES), Counter()
+    for turn in range(200):
+        keys = {"often", "again", f"once{turn}"}
+        new = cache.missing(keys)
+        learned.update(new)
+        cache.update((k, k.encode()) for k in new)
+        assert all(cache[k] == k.encode() for k in keys)
+    assert learned.total() == 202 and len(cache.new) + len(cache.old) < 110
