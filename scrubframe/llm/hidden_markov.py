@@ -46,6 +46,8 @@ FLUSH = 1 << 20
 CHUNK_WORDS = 1 << 21
 #: Sums of all classes travel in so many parts.
 PIECES = 32
+#: The sums of so many tasks are added up by one; its sums are added in turn.
+TASKS_ADDED = 1000
 #: At least so many buckets of rare words, and one for each so many words of the corpus.
 BUCKETS = 1 << 10
 BUCKET_WORDS = 1 << 23
@@ -122,7 +124,14 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 def learn_vocabulary(counts: DataFrame, documents: int, frequent: int = FREQUENT_WORDS) -> Vocabulary:
     """Totals, the most frequent words and the sizes of the classes of rare ones."""
-    top = counts.orderBy(F.desc("n"), "hash").limit(frequent).select("hash", "ending", "n").collect()
+    # Words are first counted by the size of their count, so that few more than those wanted are sorted.
+    size = F.floor(F.log2("n") * 8)
+    least, words = 0, 0
+    for least, n in sorted(counts.groupBy(size).count().collect(), reverse=True):
+        words += n
+        if words >= frequent:
+            break
+    top = counts.filter(size >= least).orderBy(F.desc("n"), "hash").limit(frequent).select("hash", "ending", "n").collect()
     sizes = np.zeros(ENDINGS, np.int64)
     tokens, distinct = documents, int(documents > 0)
     for ending, n, words in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
@@ -329,16 +338,18 @@ def _train_once(encoded: DataFrame, model: Model) -> Model:
                 sums, held, size = sums + all_counts(shared.value, held), [], 0
         sums = sums + all_counts(shared.value, held)
         parts = [p.astype("<f4").tobytes() for p in np.array_split(sums.ravel(), PIECES)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(parts, pa.binary())], ["piece", "sums"])
+        group = pa.array([TaskContext.get().partitionId() // TASKS_ADDED] * PIECES, pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), group, pa.array(parts, pa.binary())], ["piece", "tasks", "sums"])
 
     def add(rows: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(p, "<f4").astype("<f8") for p in rows["sums"].to_pylist())
-        return pa.table({"piece": rows["piece"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+        return pa.table({"piece": rows["piece"][:1], "tasks": rows["tasks"][:1], "sums": pa.array([total.astype("<f4").tobytes()], pa.binary())})
 
-    schema = "piece int, sums binary"
+    schema = "piece int, tasks int, sums binary"
     parts = encoded.filter("NOT held_out").select("classes").mapInArrow(count, schema)
-    found = sorted(parts.groupBy("piece").applyInArrow(add, schema).collect())
-    return _next_model(np.frombuffer(b"".join(bytes(r["sums"]) for r in found), "<f8").reshape(-1, states), states)
+    added = parts.groupBy("piece", "tasks").applyInArrow(add, schema)
+    found = sorted(added.groupBy("piece").applyInArrow(add, schema).collect())
+    return _next_model(np.frombuffer(b"".join(bytes(r["sums"]) for r in found), "<f4").astype("<f8").reshape(-1, states), states)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

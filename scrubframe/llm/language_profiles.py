@@ -21,6 +21,8 @@ MAX_LANGUAGES = 5_000
 UNDETERMINED = "und"
 FLUSH = 1 << 21
 _BITS = np.int64(21)
+#: Stands for what lies between words; no letter has this code, and it counts in an n-gram like any letter.
+SPACE = 1
 
 _letters: list[np.ndarray] = []
 
@@ -39,10 +41,10 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     An n-gram is a number made of its code points.
     """
     codes = np.frombuffer(text.lower().encode("utf-32-le"), "<u4").astype(np.int64)
-    codes = np.where(_is_letter()[codes], codes, 0)
-    codes = np.concatenate(([0], codes, [0, 0]))
-    codes = codes[np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0)))]
-    codes = np.concatenate((codes, [0]))
+    codes = np.where(_is_letter()[codes], codes, SPACE)
+    codes = np.concatenate(([SPACE], codes, [SPACE]))
+    codes = codes[np.concatenate(([True], (codes[1:] != SPACE) | (codes[:-1] != SPACE)))]
+    codes = np.concatenate((codes, [SPACE]))
     if len(codes) < 4:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     three, n = np.unique(codes[:-2] << 2 * _BITS | codes[1:-1] << _BITS | codes[2:], return_counts=True)
@@ -51,7 +53,7 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     one, at = np.unique(two >> _BITS, return_inverse=True)
     k = np.bincount(at, m).astype(np.int64)
     grams, counts = np.concatenate((one, two, three)), np.concatenate((k, m, n))
-    real = grams != 0
+    real = grams != SPACE
     return grams[real], counts[real]
 
 

@@ -22,6 +22,8 @@ from scrubframe.llm.words import hash_slices
 PARTS = 64
 DIGITS = 4
 EMPTY = "f" * DIGITS
+#: The hash within a part has 58 bits.
+LARGEST = np.uint64((1 << 58) - 1)
 
 
 def phrase_ends(data: bytes) -> list[int]:
@@ -45,13 +47,20 @@ def phrase_ends(data: bytes) -> list[int]:
 
 
 def fingerprint(data: bytes) -> str:
-    """64 minima of the phrase hashes, each as four hexadecimal digits; ``ffff`` where a part is empty."""
-    least = np.full(PARTS, 0xFFFF, np.uint64)
-    if data:
-        ends = np.array(phrase_ends(data))
-        hashes = hash_slices(np.frombuffer(data, np.uint8), np.concatenate(([0], ends[:-1])), ends)
-        np.minimum.at(least, (hashes >> np.uint64(58)).astype(np.int64), hashes >> np.uint64(40) & np.uint64(0xFFFF))
-    return least.astype(">u2").tobytes().hex()
+    """64 minima of the phrase hashes, each as four hexadecimal digits; ``ffff`` where a part is empty.
+
+    The more phrases a text has, the smaller its minima. So each is kept as a floating-point number of 16
+    bits, five of them for its size, and unrelated texts of any length seldom agree by chance.
+    """
+    if not data:
+        return EMPTY * PARTS
+    least = np.full(PARTS, LARGEST, np.uint64)
+    ends = np.array(phrase_ends(data))
+    hashes = hash_slices(np.frombuffer(data, np.uint8), np.concatenate(([0], ends[:-1])), ends)
+    np.minimum.at(least, (hashes >> np.uint64(58)).astype(np.int64), hashes & LARGEST)
+    fraction, size = np.frexp((least + np.uint64(1)).astype(np.float64) / float(1 << 58))
+    kept = np.clip(-size, 0, 30) << 11 | ((fraction - 0.5) * 4096).astype(np.int64)
+    return np.where(least == LARGEST, 0xFFFF, kept).astype(">u2").tobytes().hex()
 
 
 def fingerprints(rows: DataFrame, **columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ of its word shingles. Two documents are linked if their fingerprints differ in
 few bits. To find links without comparing pairs, the fingerprint is cut into
 segments. Within each segment all values in a small Hamming ball are
 enumerated, and the fingerprint is filed in a table under each of the values
-that this gives. Fingerprints that lie close enough meet under a common
+that this gives, beside the unchanged other segments. Fingerprints that lie close enough meet under a common
 value. Everyone who meets there is linked to the smallest one, after the
 complete distance has been verified; a crowd of near copies thus adds
 as many links as it has members, not as many as it has pairs.
@@ -26,7 +26,7 @@ from scrubframe.sources.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-SEGMENTS = 4
+SEGMENT_BITS = 16
 VOTES = 1 << 15
 
 
@@ -66,15 +66,14 @@ def simhashes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
     return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, f"doc_id {kind}, simhash long")
 
 
-def hamming_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS) -> DataFrame:
+def hamming_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links between rows of ``node, simhash`` that join all within ``max_distance`` (0, 1 or 2) bits.
 
     Following the links reaches the same rows as linking every close pair would.
     """
     if max_distance not in (0, 1, 2):
         raise ValueError("max_distance must be 0, 1 or 2")
-    width = 64 // segments
-    flips = [0, *(1 << (s * width + b) for s in range(segments) for b in range(width))]
+    flips = [0, *(1 << (segment + bit) for segment in range(0, 64, SEGMENT_BITS) for bit in range(SEGMENT_BITS))]
     flips = F.array(*(F.lit(f - (1 << 64) if f >> 63 else f).cast("long") for f in flips[: None if max_distance else 1]))
     filed = nodes.select("node", "simhash", F.explode(flips).alias("flip"))
     filed = filed.select(F.col("simhash").bitwiseXOR(F.col("flip")).alias("value"), "node", "simhash")
