@@ -67,16 +67,19 @@ def _domain() -> str:
     return rf"{label}(?:\.{label}{NOT_IN_WORD[1]})++"
 
 
-def _phone_abroad() -> str:
-    """A plus and a country code, an area code that may stand in parentheses, and one to three groups."""
-    area = rf"\(?{digits(2, 5)}\)?"
-    return f"{NOT_BY_ALNUM[0]}\\+{digits(1, 3)}{PHONE_GAP}?{area}(?:{PHONE_GAP}?{digits(2, 5)}){{1,3}}{NOT_BY_ALNUM[1]}"
+# An international number leaves no choice of form: which digits belong to a match depends on how its groups are tried,
+# so they are tried in the order in which the description names them.
+PHONE_ABROAD = (
+    r"(?<![A-Za-z0-9])\+\p{Nd}{1,3}[\p{IsWhite_Space}\x{1c}-\x{1f}.-]?\(?\p{Nd}{2,5}\)?"
+    r"(?:[\p{IsWhite_Space}\x{1c}-\x{1f}.-]?\p{Nd}{2,5}){1,3}(?![A-Za-z0-9])"
+)
 
 
 def _phone_at_home() -> str:
-    """Three groups of digits with one gap between each two; the first may stand in parentheses."""
-    groups = [rf"\(?{digits(3)}\)?", digits(3), digits(4)]
-    return PHONE_GAP.join(groups).join(NOT_BY_ALNUM)
+    """Three, three and four digits with a gap between; the first three with a parenthesis before, after, on both sides or on none."""
+    rest = f"{PHONE_GAP}{digits(3)}{PHONE_GAP}{digits(4)}{NOT_BY_ALNUM[1]}"
+    area = "|".join(rf"{left}{digits(3)}{right}" for left in (r"\(", "") for right in (r"\)", ""))
+    return f"{NOT_BY_ALNUM[0]}(?>{area}){rest}"
 
 
 # Words that make a field name, map key or ``key=value`` key secret, matched
@@ -221,7 +224,7 @@ RULES: tuple[Rule, ...] = (
     _rule(
         "phone_intl",
         "phone",
-        _phone_abroad(),
+        PHONE_ABROAD,
         "+, 1 to 3 digits, then 2 to 4 groups of 2 to 5 digits",
         needs=("+",),
     ),
