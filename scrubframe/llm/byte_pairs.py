@@ -28,7 +28,7 @@ from scrubframe.llm.words import RecentlyUsed, blocks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 MATRIX_BYTES = 256
-CACHE_BYTES = 150 << 20
+CACHE_BYTES = 50 << 20
 ROWS = 4096
 NONE = np.int64(1) << 40
 MIX = np.uint64(0x9E3779B97F4A7C15)

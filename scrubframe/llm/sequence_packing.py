@@ -37,7 +37,9 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_TOKENS = 1 << 20
-CACHE_BYTES = 100 << 20
+#: Ids of words, and of the pieces that words are cut into; each cache may hold twice as much for a while.
+CACHE_BYTES = 40 << 20
+PIECE_CACHE_BYTES = 12 << 20
 PLAIN_BYTES = 64
 #: ASCII and Latin-1 letters: one lower-case form each, whatever stands beside them, and none that combine.
 PLAIN_CHARACTERS = [chr(c) for c in (*range(0x21, 0x7F), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))]
@@ -56,7 +58,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.cache, self.pieces = RecentlyUsed(CACHE_BYTES), RecentlyUsed(CACHE_BYTES)
+        self.cache, self.pieces = RecentlyUsed(CACHE_BYTES), RecentlyUsed(PIECE_CACHE_BYTES)
         parts = json.loads(definition)
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n")
         vocab, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
