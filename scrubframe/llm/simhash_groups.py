@@ -75,16 +75,19 @@ def hamming_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
         raise ValueError("max_distance must be 0, 1 or 2")
     flips = [0, *(1 << (segment + bit) for segment in range(0, 64, SEGMENT_BITS) for bit in range(SEGMENT_BITS))]
     flips = F.array(*(F.lit(f - (1 << 64) if f >> 63 else f).cast("long") for f in flips[: None if max_distance else 1]))
-    filed = nodes.select("node", "simhash", F.explode(flips).alias("flip"))
-    filed = filed.select(F.col("simhash").bitwiseXOR(F.col("flip")).alias("value"), "node", "simhash")
+    # Every row becomes many, so the rows are first dealt over all tasks.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filed = nodes.repartition(tasks, "node").select("node", "simhash", F.explode(flips).alias("flip"))
+    filed = filed.select(F.col("simhash").bitwiseXOR(F.col("flip")).alias("value"), "node")
     if max_distance == 1:
         # Both of a pair one bit apart meet under either of their own values.
-        tables = nodes.select(F.col("simhash").alias("value"), F.col("node").alias("other"))
-        return filed.join(tables, "value").filter("node <> other").select("node", "other").distinct()
-    least = F.min(F.struct("node", "simhash"))
-    leads = filed.groupBy("value").agg(least.alias("lead"), F.count("*").alias("filed")).filter("filed > 1")
-    close = F.bit_count(F.col("simhash").bitwiseXOR(F.col("lead.simhash"))) <= max_distance
-    return filed.join(leads, "value").filter(close & (F.col("node") != F.col("lead.node"))).select("node", F.col("lead.node").alias("other")).distinct()
+        leads = nodes.select(F.col("simhash").alias("value"), F.col("node").alias("other"))
+    else:
+        leads = filed.groupBy("value").agg(F.min("node").alias("other"), F.count("*").alias("filed")).filter("filed > 1").drop("filed")
+    met = filed.join(leads, "value").filter("node <> other").select("node", "other").distinct()
+    ends = nodes.select(F.col("node").alias("other"), F.col("simhash").alias("other_simhash"))
+    close = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= max_distance
+    return met.join(nodes, "node").join(ends, "other").filter(close).select("node", "other")
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
