@@ -63,7 +63,7 @@ def _carried(text: str) -> str:
     return _LONE.sub(lambda m: _ESCAPE + "".join(_HEX[int(d, 16)] for d in f"{ord(m[0]):04x}"), text)
 
 
-class _Scanner:
+class JsonScanner:
     """Reads one JSON document from left to right, at any depth, and sets its string leaves aside.
 
     ``closers`` holds the bracket that ends each open container; ``secret``
@@ -155,7 +155,7 @@ def split_document(text: str | None) -> tuple[bool, list[str] | None, list[str]
     """
     if text is None:
         return False, None, None
-    scanner = _Scanner(text)
+    scanner = JsonScanner(text)
     try:
         scanner.document()
     except ValueError:
@@ -187,6 +187,12 @@ def is_json(body: Column) -> Column:
     return _split_documents(body)["valid"]
 
 
+def json_strings(body: Column) -> Column:
+    """The decoded string values of a JSON text, without those under secret names; a text that is no JSON as a whole."""
+    split = _split_documents(body)
+    return F.when(split["valid"], split["leaves"]).otherwise(F.array(body))
+
+
 def redact_variant(value: Column, labels: tuple[str, ...] | None = None) -> Column:
     """Redact a Variant column at any depth, as :func:`redact_json` does for JSON text."""
     return F.parse_json(redact_json(F.to_json(value), labels))
