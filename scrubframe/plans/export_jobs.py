@@ -7,6 +7,9 @@ redacted DataFrames are ever handed to a writer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from scrubframe.plans import inspection_jobs, redaction_jobs
 from scrubframe.sources.sinks import write_json_lines, write_parquet
 from scrubframe.sources.storage import output_dir
 
+TABLES_AT_ONCE = 4
+
 
 def export_redacted_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write members with every column redacted as Parquet; return the written table."""
@@ -32,20 +37,15 @@ def export_members_json(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def export_all_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write every table of the data set in share-safe form; return rows written per table."""
+    """Write every table of the data set in share-safe form, several at a time; return rows written per table."""
     base = output_dir(spark, "redact_all_tables_export", target)
-    counts = []
-    for name, redacted in redaction_jobs.redacted_dataset_tables(spark, data_dir).items():
-        written = write_parquet(redacted, f"{base}/{name}")
-        counts.append(
-            written.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written")).select(
-                F.lit(name).alias("table_name"), "rows_written"
-            )
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+
+    def export(table: tuple[str, DataFrame]) -> DataFrame:
+        written = write_parquet(table[1], f"{base}/{table[0]}")
+        return written.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written")).select(F.lit(table[0]).alias("table_name"), "rows_written")
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(export, redaction_jobs.redacted_dataset_tables(spark, data_dir).items()))
 
 
 def export_schema_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
