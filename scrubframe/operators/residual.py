@@ -107,7 +107,7 @@ def residual_leaks(known: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     found = [_runs_of_words(words, least, most) if words else _runs_of_marks(marks) for words, marks, least, most in shapes]
     nothing = F.array().cast("array<struct<core:string,before:string,after:string>>")
     # inline_outer, since for inline the runs would be made twice: once more in a filter on their number.
-    runs = runs.select("table_name", "column_name", "row", F.inline_outer(F.array_distinct(F.concat(nothing, *found)))).filter("core IS NOT NULL")
+    runs = runs.select("table_name", "column_name", "row", F.inline_outer(F.concat(nothing, *found))).filter("core IS NOT NULL")
     runs = runs.select("table_name", "column_name", "row", _hash(F.col("core")).alias("core"), "before", "after")
     values = known.select("source", _hash(F.col("value")).alias("value"), "head", "tail", _hash(F.col("core")).alias("core"))
     touching = F.col("before").endswith(F.col("head")) & F.col("after").startswith(F.col("tail"))
