@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from scrubframe.functions.text import PLACEHOLDER_PATTERN
+from scrubframe.operators import residual
 from scrubframe.operators.access import sensitive_access
 from scrubframe.operators.joinability import joinable_columns
 from scrubframe.operators.json_fields import json_field_catalog
@@ -72,6 +73,15 @@ def test_surviving_values_are_found(spark):
     assert residual_leaks(known.limit(0), {"rows": rows}).count() == 0
 
 
+def test_values_on_the_edge_of_a_block_are_found(spark, monkeypatch):
+    monkeypatch.setattr(residual, "BLOCK", 16)
+    known = spark.createDataFrame([("a", "(555) 010-20"), ("a", "ana@b.example"), ("b", "********")], "source string, value string")
+    fillers = ["x " * n + value + tail for n in range(40) for value in ("(555) 010-20", "ana@b.example", "1ana@b.example", "********") for tail in ("", " y", "0")]
+    rows = {"rows": spark.createDataFrame([(t,) for t in fillers], "note string").coalesce(1)}
+    got = {tuple(r) for r in residual_leaks(known, rows).collect()}
+    assert got == _brute_leaks({tuple(r) for r in known.collect()}, rows) and len(got) == 2
+
+
 def test_audit_of_the_shared_copy_matches_brute_force(spark, tiny, scratch_dir):
     got = {tuple(r) for r in audit_jobs.audit_residual_leaks(spark, tiny, scratch_dir).collect()}
     copy = {t: spark.read.parquet(f"{scratch_dir}/{t}") for t in audit_jobs.SEARCHED_TABLES}
