@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from scrubframe.functions.rules import RULES_BY_NAME
+from scrubframe.functions.text import guarded_rule
 
 #: Rules whose matches are credentials in themselves. They come first in the rule list.
 CREDENTIAL_RULES = (
@@ -65,10 +66,11 @@ def credentials_found(table: DataFrame, name: str) -> DataFrame:
     out = texts.filter(likely).withColumn("found", F.array().cast("array<struct<label:string,fingerprint:string>>"))
     for rule in rules:
         hits = _hashed(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)), rule.label)
-        out = out.select(
-            "record", "place", F.regexp_replace("text", rule.pattern, rule.replacement).alias("text"), F.concat("found", hits).alias("found")
-        )
-    return out.select("record", "place", F.inline("found")).select("label", "fingerprint", "place", "record")
+        present = reduce(Column.__or__, (F.col("text").contains(x) for x in rule.needs))
+        found = F.when(present, F.concat("found", hits)).otherwise(F.col("found"))
+        out = out.select("record", "place", guarded_rule("text", rule).alias("text"), found.alias("found"))
+    # From a plain inline, Spark infers a filter on the size of ``found`` and runs all rules again for it, each on the nested replacements before it.
+    return out.select("record", "place", F.inline_outer("found")).filter(F.col("label").isNotNull()).select("label", "fingerprint", "place", "record")
 
 
 def credential_register(tables: dict[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from hashlib import md5, sha256
 from pyspark.sql import functions as F
 
 from scrubframe.functions.html_text import decode
-from scrubframe.operators.credentials import credential_register
+from scrubframe.operators.credentials import CREDENTIAL_RULES, credential_register, credentials_found
 from scrubframe.operators.redact import redact_table
 from scrubframe.operators.sampling import seeded_order
 from scrubframe.plans import inspection_jobs, sharing_jobs
@@ -43,6 +43,12 @@ def test_credentials_are_registered_by_fingerprint(spark):
     }
 
 
+def test_each_credential_rule_runs_once_for_a_text(spark):
+    found = credentials_found(spark.createDataFrame([(1, AWS)], "id int, note string"), "a")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == len(CREDENTIAL_RULES)
+
+
 def test_seeded_order_is_the_order_of_hashes(spark):
     rows = spark.range(500).withColumn("text", F.lit("x"))
     wanted = sorted(range(500), key=lambda i: (md5(f"7:{i}".encode()).hexdigest(), i))
