@@ -4,7 +4,8 @@ A value counts where no letter or digit touches it. There it is made of whole wo
 the marks between them, so it can be found by an equality join instead of a search for
 every value in every text: each text yields its runs of as many words, with as many marks
 around them, as known values have. Runs and values meet by 128 bits of hash,
-so neither is shuffled in clear.
+so neither is shuffled in clear. A Bloom filter of the values drops nearly all other runs where
+they are found, so what is shuffled follows the leaks and not the texts.
 
 A text has about ten times as many runs as words. Their hashes come from running sums
 over whole Arrow batches, at a few array operations for each number of words; as Spark
@@ -34,6 +35,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAST_LENGTH = 6
 #: Up to this many known values go whole to every task (under 100 MB), so that no run of words is shuffled.
 MOST_SENT_VALUES = 1_000_000
+#: Bits of the Bloom filter for each known value, and the most that it has in all (64 MB).
+FILTER_BITS = 16
+MOST_FILTER_BITS = 1 << 29
 #: Characters searched at a time.
 BLOCK = 1 << 18
 # A noncharacter for placeholders and the ends of a text; no value holds it.
@@ -85,8 +89,8 @@ class SpanHashes:
             powers, inverse = (np.cumprod(np.full(len(codes), f, np.uint64)) for f in (factor, pow(factor, -1, 1 << 64)))
             self.sums.append((np.concatenate(([np.uint64(0)], np.cumsum(mixed * powers))), inverse))
 
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
-        return [pa.array(((sums[ends] - sums[starts]) * inverse[starts]).view(np.int64)) for sums, inverse in self.sums]
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        return [((sums[ends] - sums[starts]) * inverse[starts]).view(np.int64) for sums, inverse in self.sums]
 
 
 def _hashed_values(known: DataFrame) -> DataFrame:
@@ -105,11 +109,29 @@ def _hashed_values(known: DataFrame) -> DataFrame:
             first, last = np.append(first, 0), np.append(last, 0)
             head, tail = np.where(some, first[least] - starts, 0), np.where(some, ends - last[most - 1], 0)
             shapes = [pa.array(c.astype(np.int32)) for c in (most - least, head, tail, ends - starts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *SpanHashes(codes).of(starts, ends), *shapes], ["source", "key", "key2", "words", "head", "tail", "length"])
+            hashes = [pa.array(h) for h in SpanHashes(codes).of(starts, ends)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *hashes, *shapes], ["source", "key", "key2", "words", "head", "tail", "length"])
 
     return known.select("source", "value").mapInArrow(run, "source string, key long, key2 long, words int, head int, tail int, length int")
 
 
+def _bloom_filter(values: DataFrame, count: int) -> np.ndarray:
+    """Bits by the last digits of ``key`` and of ``key2`` of all values, eight to a byte, the lowest first."""
+    size = min(MOST_FILTER_BITS, max(1 << 15, 1 << (FILTER_BITS * count - 1).bit_length()))
+    places = values.select(F.explode(F.array("key", "key2")).alias("key")).select((F.col("key").bitwiseAND(size - 1) + 1).alias("place"))
+    parts = places.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for part, found in parts.toLocalIterator():
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+    return bits.reshape(-1)
+
+
+def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the Bloom filter has the bit of each key."""
+    places = keys & (8 * len(bits) - 1)
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).view(bool)
+
+
 def runs_like(codes: np.ndarray, in_word: np.ndarray, shape: tuple[int, int, int, int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of all pieces of that shape that have one more mark on either side.
 
@@ -130,8 +152,8 @@ def runs_like(codes: np.ndarray, in_word: np.ndarray, shape: tuple[int, int, int
     return starts[fits], ends[fits]
 
 
-def _runs(texts: DataFrame, shapes: list[tuple[int, int, int, int, int]]) -> DataFrame:
-    """``place, row, key, key2`` of every piece of ``texts`` (``place, row, text``) that has one of the shapes.
+def _runs(texts: DataFrame, shapes: list[tuple[int, int, int, int, int]], bits: np.ndarray) -> DataFrame:
+    """``place, row, key, key2`` of the pieces of ``texts`` (``place, row, text``) that have one of the shapes and pass the Bloom filter.
 
     The texts of a batch are searched as one, in blocks that overlap by more than
     the longest value; what lies on an edge between texts or blocks is no piece.
@@ -139,6 +161,7 @@ def _runs(texts: DataFrame, shapes: list[tuple[int, int, int, int, int]]) -> Dat
     in_word = _word_characters()
     overlap = max((s[-1] for s in shapes), default=0) + 2
     step = max(BLOCK, overlap)
+    known = texts.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,8 +173,12 @@ def _runs(texts: DataFrame, shapes: list[tuple[int, int, int, int, int]]) -> Dat
                 hashes = SpanHashes(block)
                 for shape in shapes:
                     starts, ends = runs_like(block, in_word, shape)
-                    owner = pa.array(np.searchsorted(begins, starts + at, "right") - 1)
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), *hashes.of(starts, ends)], ["place", "row", "key", "key2"])
+                    key, key2 = hashes.of(starts, ends)
+                    likely = np.flatnonzero(_may_hold(known.value, key))
+                    likely = likely[_may_hold(known.value, key2[likely])]
+                    owner = pa.array(np.searchsorted(begins, starts[likely] + at, "right") - 1)
+                    columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(key[likely]), pa.array(key2[likely])]
+                    yield pa.RecordBatch.from_arrays(columns, ["place", "row", "key", "key2"])
 
     return texts.mapInArrow(run, "place int, row long, key long, key2 long")
 
@@ -175,7 +202,8 @@ def residual_leaks(known: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
 
     ``source, table_name, column_name, surviving_values, rows``; no value is shown. Case of
     A-Z makes no difference. What overlaps a placeholder is not counted. Only
-    the shapes that values have (numbers of words and of marks around them) reach Spark's driver.
+    the shapes that values have (numbers of words and of marks around them) and the bits of their
+    Bloom filter reach Spark's driver.
     """
     values = _hashed_values(known)
     marks = F.when(F.col("words") == 0, F.col("length")).alias("marks")
@@ -185,9 +213,11 @@ def residual_leaks(known: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     none = known.sparkSession.createDataFrame([], "place int, row long, text string")
     texts = reduce(DataFrame.union, parts, none).filter(F.length("text") >= LEAST_LENGTH)
     marked = F.concat(F.lit(_EDGE), F.regexp_replace(_folded(F.col("text")), PLACEHOLDER_PATTERN.lower(), _EDGE), F.lit(_EDGE))
-    runs = _runs(texts.select("place", "row", marked.alias("text")), [(s.words, s["head"], s["tail"], s.least, s.most) for s in found])
+    count = sum(s["values"] for s in found)
+    shapes = [(s.words, s["head"], s["tail"], s.least, s.most) for s in found]
+    runs = _runs(texts.select("place", "row", marked.alias("text")), shapes, _bloom_filter(values, count))
     # Without a hint Spark takes the runs for as small as the files that they come from, and would broadcast them.
-    values = values.select("source", "key", "key2").hint("broadcast" if sum(s["values"] for s in found) <= MOST_SENT_VALUES else "merge")
+    values = values.select("source", "key", "key2").hint("broadcast" if count <= MOST_SENT_VALUES else "merge")
     leaks = runs.join(values, ["key", "key2"]).groupBy("source", "place").agg(
         F.count_distinct("key", "key2").alias("surviving_values"), F.count_distinct("row").alias("rows")
     )

@@ -82,6 +82,13 @@ def test_values_on_the_edge_of_a_block_are_found(spark, monkeypatch):
     assert got == _brute_leaks({tuple(r) for r in known.collect()}, rows) and len(got) == 2
 
 
+def test_words_that_are_no_known_value_are_dropped_where_they_are_found(spark):
+    values = residual._hashed_values(spark.range(2000).selectExpr("'a' source", "concat('known', id) value"))
+    texts = spark.range(20000).selectExpr("0 place", "id row", r"concat('\uffff', if(id < 3, 'known', 'other'), id, '\uffff') text")
+    runs = residual._runs(texts, [(1, 0, 0, 6, 10)], residual._bloom_filter(values, 2000)).collect()
+    assert {0, 1, 2} <= {r.row for r in runs} and len(runs) < 1000
+
+
 def test_audit_of_the_shared_copy_matches_brute_force(spark, tiny, scratch_dir):
     got = {tuple(r) for r in audit_jobs.audit_residual_leaks(spark, tiny, scratch_dir).collect()}
     copy = {t: spark.read.parquet(f"{scratch_dir}/{t}") for t in audit_jobs.SEARCHED_TABLES}
