@@ -46,6 +46,14 @@ def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     return credential_register({t: read_table(spark, data_dir, t) for t in DATASET_TABLES if t != "key_specs"})
 
 
+def _variant_loader(spark: SparkSession) -> SparkSession:
+    """A session of its own for Variants: objects may repeat a member name, as in JSON, and Python gets documents by the megabyte."""
+    loader = spark.newSession()
+    loader.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    loader.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+    return loader
+
+
 def load_variant_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load webhook bodies into a Variant column and scrub it; bodies that are not JSON are set aside.
 
@@ -54,9 +62,7 @@ def load_variant_documents(spark: SparkSession, data_dir: str, target: str | Non
     thousands of nested arrays, is quarantined too. Returns the documents as JSON text.
     """
     base = output_dir(spark, "variant_documents", target)
-    # A session of its own: the setting lets objects repeat a member name, as JSON does.
-    loader = spark.newSession()
-    loader.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    loader = _variant_loader(spark)
     hooks = read_table(loader, data_dir, "webhook_payloads").select("payload_id", "received_at", "body")
     loaded = hooks.withColumn("document", F.when(is_json(F.col("body")), F.try_parse_json("body")))
     fits = F.col("body").isNull() | F.col("document").isNotNull()
@@ -151,8 +157,7 @@ def write_member_webhooks(spark: SparkSession, data_dir: str, target: str | None
     history is written with its bodies as an array of Variants; the result has them as JSON text.
     """
     base = output_dir(spark, "member_webhooks", target)
-    loader = spark.newSession()
-    loader.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    loader = _variant_loader(spark)
     hooks = read_table(loader, data_dir, "webhook_payloads").select("payload_id", "received_at", "body")
     document = F.when(is_json(F.col("body")), F.try_parse_json("body"))
     number = F.try_variant_get("document", "$.data.customer.id", "variant")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from scrubframe.functions.names import is_secret_name, is_switch_on
+from scrubframe.operators import json_docs
 from scrubframe.operators.json_docs import redact_json, split_document
 from scrubframe.operators.redact import mask_secret_columns, redact_nested, redact_table
 from scrubframe.plans import redaction_jobs as rj
@@ -218,3 +220,13 @@ def test_rows_nulls_and_names_are_kept(spark, odd):
         assert out.count() == raw.count()
         nulls = [F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(c) for c in raw.columns]
         assert out.agg(*nulls).first() == raw.agg(*nulls).first()
+
+
+def test_json_documents_are_split_a_block_at_a_time(monkeypatch):
+    held, as_arrow = [], json_docs._as_arrow
+    monkeypatch.setattr(json_docs, "BLOCK", 50)
+    monkeypatch.setattr(json_docs, "_as_arrow", lambda documents: held.append(len(documents)) or as_arrow(documents))
+    texts = ['{"a": "x"}', None, "{bad"] * 40
+    got = json_docs._split_documents.func(pa.array(texts)).to_pylist()
+    assert [tuple(r.values()) for r in got] == [split_document(t) for t in texts]
+    assert max(held) <= 12
